@@ -35,9 +35,12 @@ def with_watermark_before(df: DataFrame, order: list[str], block: Column, event_
     return d.withColumn(out, (seen - F.lit(delay_ms)).cast("bigint")).drop("_wm_max")
 
 
-def lateness_status(wm_ms: Column, window_end_ms: Column, allowed_ms: int = 0) -> Column:
-    """'on_time', 'late' or 'dropped' for a row against its window's end."""
-    fire = window_end_ms - F.lit(1)
+def lateness_status(wm_ms: Column, window_end_ms: Column, allowed_ms: int = 0, tick: int = 1) -> Column:
+    """'on_time', 'late' or 'dropped' for a row against its window's end.
+
+    ``tick`` is one millisecond in the unit of the arguments (1 for ms, 1000 for µs).
+    """
+    fire = window_end_ms - F.lit(tick)
     return (F.when(wm_ms.isNull() | (wm_ms < fire), F.lit(ON_TIME))
             .when(wm_ms < fire + F.lit(allowed_ms), F.lit(LATE))
             .otherwise(F.lit(DROPPED)))
