@@ -19,11 +19,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app="rivulet-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="rivulet-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    folder = tempfile.mkdtemp(prefix="rivulet-test-")
+    session = build_session("local[4]", app="rivulet-tests", shuffle_partitions=4,
+                            extra={"spark.checkpoint.dir": folder})
     yield session
     session.stop()
 
