@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from rivulet.operators.records import parse_report_lines as parse_lines
 from rivulet.operators.records import rejected, valid
 from rivulet.operators.running import block_of, running
-from rivulet.session import use_utc
+from rivulet.session import run_folder, use_utc
+from rivulet.sources.jdbc import local_database_url, read_table_jdbc, upsert
 from rivulet.sources.tables import read_table
 
 REPORTS_VIEW = "reports"
@@ -244,3 +245,31 @@ def report_totals_changelog(spark: SparkSession, data_dir: str, block_rows: int
     changes = F.when(F.col("n") == 1, F.array(add)).otherwise(F.array(retract, add))
     ex = out.select("line_no", "dt", "province", F.explode(changes).alias("c"))
     return ex.select("line_no", "c.is_add", "dt", "province", "c.adds", "c.possibles")
+
+
+# ---- batch load into a database -------------------------------------------------------------------
+
+def report_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = reports(spark, data_dir)
+    return r.groupBy("dt", "province").agg(F.sum("adds").cast("bigint").alias("adds"),
+                                           F.sum("possibles").cast("bigint").alias("possibles"))
+
+
+def load_report_sums(sums: DataFrame, url: str, table: str, files_dir: str) -> None:
+    """Upsert the sums keyed on (dt, province) and write them as text lines and CSV, overwriting."""
+    upsert(sums, url, table, ["dt", "province"], column_types="dt VARCHAR(64), province VARCHAR(512)")
+    text = sums.select(F.format_string("(%s,%s,%d,%d)", "dt", "province", "adds", "possibles").alias("value"))
+    text.write.mode("overwrite").text(f"{files_dir}/text")
+    sums.write.mode("overwrite").csv(f"{files_dir}/csv")
+
+
+def report_sums_upsert_batch(spark: SparkSession, data_dir: str, url: str | None = None,
+                             table: str = "report_sums") -> DataFrame:
+    """Sum report lines per (dt, province) and upsert them; re-running the load is harmless."""
+    run = run_folder(spark, "report_sums_upsert_batch")
+    url = url or local_database_url(spark, "report_sums")
+    sums = report_sums(spark, data_dir)
+    sums.write.mode("overwrite").parquet(f"{run}/sums")
+    stored = spark.read.parquet(f"{run}/sums")
+    load_report_sums(stored, url, table, f"{run}/files")
+    return read_table_jdbc(spark, url, table).select("dt", "province", "adds", "possibles")

@@ -1,0 +1,99 @@
+"""A user-written source: Python Data Source API, read in parallel, replayable as a stream.
+
+The source produces its own values - an age in [0, 100) for every row id,
+derived from the id alone (CRC-32 of its decimal text, modulo 100) - so any
+partition can be read again after a failure and gives the same rows.  Row
+ids are split into ranges, one input partition each.
+"""
+
+from __future__ import annotations
+
+import zlib
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+
+SCHEMA = "id bigint, age int"
+
+
+def age_of(row_id: int) -> int:
+    return zlib.crc32(str(row_id).encode("ascii")) % 100
+
+
+class IdRange(InputPartition):
+    def __init__(self, start: int, end: int):
+        super().__init__((start, end))
+        self.start = start
+        self.end = end
+
+
+def _ranges(start: int, end: int, parts: int) -> list[IdRange]:
+    parts = max(1, min(parts, end - start)) if end > start else 0
+    return [IdRange(start + (end - start) * i // parts, start + (end - start) * (i + 1) // parts)
+            for i in range(parts)]
+
+
+def _read(partition: IdRange):
+    for i in range(partition.start, partition.end):
+        yield (i, age_of(i))
+
+
+class AgeReader(DataSourceReader):
+    def __init__(self, rows: int, parts: int):
+        self.rows = rows
+        self.parts = parts
+
+    def partitions(self):
+        return _ranges(0, self.rows, self.parts)
+
+    def read(self, partition):
+        yield from _read(partition)
+
+
+class AgeStreamReader(DataSourceStreamReader):
+    """Offsets are row ids; a micro-batch reads the ids between two offsets, so it can be replayed."""
+
+    def __init__(self, rows: int, parts: int):
+        self.rows = rows
+        self.parts = parts
+
+    def initialOffset(self) -> dict:
+        return {"id": 0}
+
+    def latestOffset(self) -> dict:
+        return {"id": self.rows}
+
+    def partitions(self, start: dict, end: dict):
+        return _ranges(start["id"], end["id"], self.parts)
+
+    def read(self, partition):
+        yield from _read(partition)
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
+class GeneratedAgesSource(DataSource):
+    """``spark.read.format("generated_ages").option("rows", n).option("partitions", p)``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "generated_ages"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema):
+        return AgeReader(int(self.options.get("rows", 0)), int(self.options.get("partitions", 4)))
+
+    def streamReader(self, schema):
+        return AgeStreamReader(int(self.options.get("rows", 0)), int(self.options.get("partitions", 4)))
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(GeneratedAgesSource)
+
+
+def read_generated_ages(spark: SparkSession, rows: int, partitions: int = 4) -> DataFrame:
+    register(spark)
+    return spark.read.format("generated_ages").option("rows", rows).option("partitions", partitions).load()

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.records import parse_report_lines, parse_temp_lines
+from rivulet.operators.records import parse_person_lines, parse_report_lines, parse_temp_lines
 from rivulet.operators.tokens import line_tokens
+from rivulet.plans.people import labels_in_force
 from rivulet.plans.temperature import READING_COLUMNS, route_of
 from rivulet.session import run_folder, use_utc
 from rivulet.sources.jdbc import local_database_url, read_table_jdbc
@@ -271,3 +272,52 @@ def pattern_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(StartPricedEndProcessor.OUTPUT).parquet(f"{run}/out")
 
 
+
+
+# ---- lookup fed by an update stream -----------------------------------------------------------------
+
+PERSON_SCHEMA = "line_no bigint, received_at timestamp, line string"
+CODE_SCHEMA = "code int, label string, version bigint, updated_at timestamp"
+
+
+def tagged_union(people: DataFrame, updates: DataFrame) -> DataFrame:
+    """One stream carrying both inputs, each row tagged with its kind."""
+    p = people.select(F.lit("person").alias("kind"), "line_no", "received_at", "line",
+                      *[F.lit(None).cast(t).alias(c) for c, t in
+                        (("code", "int"), ("label", "string"), ("version", "bigint"), ("updated_at", "timestamp"))])
+    u = updates.select(F.lit("code").alias("kind"), *[F.lit(None).cast(t).alias(c) for c, t in
+                       (("line_no", "bigint"), ("received_at", "timestamp"), ("line", "string"))],
+                       "code", "label", "version", "updated_at")
+    return p.unionByName(u)
+
+
+def run_gender_lookup_stream(people: DataFrame, updates: DataFrame, out: str, state: str, checkpoint: str) -> None:
+    """Label each person with the code label in force on arrival; the lookup is state fed by the updates.
+
+    Per micro-batch: the batch's updates are appended to the update history
+    (a small table stored by batch id, so a replay rewrites the same rows), the
+    history up to this batch is broadcast, and the batch's people are labelled
+    map-side.  Output rows are written once and never revised.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        updates_now = batch.where(F.col("kind") == "code").select("code", "label", "version", "updated_at")
+        write_batch(updates_now, state, batch_id)
+        history = spark.read.schema(CODE_SCHEMA + ", batch_id long").parquet(state).where(
+            F.col("batch_id") <= batch_id).drop("batch_id")
+        persons = parse_person_lines(batch.where(F.col("kind") == "person").select("line_no", "received_at", "line"))
+        persons = persons.where(F.col("reason").isNull())
+        labelled = labels_in_force(persons, history).select("line_no", "uid", "uname", "gender", "addr")
+        write_batch(labelled, out, batch_id)
+
+    drain(tagged_union(people, updates).writeStream.foreachBatch(step), checkpoint)
+
+
+def gender_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    run = run_folder(spark, "gender_lookup_stream")
+    run_gender_lookup_stream(stream_table(spark, data_dir, "person_lines"),
+                             stream_table(spark, data_dir, "gender_codes"),
+                             f"{run}/out", f"{run}/lookup_state", f"{run}/checkpoint")
+    schema = "line_no bigint, uid string, uname string, gender string, addr string, batch_id long"
+    return spark.read.schema(schema).parquet(f"{run}/out").drop("batch_id")

@@ -9,7 +9,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from rivulet.plans import reports, reports_sql
+from rivulet.plans import people_sql, reports, reports_sql
 from rivulet.sources.tables import stream_table
 from rivulet.streaming import jobs, jobs_sql
 from rivulet.streaming.stateful import PairAverageProcessor, StartPricedEndProcessor
@@ -31,6 +31,7 @@ CASES = [
     ("custom_keyed_state", jobs_sql.CUSTOM_KEYED_STATE_SQL),
     ("running_sums_to_files", jobs_sql.RUNNING_SUMS_TO_FILES_SQL),
     ("pattern_matches_stream", jobs_sql.PATTERN_MATCHES_STREAM_SQL),
+    ("gender_lookup_stream", people_sql.GENDER_LOOKUP_STREAM_SQL),
 ]
 
 
@@ -83,3 +84,16 @@ def test_batches_and_restart(spark, small_dir, kind):
 
 def test_batch_pair_average_agrees(spark, small_dir):
     assert reports.pair_average_state(spark, small_dir).count() == jobs.custom_keyed_state(spark, small_dir).count()
+
+
+def test_batch_upsert_is_repeatable(spark, small_dir):
+    from rivulet.sources.jdbc import local_database_url, read_table_jdbc
+
+    url = local_database_url(spark, "repeat")
+    sums = reports.report_sums(spark, small_dir)
+    older = sums.selectExpr("dt", "province", "adds + 1 AS adds", "possibles")
+    reports.load_report_sums(older, url, "sums", tempfile.mkdtemp())
+    reports.load_report_sums(sums, url, "sums", tempfile.mkdtemp())
+    reports.load_report_sums(sums, url, "sums", tempfile.mkdtemp())
+    assert_same(read_table_jdbc(spark, url, "sums").select("dt", "province", "adds", "possibles"),
+                jobs_sql.REPORT_TOTALS_TO_DB_SQL, small_dir)
