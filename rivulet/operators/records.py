@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.functions.rows import keep_where
 from rivulet.functions.text import as_decimal_double, as_int32, as_int64, field, split_spaces
 
 
@@ -93,8 +94,8 @@ def parse_person_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def valid(parsed: DataFrame) -> DataFrame:
-    """Rows that parsed, without the reason column."""
-    return parsed.where(F.col("reason").isNull()).drop("reason")
+    """Rows that parsed, without the reason column (each line is parsed once)."""
+    return keep_where(parsed, F.col("reason").isNull(), [c for c in parsed.columns if c != "reason"])
 
 
 def rejected(parsed: DataFrame, id_col: str, raw_col: str = "line") -> DataFrame:

@@ -6,15 +6,17 @@ maximum or extreme row of its key so far.  A plain
 which does not survive a hot key holding a third of the data.  Instead the
 order column is cut into blocks:
 
-1. aggregate each (key, block) - a map-side combinable ``groupBy``;
+1. one shuffle on (key, block); within it a window gives each row its running
+   value inside the block, and the block's total;
 2. carry: the aggregate of all earlier blocks of the key, a window over the
-   small per-block table;
-3. join the carry back and finish with a window over (key, block), so no task
-   holds more than one block of one key.
-
-Sums, counts, minima and maxima (of numbers or of structs, for "whole row with
-the smallest value, earliest wins ties") are all associative, so block results
-combine exactly.
+   small per-block table (derived from the same shuffle output, which Spark
+   reuses instead of recomputing the input);
+3. the carry is joined back to the rows and combined with the in-block value.
+
+No task holds more than one block of one key, and the input is read and
+parsed once.  Sums, counts, minima and maxima (of numbers or of structs, for
+"whole row with the smallest value, earliest wins ties") are associative, so
+block results combine exactly.  Keys must not be null.
 """
 
 from __future__ import annotations
@@ -57,26 +59,24 @@ def running(df: DataFrame, keys: list[str], order: list[str], block: Column,
     for name, (_, value) in aggs.items():
         d = d.withColumn(f"_rv_v_{name}", value)
 
-    summary = d.groupBy(*keys, blk).agg(
-        *[_AGG[kind](f"_rv_v_{name}").alias(f"_rv_b_{name}") for name, (kind, _) in aggs.items()])
-    blk_order = F.col(blk).desc() if descending else F.col(blk).asc()
-    w_blocks = Window.partitionBy(*keys).orderBy(blk_order).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        *[F.col(k).alias(f"_rv_k_{k}") for k in keys], F.col(blk).alias("_rv_k_blk"),
-        *[_AGG[kind](f"_rv_b_{name}").over(w_blocks).alias(f"_rv_c_{name}")
-          for name, (kind, _) in aggs.items()])
-    cond = [d[k].eqNullSafe(carry[f"_rv_k_{k}"]) for k in keys] + [d[blk] == carry["_rv_k_blk"]]
-    joined = d.join(carry, cond, "left")
-
     row_order = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    in_block = Window.partitionBy(*keys, blk)
     upper = 0 if inclusive else -1
-    w_rows = Window.partitionBy(*keys, blk).orderBy(*row_order).rowsBetween(Window.unboundedPreceding, upper)
-    out = joined
+    w_rows = in_block.orderBy(*row_order).rowsBetween(Window.unboundedPreceding, upper)
+    local = d
+    for name, (kind, _) in aggs.items():
+        local = (local.withColumn(f"_rv_l_{name}", _AGG[kind](f"_rv_v_{name}").over(w_rows))
+                 .withColumn(f"_rv_t_{name}", _AGG[kind](f"_rv_v_{name}").over(in_block)))
+
+    totals = local.groupBy(*keys, blk).agg(*[F.first(f"_rv_t_{n}").alias(f"_rv_t_{n}") for n in aggs])
+    blk_order = F.col(blk).desc() if descending else F.col(blk).asc()
+    w_blocks = Window.partitionBy(*keys).orderBy(blk_order).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, blk, *[_AGG[kind](f"_rv_t_{name}").over(w_blocks).alias(f"_rv_c_{name}")
+                                        for name, (kind, _) in aggs.items()])
+    out = local.join(carry, [*keys, blk], "inner")
     for name, (kind, _) in aggs.items():
-        local = _AGG[kind](f"_rv_v_{name}").over(w_rows)
-        out = out.withColumn(name, _combine(kind, F.col(f"_rv_c_{name}"), local))
-    drop = [blk, "_rv_k_blk"] + [f"_rv_k_{k}" for k in keys]
-    drop += [f"_rv_v_{n}" for n in aggs] + [f"_rv_c_{n}" for n in aggs]
+        out = out.withColumn(name, _combine(kind, F.col(f"_rv_c_{name}"), F.col(f"_rv_l_{name}")))
+    drop = [blk] + [f"_rv_{p}_{n}" for n in aggs for p in ("v", "l", "t", "c")]
     return out.drop(*drop)
 
 
@@ -86,20 +86,19 @@ def next_row(df: DataFrame, keys: list[str], order: str, block: Column,
 
     ``values`` maps an output name to a source column; outputs are null for
     the last row of a key.  Computed per block, with each block's first row
-    handed to the end of the previous non-empty block.
+    handed to the end of the previous non-empty block.  Keys must not be null.
     """
     blk = "_nx_blk"
     d = df.withColumn(blk, block)
     packed = F.struct(F.col(order).alias("_o"), *[F.col(c).alias(n) for n, c in values.items()])
-    first = d.groupBy(*keys, blk).agg(F.min(packed).alias("_nx_first"))
-    w_next = Window.partitionBy(*keys).orderBy(blk)
-    first = first.select(*[F.col(k).alias(f"_nx_k_{k}") for k in keys], F.col(blk).alias("_nx_k_blk"),
-                         F.lead("_nx_first").over(w_next).alias("_nx_following"))
-    cond = [d[k].eqNullSafe(first[f"_nx_k_{k}"]) for k in keys] + [d[blk] == first["_nx_k_blk"]]
-    joined = d.join(first, cond, "left")
-    w = Window.partitionBy(*keys, blk).orderBy(order)
-    out = joined.withColumn("_nx_lead", F.lead(packed).over(w))
+    in_block = Window.partitionBy(*keys, blk)
+    local = (d.withColumn("_nx_lead", F.lead(packed).over(in_block.orderBy(order)))
+             .withColumn("_nx_first", F.min(packed).over(in_block)))
+    firsts = local.groupBy(*keys, blk).agg(F.first("_nx_first").alias("_nx_first"))
+    following = firsts.select(*keys, blk, F.lead("_nx_first").over(Window.partitionBy(*keys).orderBy(blk))
+                              .alias("_nx_following"))
+    out = local.join(following, [*keys, blk], "inner")
     nxt = F.coalesce(F.col("_nx_lead"), F.col("_nx_following"))
     for n in values:
         out = out.withColumn(n, nxt[n])
-    return out.drop(blk, "_nx_k_blk", "_nx_following", "_nx_lead", *[f"_nx_k_{k}" for k in keys])
+    return out.drop(blk, "_nx_first", "_nx_following", "_nx_lead")
