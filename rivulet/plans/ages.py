@@ -22,7 +22,7 @@ def age_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.where(F.col("reason").isNull()).select("line_no", "name", "age")
 
 
-def age_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     p = parsed_ages(spark, data_dir)
     return p.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
 

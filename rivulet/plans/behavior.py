@@ -9,7 +9,8 @@ from rivulet.operators.lateness import ON_TIME, lateness_status, with_watermark_
 from rivulet.operators.running import block_of, running
 from rivulet.operators.sessions import sessionize
 from rivulet.session import run_folder, use_utc
-from rivulet.sources.queue import behavior_quarantine, decoded_behavior
+from rivulet.sources.queue import behavior_quarantine as quarantine_of
+from rivulet.sources.queue import decoded_behavior
 from rivulet.sources.tables import read_table
 
 DECODED_VIEW = "behavior"
@@ -23,7 +24,7 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_behavior_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed behaviour rows, registered as the ``behavior`` view for SQL.
 
-    Failed messages are available from :func:`behavior_failures`.
+    Failed messages are available from :func:`behavior_quarantine`.
     """
     rows = decoded(spark, data_dir).select(
         "msg_partition", "msg_offset", "user_id", "item_id", "category_id", "behavior", "ts")
@@ -31,9 +32,10 @@ def decode_behavior_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def behavior_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def behavior_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that failed decoding: partition, offset, raw value and reason."""
     use_utc(spark)
-    return behavior_quarantine(read_table(spark, data_dir, "behavior_log"))
+    return quarantine_of(read_table(spark, data_dir, "behavior_log"))
 
 
 def hourly_pv_uv_frame(rows: DataFrame) -> DataFrame:

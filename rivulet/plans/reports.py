@@ -32,11 +32,11 @@ def reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed report rows; :func:`report_line_rejects` holds the quarantined lines."""
+    """Typed report rows; :func:`report_line_quarantine` holds the quarantined lines."""
     return reports(spark, data_dir).select("line_no", "dt", "province", "adds", "possibles", "event_ms")
 
 
-def report_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected(parsed_reports(spark, data_dir), "line_no")
 
 

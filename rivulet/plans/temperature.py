@@ -28,7 +28,7 @@ def parse_temp_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(spark, data_dir).select(*READING_COLUMNS)
 
 
-def temp_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def temp_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return rejected(parse_lines(read_table(spark, data_dir, "temp_lines")), "line_no")
 

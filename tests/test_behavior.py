@@ -32,7 +32,7 @@ def test_matches_duckdb(spark, scale_dirs, name, sql):
 def test_decoded_plus_failed_is_everything(spark, small_dir):
     total = read_table(spark, small_dir, "behavior_log").count()
     ok = behavior.decode_behavior_messages(spark, small_dir).count()
-    bad = behavior.behavior_failures(spark, small_dir).count()
+    bad = behavior.behavior_quarantine(spark, small_dir).count()
     assert ok + bad == total and bad > 0
 
 

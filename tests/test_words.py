@@ -43,3 +43,13 @@ def test_tokens_edge_cases(spark):
     for i, exp in enumerate(EXPECTED):
         assert [t for _, t in sorted(got.get(i, []))] == exp
         assert split_like_jvm(EDGE_LINES[i]) == exp
+
+
+def test_text_files_round_trip(spark, small_dir, tmp_path):
+    from rivulet.sources.text_files import read_text_lines
+
+    lines = words.text_lines(spark, small_dir).where("line NOT LIKE '%\\r%'")
+    lines.select("line").write.text(str(tmp_path / "txt"))
+    back = read_text_lines(spark, str(tmp_path / "txt")).select("line")
+    assert back.exceptAll(lines.select("line")).count() == 0
+    assert lines.select("line").exceptAll(back).count() == 0
