@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the CSV age jobs."""
+"""Independent DuckDB SQL for the CSV age jobs."""
 
 AGES_CTE = r"""
 WITH _m AS (

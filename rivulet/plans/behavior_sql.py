@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the behaviour-topic jobs over raw ``behavior_log``."""
+"""Independent DuckDB SQL for the behaviour-topic jobs over raw ``behavior_log``."""
 
 DECODED_CTE = r"""
 WITH _j AS (

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the event-time jobs over timed report lines."""
+"""Independent DuckDB SQL for the event-time jobs over timed report lines."""
 
 from rivulet.plans.reports_sql import REPORT_ROWS_CTE
 

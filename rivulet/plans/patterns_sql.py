@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the pattern jobs, written as brute-force joins."""
+"""Independent DuckDB SQL for the pattern jobs, written as brute-force joins."""
 
 PATTERN_START_PRICED_END_SQL = """
 SELECT a.source_id, a.seq AS start_seq, b.seq AS middle_seq, c.seq AS end_seq

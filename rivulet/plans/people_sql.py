@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the people and gender-code jobs."""
+"""Independent DuckDB SQL for the people and gender-code jobs."""
 
 PERSONS_CTE = r"""
 WITH _split AS (

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the report window jobs (processing time is ``received_at``)."""
+"""Independent DuckDB SQL for the report window jobs (processing time is ``received_at``)."""
 
 from rivulet.plans.reports_sql import REPORT_ROWS_CTE
 

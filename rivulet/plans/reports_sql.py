@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the report-line jobs, over the raw ``report_lines`` table.
+"""Independent DuckDB SQL for the report-line jobs, over the raw ``report_lines`` table.
 
 Each constant is a complete statement; they share the parsing steps below,
 written independently of the Spark expressions so the two can check each other.

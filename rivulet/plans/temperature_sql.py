@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the temperature jobs over raw ``temp_lines``."""
+"""Independent DuckDB SQL for the temperature jobs over raw ``temp_lines``."""
 
 READINGS_CTE = r"""
 WITH _split AS (

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the word-count jobs over ``text_lines``."""
+"""Independent DuckDB SQL for the word-count jobs over ``text_lines``."""
 
 TOKENS_CTE = """
 WITH _split AS (

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the streaming jobs' final results."""
+"""Independent DuckDB SQL for the streaming jobs' final results."""
 
 from rivulet.plans.behavior_sql import HOURLY_PV_UV_SQL
 from rivulet.plans.patterns_sql import PATTERN_START_PRICED_END_SQL
