@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (a bounded count action)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows (one count action)."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows."""
+    return F.broadcast(dim) if is_small(dim, max_rows) else dim
 
 
 def latest_by_version(updates: DataFrame, key: str, value: str, version: str) -> DataFrame:

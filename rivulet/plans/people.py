@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import jvm_trim
-from rivulet.operators.enrich import (broadcast_if_small, latest_by_version, value_in_force,
+from rivulet.operators.enrich import (broadcast_if_small, is_small, latest_by_version, value_in_force,
                                       version_history)
 from rivulet.operators.records import parse_person_lines, valid
 from rivulet.session import run_folder, use_utc
@@ -48,9 +48,11 @@ def labels_in_force(people: DataFrame, updates: DataFrame) -> DataFrame:
     """Each person with the label in force at its ``received_at`` (or the stream default).
 
     The per-code update history is tiny; it is broadcast and the as-of choice
-    is made map-side with array functions, so people are not shuffled.
+    is made map-side with array functions, so people are not shuffled.  The
+    size check counts all updates, since every one travels in the broadcast.
     """
-    hist = broadcast_if_small(version_history(updates, "code", "updated_at", "version", "label"))
+    hist = version_history(updates, "code", "updated_at", "version", "label")
+    hist = F.broadcast(hist) if is_small(updates) else hist
     joined = people.join(hist, "code", "left")
     label = value_in_force(F.coalesce("history", F.array().cast("array<struct<t:timestamp,v:bigint,x:string>>")),
                            F.col("received_at"))
