@@ -138,18 +138,19 @@ def top_adds_per_province(spark: SparkSession, data_dir: str, k: int = 2) -> Dat
     return top.select("province", F.col("rank").cast("int").alias("rank"), "line_no", "adds")
 
 
-def report_job_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-job totals gathered by an observation while the main output is produced.
+def report_job_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole-job totals gathered by an observation while the main output is written.
 
-    The main output here is the per-province sums; the observation is attached
-    to the valid rows feeding it and is read once the job has finished.
+    The main output (valid report rows, Parquet in ``out_dir``) carries the
+    observation; its totals come from the single successful execution of the
+    write, so retried tasks do not count twice.  They are read once the job ends.
     """
+    out_dir = out_dir or run_folder(spark, "report_job_counters")
     obs = Observation("report_counters")
     r = reports(spark, data_dir).observe(
         obs, F.sum("adds").cast("bigint").alias("adds_total"),
         F.sum("possibles").cast("bigint").alias("possibles_total"))
-    main = r.groupBy("province").agg(F.sum("adds").alias("adds"))
-    main.write.format("noop").mode("overwrite").save()
+    r.select("line_no", "dt", "province", "adds", "possibles").write.mode("overwrite").parquet(out_dir)
     got = obs.get
     return spark.createDataFrame([(got.get("adds_total"), got.get("possibles_total"))],
                                  "adds_total bigint, possibles_total bigint")

@@ -37,3 +37,16 @@ def parse_name_age(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return (d.withColumn("reason", reason)
             .withColumn("name", F.when(F.col("_ok"), F.col("name")))
             .drop("_ok", "_f1", "_f2", "_age_text"))
+
+
+def read_name_age_csv(spark, path: str) -> DataFrame:
+    """Headerless ``name,age`` CSV files read by Spark's CSV reader with a declared schema.
+
+    Quoted fields may hold commas and doubled quotes.  Malformed records are
+    kept with their raw text in ``corrupt_record`` (and null fields) rather
+    than failing the job; empty lines are skipped.
+    """
+    return (spark.read.schema("name string, age int, corrupt_record string")
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "corrupt_record")
+            .option("quote", '"').option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").csv(path))

@@ -321,3 +321,33 @@ def gender_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                              f"{run}/out", f"{run}/lookup_state", f"{run}/checkpoint")
     schema = "line_no bigint, uid string, uname string, gender string, addr string, batch_id long"
     return spark.read.schema(schema).parquet(f"{run}/out").drop("batch_id")
+
+
+# ---- native event-time windows ----------------------------------------------------------------------
+
+def run_event_time_counts(lines: DataFrame, out: str, checkpoint: str, size: str = "2 seconds",
+                          delay: str = "2 seconds") -> None:
+    """Timed reports per date and event-time window with Spark's own watermark, in append mode.
+
+    Spark advances the watermark between micro-batches, so a window is
+    emitted once the largest event time seen passes its end by ``delay``, and
+    rows arriving for a closed window are dropped.  Windows still open when the
+    input ends are not emitted.  The exact per-row rule is
+    :func:`rivulet.plans.lateness.table_tumble_count`.
+    """
+    use_utc(lines.sparkSession)
+    parsed = parse_report_lines(lines).where(F.col("reason").isNull() & F.col("event_ms").isNotNull())
+    timed = parsed.select("dt", F.timestamp_millis("event_ms").alias("t"))
+    counts = (timed.withWatermark("t", delay).groupBy("dt", F.window("t", size).alias("w"))
+              .agg(F.count(F.lit(1)).alias("reports")))
+    rows = counts.select("dt", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "reports")
+    drain(rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+
+
+def table_tumble_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2-second report-count windows as a native streaming aggregation (closed windows only)."""
+    run = run_folder(spark, "table_tumble_count_stream")
+    run_event_time_counts(stream_table(spark, data_dir, "report_lines"), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.schema("dt string, window_start timestamp, window_end timestamp, reports bigint").parquet(
+        f"{run}/out")

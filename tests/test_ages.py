@@ -47,3 +47,17 @@ def test_custom_source_stream_replays(spark, tmp_path):
     drain(src.writeStream.format("parquet").option("path", str(tmp_path / "out")), str(tmp_path / "ckpt"))
     got = spark.read.parquet(str(tmp_path / "out"))
     assert got.count() == 2500 and got.select("id").distinct().count() == 2500
+
+
+def test_csv_file_reader_agrees_on_well_formed_lines(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from rivulet.sources.csv_lines import read_name_age_csv
+
+    good = ages.age_csv_parse(spark, small_dir)
+    lines = ages.parsed_ages(spark, small_dir).where(F.col("reason").isNull()).select(F.col("line").alias("value"))
+    lines.write.text(str(tmp_path / "csv"))
+    back = read_name_age_csv(spark, str(tmp_path / "csv"))
+    assert all(r.corrupt_record is None for r in back.collect())
+    assert back.select("name", "age").exceptAll(good.select("name", "age")).count() == 0
+    assert good.select("name", "age").exceptAll(back.select("name", "age")).count() == 0

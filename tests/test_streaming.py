@@ -97,3 +97,18 @@ def test_batch_upsert_is_repeatable(spark, small_dir):
     reports.load_report_sums(sums, url, "sums", tempfile.mkdtemp())
     assert_same(read_table_jdbc(spark, url, "sums").select("dt", "province", "adds", "possibles"),
                 jobs_sql.REPORT_TOTALS_TO_DB_SQL, small_dir)
+
+
+def test_native_event_time_windows(spark, small_dir):
+    """One micro-batch drops nothing; every window closed by the final watermark is complete."""
+    from pyspark.sql import functions as F
+
+    got = jobs.table_tumble_count_stream(spark, small_dir)
+    timed = reports.reports(spark, small_dir).where(F.col("event_ms").isNotNull())
+    max_ms = timed.agg(F.max("event_ms")).first()[0]
+    full = (timed.groupBy("dt", (F.floor(F.col("event_ms") / 2000) * 2000).alias("ws")).count()
+            .where(F.col("ws") + 2000 <= max_ms - 2000)
+            .select("dt", F.timestamp_millis("ws").alias("window_start"), F.col("count").alias("reports")))
+    mine = got.select("dt", "window_start", "reports")
+    assert mine.count() > 0
+    assert mine.exceptAll(full).count() == 0 and full.exceptAll(mine).count() == 0
