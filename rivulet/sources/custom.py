@@ -28,7 +28,9 @@ class IdRange(InputPartition):
 
 
 def _ranges(start: int, end: int, parts: int) -> list[IdRange]:
-    parts = max(1, min(parts, end - start)) if end > start else 0
+    if end <= start:
+        return [IdRange(start, start)]
+    parts = max(1, min(parts, end - start))
     return [IdRange(start + (end - start) * i // parts, start + (end - start) * (i + 1) // parts)
             for i in range(parts)]
 

@@ -17,7 +17,7 @@ from rivulet.operators.records import parse_person_lines, parse_report_lines, pa
 from rivulet.operators.tokens import line_tokens
 from rivulet.plans.people import labels_in_force
 from rivulet.plans.temperature import READING_COLUMNS, route_of
-from rivulet.session import run_folder, use_utc
+from rivulet.session import read_output, run_folder, use_utc
 from rivulet.sources.jdbc import local_database_url, read_table_jdbc
 from rivulet.sources.queue import decode_behavior
 from rivulet.sources.tables import stream_table
@@ -41,7 +41,7 @@ def run_queue_strings(messages: DataFrame, out: str, checkpoint: str) -> None:
 def read_queue_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "read_queue_strings")
     run_queue_strings(stream_table(spark, data_dir, "behavior_log"), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    return read_output(spark, f"{run}/out", "msg_partition int, msg_offset bigint, msg_ts timestamp, value string")
 
 
 # ---- hourly PV/UV kept current in a database ------------------------------------------------------
@@ -120,14 +120,15 @@ def report_totals_to_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = run_folder(spark, "report_totals_to_queue")
     run_report_totals(stream_table(spark, data_dir, "report_lines"), _store_sink(queue_records, f"{run}/topic"), run)
-    return latest_per_key(spark, f"{run}/topic", ["dt", "province"]).select("dt", "province", "payload")
+    schema = "dt string, province string, payload string, value binary, timestamp timestamp"
+    return latest_per_key(spark, f"{run}/topic", ["dt", "province"], schema).select("dt", "province", "payload")
 
 
 def report_totals_to_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest totals under key ``dt_province`` in a file-backed key-value store."""
     run = run_folder(spark, "report_totals_to_kv")
     run_report_totals(stream_table(spark, data_dir, "report_lines"), _store_sink(kv_entries, f"{run}/store"), run)
-    return latest_per_key(spark, f"{run}/store", ["kv_key"]).select("kv_key", "kv_value")
+    return latest_per_key(spark, f"{run}/store", ["kv_key"], "kv_key string, kv_value string")
 
 
 def report_totals_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def report_totals_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "report_totals_to_index")
     run_report_totals(stream_table(spark, data_dir, "report_lines"),
                       _store_sink(index_documents, f"{run}/index"), run)
-    return latest_per_key(spark, f"{run}/index", ["doc_id"]).select("doc_id", "doc")
+    return latest_per_key(spark, f"{run}/index", ["doc_id"], "doc_id string, doc string")
 
 
 # ---- file sinks -----------------------------------------------------------------------------------
@@ -146,7 +147,7 @@ def report_rows_to_daily_parquet(spark: SparkSession, data_dir: str) -> DataFram
     parsed = parse_report_lines(stream_table(spark, data_dir, "report_lines"))
     rows = parsed.where(F.col("reason").isNull()).select("dt", "province", "adds", "possibles")
     drain(rows.writeStream.format("parquet").option("path", f"{run}/out").partitionBy("dt"), f"{run}/checkpoint")
-    stored = spark.read.schema("province string, adds int, possibles int, dt string").parquet(f"{run}/out")
+    stored = read_output(spark, f"{run}/out", "province string, adds int, possibles int, dt string")
     return stored.select("dt", "province", "adds", "possibles")
 
 
@@ -159,7 +160,10 @@ def report_lines_hourly_text(spark: SparkSession, data_dir: str, max_records_per
     writer = (rows.writeStream.format("text").option("path", f"{run}/out").partitionBy("bucket")
               .option("maxRecordsPerFile", str(max_records_per_file)))
     drain(writer, f"{run}/checkpoint")
-    stored = spark.read.schema("value string, bucket string").text(f"{run}/out")
+    schema = "value string, bucket string"
+    listed = read_output(spark, f"{run}/out", "value string", "text")
+    stored = (read_output(spark, f"{run}/out", schema, "text") if "bucket" in listed.columns
+              else spark.createDataFrame([], schema))
     return stored.select("bucket", F.col("value").alias("line"))
 
 
@@ -171,7 +175,7 @@ def temperature_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     drain(routed.writeStream.format("parquet").option("path", f"{run}/routes").partitionBy("route"),
           f"{run}/checkpoint")
     schema = "line_no bigint, uid int, uname string, temp double, event_ms bigint, location string, route string"
-    return spark.read.schema(schema).parquet(f"{run}/routes")
+    return read_output(spark, f"{run}/routes", schema)
 
 
 def table_reports_adds_over_ten_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +185,7 @@ def table_reports_adds_over_ten_stream(spark: SparkSession, data_dir: str) -> Da
     picked = parsed.select("line_no", "dt", "province", "adds").where(F.col("adds") > 10)
     drain(picked.writeStream.format("parquet").outputMode("append").option("path", f"{run}/out"),
           f"{run}/checkpoint")
-    return spark.read.schema("line_no bigint, dt string, province string, adds int").parquet(f"{run}/out")
+    return read_output(spark, f"{run}/out", "line_no bigint, dt string, province string, adds int")
 
 
 # ---- word counts ----------------------------------------------------------------------------------
@@ -228,7 +232,7 @@ def custom_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair average per province through a user keyed-state function on a stream."""
     run = run_folder(spark, "custom_keyed_state")
     run_pair_average(stream_table(spark, data_dir, "report_lines"), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.schema(PairAverageProcessor.OUTPUT).parquet(f"{run}/out")
+    return read_output(spark, f"{run}/out", PairAverageProcessor.OUTPUT)
 
 
 def run_running_sums_to_files(lines: DataFrame, out: str, checkpoint: str) -> None:
@@ -251,7 +255,7 @@ def run_running_sums_to_files(lines: DataFrame, out: str, checkpoint: str) -> No
 def running_sums_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "running_sums_to_files")
     run_running_sums_to_files(stream_table(spark, data_dir, "report_lines"), f"{run}/out", f"{run}/checkpoint")
-    stored = spark.read.schema("province string, running_adds bigint, batch_id long").csv(f"{run}/out/csv")
+    stored = read_output(spark, f"{run}/out/csv", "province string, running_adds bigint, batch_id long", "csv")
     return stored.select("province", "running_adds")
 
 
@@ -269,7 +273,7 @@ def pattern_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous start -> priced -> end matching on the event stream, each match as text."""
     run = run_folder(spark, "pattern_matches_stream")
     run_pattern_matches(stream_table(spark, data_dir, "pattern_events"), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.schema(StartPricedEndProcessor.OUTPUT).parquet(f"{run}/out")
+    return read_output(spark, f"{run}/out", StartPricedEndProcessor.OUTPUT)
 
 
 
@@ -320,7 +324,7 @@ def gender_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                              stream_table(spark, data_dir, "gender_codes"),
                              f"{run}/out", f"{run}/lookup_state", f"{run}/checkpoint")
     schema = "line_no bigint, uid string, uname string, gender string, addr string, batch_id long"
-    return spark.read.schema(schema).parquet(f"{run}/out").drop("batch_id")
+    return read_output(spark, f"{run}/out", schema).drop("batch_id")
 
 
 # ---- native event-time windows ----------------------------------------------------------------------
@@ -349,5 +353,4 @@ def table_tumble_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2-second report-count windows as a native streaming aggregation (closed windows only)."""
     run = run_folder(spark, "table_tumble_count_stream")
     run_event_time_counts(stream_table(spark, data_dir, "report_lines"), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.schema("dt string, window_start timestamp, window_end timestamp, reports bigint").parquet(
-        f"{run}/out")
+    return read_output(spark, f"{run}/out", "dt string, window_start timestamp, window_end timestamp, reports bigint")
