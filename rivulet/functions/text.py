@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed by a JVM-style trim: every code point at or below U+0020.
-_CTRL_EDGES = r"^[\x{0}-\x{20}]+|[\x{0}-\x{20}]+$"
+_CTRL_CHARS = "".join(chr(i) for i in range(0x21))
 _INT_RE = r"^[+-]?[0-9]+$"
 _DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
@@ -24,7 +24,7 @@ def jvm_trim(c: str | Column) -> Column:
 
     Spark's own ``trim`` only strips spaces.
     """
-    return F.regexp_replace(col_of(c), _CTRL_EDGES, "")
+    return F.trim(col_of(c), F.lit(_CTRL_CHARS))
 
 
 def is_blank(c: str | Column) -> Column:
@@ -40,7 +40,7 @@ def split_spaces(c: str | Column) -> Column:
     inside the fields.
     """
     c = col_of(c)
-    stripped = F.regexp_replace(c, " +$", "")
+    stripped = F.rtrim(c, F.lit(" "))
     return (F.when(c == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))
