@@ -1,0 +1,118 @@
+"""Exact late-data handling on a stream: window firings and dropped lines as two outputs.
+
+Spark's own watermark advances only between micro-batches and so keeps some
+rows that the per-row rule drops.  Here each micro-batch is classified row by
+row in arrival order, with the watermark carried over from earlier batches:
+
+* ``clock``: the largest event time seen up to each batch (one row per batch);
+* ``windows``: per (province, window) deltas of on-time and late lines.
+
+Both are written under their batch id, so a replayed batch reads the same
+history and rewrites the same rows.  Outputs: ``firings`` (firing 0 is the
+window's on-time content, upserted while it grows; each accepted late line
+adds a cumulative firing) and ``dropped`` (lines too late even for the allowed
+lateness).  Arrival order (``line_no``) must rise from batch to batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rivulet.operators.lateness import DROPPED, LATE, ON_TIME, lateness_status
+from rivulet.operators.records import parse_report_lines
+from rivulet.operators.running import block_of, running
+from rivulet.operators.windows import window_start_ms
+from rivulet.session import read_output, run_folder, use_utc
+from rivulet.sources.tables import stream_table
+from rivulet.streaming.runner import drain
+from rivulet.streaming.sinks import all_batches, latest_per_key, write_batch
+
+FIRINGS = "province string, window_start timestamp, window_end timestamp, firing int, lines bigint, adds bigint"
+DROPPED_LINES = "line_no bigint, province string, event_ms bigint, watermark_ms bigint"
+_DELTAS = "province string, ws bigint, n0 bigint, a0 bigint, nl bigint, al bigint"
+
+
+def _history(spark: SparkSession, root: str, schema: str, batch_id: int) -> DataFrame:
+    return read_output(spark, root, schema + ", batch_id long").where(F.col("batch_id") < batch_id)
+
+
+def run_late_data_stream(lines: DataFrame, out: str, state: str, checkpoint: str, delay_ms: int = 10_000,
+                         size_ms: int = 3_000, allowed_ms: int = 2_000, block_rows: int = 1 << 20) -> None:
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = (parse_report_lines(batch).where(F.col("reason").isNull() & F.col("event_ms").isNotNull())
+                .select("line_no", "province", "adds", "event_ms"))
+        carried = (_history(spark, f"{state}/clock", "max_ms bigint", batch_id)
+                   .agg(F.max_by("max_ms", "batch_id")).first()[0] or 0)
+        d = running(rows, [], ["line_no"], block_of("line_no", block_rows),
+                    {"_seen": ("max", F.col("event_ms"))}, inclusive=False)
+        seen = F.greatest(F.coalesce(F.col("_seen"), F.lit(0)), F.lit(carried), F.lit(0))
+        d = (d.withColumn("wm_ms", (seen - F.lit(delay_ms)).cast("bigint"))
+             .withColumn("ws", window_start_ms(F.col("event_ms"), size_ms)))
+        d = d.withColumn("status", lateness_status(F.col("wm_ms"), F.col("ws") + F.lit(size_ms), allowed_ms))
+        write_batch(d.drop("_seen"), f"{state}/classified", batch_id)
+        c = spark.read.parquet(f"{state}/classified/batch_id={batch_id:012d}")
+
+        batch_max = c.agg(F.max("event_ms")).first()[0]
+        new_max = max(carried, batch_max if batch_max is not None else 0)
+        write_batch(spark.createDataFrame([(new_max,)], "max_ms bigint"), f"{state}/clock", batch_id)
+
+        prev = (_history(spark, f"{state}/windows", _DELTAS, batch_id).groupBy("province", "ws")
+                .agg(*[F.sum(x).alias(f"p_{x}") for x in ("n0", "a0", "nl", "al")]))
+        on = c.where(F.col("status") == ON_TIME).groupBy("province", "ws").agg(
+            F.count(F.lit(1)).alias("b_n0"), F.sum(F.col("adds").cast("bigint")).alias("b_a0"))
+        w = Window.partitionBy("province", "ws").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+        late = (c.where(F.col("status") == LATE).withColumn("k", F.count(F.lit(1)).over(w))
+                .withColumn("la", F.sum(F.col("adds").cast("bigint")).over(w)))
+
+        def z(col: str):
+            return F.coalesce(F.col(col), F.lit(0))
+
+        first = on.join(prev, ["province", "ws"], "left").select(
+            "province", "ws", F.lit(0).alias("firing"), (z("p_n0") + z("b_n0")).alias("lines"),
+            (z("p_a0") + z("b_a0")).alias("adds"))
+        refired = late.join(prev, ["province", "ws"], "left").join(on, ["province", "ws"], "left").select(
+            "province", "ws", (z("p_nl") + F.col("k")).alias("firing"),
+            (z("p_n0") + z("b_n0") + z("p_nl") + F.col("k")).alias("lines"),
+            (z("p_a0") + z("b_a0") + z("p_al") + F.col("la")).alias("adds"))
+        firings = first.unionByName(refired).select(
+            "province", F.timestamp_millis("ws").alias("window_start"),
+            F.timestamp_millis(F.col("ws") + F.lit(size_ms)).alias("window_end"),
+            F.col("firing").cast("int").alias("firing"), F.col("lines").cast("bigint").alias("lines"),
+            F.col("adds").cast("bigint").alias("adds"))
+        write_batch(firings, f"{out}/firings", batch_id)
+
+        deltas = c.where(F.col("status") != DROPPED).groupBy("province", "ws").agg(
+            F.count(F.when(F.col("status") == ON_TIME, 1)).alias("n0"),
+            F.sum(F.when(F.col("status") == ON_TIME, F.col("adds"))).cast("bigint").alias("a0"),
+            F.count(F.when(F.col("status") == LATE, 1)).alias("nl"),
+            F.sum(F.when(F.col("status") == LATE, F.col("adds"))).cast("bigint").alias("al"))
+        write_batch(deltas, f"{state}/windows", batch_id)
+        dropped = c.where(F.col("status") == DROPPED).select(
+            "line_no", "province", "event_ms", F.col("wm_ms").alias("watermark_ms"))
+        write_batch(dropped, f"{out}/dropped", batch_id)
+
+    use_utc(lines.sparkSession)
+    drain(lines.writeStream.foreachBatch(step), checkpoint)
+
+
+def late_outputs(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    firings = latest_per_key(spark, f"{out}/firings", ["province", "window_start", "firing"], FIRINGS)
+    return firings, all_batches(spark, f"{out}/dropped", DROPPED_LINES)
+
+
+def late_side_output_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropped lines of the streaming late-data job (firings are its main output)."""
+    run = run_folder(spark, "late_side_output_stream")
+    run_late_data_stream(stream_table(spark, data_dir, "report_lines"), f"{run}/out", f"{run}/state",
+                         f"{run}/checkpoint")
+    return late_outputs(spark, f"{run}/out")[1]
+
+
+def late_allowed_refire_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window firings of the streaming late-data job."""
+    run = run_folder(spark, "late_allowed_refire_stream")
+    run_late_data_stream(stream_table(spark, data_dir, "report_lines"), f"{run}/out", f"{run}/state",
+                         f"{run}/checkpoint")
+    return late_outputs(spark, f"{run}/out")[0]
