@@ -6,16 +6,24 @@ import os
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "rivulet", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app: str = "rivulet", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured the way the jobs expect."""
+    """Create (or reuse) a session configured the way the jobs expect.
+
+    ``master=None`` keeps the master given by ``spark-submit`` (or local mode on
+    all cores when there is none).
+    """
+    builder = SparkSession.builder
+    if master is None:
+        master = SparkConf().get("spark.master", "local[*]")
     builder = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
