@@ -115,3 +115,47 @@ def test_routing_bounds(spark, tmp_path):
     msgs = {r.line_no: r.message for r in temperature.temperature_messages(spark, str(tmp_path)).collect()}
     assert msgs[0] == "abnormal traveller id:0 name:u0 temp:35.9" and msgs[1] == "normal traveller id:1 name:u1"
     assert temperature.temperature_union(spark, str(tmp_path)).count() == 6
+
+
+def _write(folder, name: str, columns: dict) -> None:
+    pq.write_table(pa.table(columns), os.path.join(str(folder), f"{name}.parquet"))
+
+
+def test_hourly_pv_uv_fixture(spark, tmp_path):
+    from rivulet.plans import behavior
+
+    # made-up queue messages: two users, a copy, a null user and three undecodable values
+    values = ['{"user_id":"u1","ts":"2026-11-01T10:05:00Z"}', '{"user_id":"u1","ts":"2026-11-01T10:20:00.250Z"}',
+              '{"user_id":"u2","ts":"2026-11-01T10:59:59"}', '{"user_id":"u1","ts":"2026-11-01T11:00:00Z"}',
+              '{"user_id":null,"ts":"2026-11-01T11:30:00Z"}', '{"user_id":"u1","ts":"n/a"}',
+              '{"user_id":"u1","ts":"2026-11-0', None]
+    n = len(values)
+    _write(tmp_path, "behavior_log", {
+        "msg_partition": pa.array([0] * n, pa.int32()), "msg_offset": pa.array(range(100, 100 + n), pa.int64()),
+        "msg_ts": pa.array([T0] * n, pa.timestamp("us", tz="UTC")), "msg_key": pa.array(["u1"] * n),
+        "value": pa.array(values, pa.string())})
+    got = sorted((r.dt, r.pv, r.uv) for r in behavior.hourly_pv_uv(spark, str(tmp_path)).collect())
+    assert got == [("2026-11-01 10:00", 3, 2), ("2026-11-01 11:00", 2, 1)]
+    assert behavior.behavior_quarantine(spark, str(tmp_path)).count() == 3
+
+
+def test_lookup_defaults(spark, tmp_path):
+    from rivulet.plans import people
+
+    # made-up people and codes: code 9 is unknown; code 1 changes label after the first arrival
+    lines = ["1 a 1 X", "2 b 2 Y", "3 c 1 Z", "4 d 9 W", "5 e x V", ""]
+    arrivals = [T0 + dt.timedelta(hours=h) for h in (0, 1, 5, 6, 7, 8)]
+    _write(tmp_path, "person_lines", {"line_no": pa.array(range(len(lines)), pa.int64()),
+                                      "received_at": pa.array(arrivals, pa.timestamp("us", tz="UTC")),
+                                      "line": pa.array(lines, pa.string())})
+    _write(tmp_path, "gender_codes", {
+        "code": pa.array([1, 2, 1], pa.int32()), "label": pa.array(["M", " F", "Male"]),
+        "version": pa.array([1, 2, 3], pa.int64()),
+        "updated_at": pa.array([T0 - dt.timedelta(days=1), T0 - dt.timedelta(days=1), T0 + dt.timedelta(hours=3)],
+                               pa.timestamp("us", tz="UTC"))})
+    batch = {r.line_no: r.gender for r in people.gender_lookup_batch(spark, str(tmp_path)).collect()}
+    assert batch == {0: "Male", 1: " F", 2: "Male", 3: "妖"}
+    as_of = {r.line_no: r.gender for r in people.gender_lookup_as_of(spark, str(tmp_path)).collect()}
+    assert as_of == {0: "M", 1: " F", 2: "Male", 3: "o"}
+    cached = {r.line_no: r.gender for r in people.gender_lookup_cached_file(spark, str(tmp_path)).collect()}
+    assert cached == {0: "M", 1: "F", 2: "M", 3: "o"}
