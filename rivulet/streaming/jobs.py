@@ -354,3 +354,38 @@ def table_tumble_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "table_tumble_count_stream")
     run_event_time_counts(stream_table(spark, data_dir, "report_lines"), f"{run}/out", f"{run}/checkpoint")
     return read_output(spark, f"{run}/out", "dt string, window_start timestamp, window_end timestamp, reports bigint")
+
+
+def run_two_input_windows(first: DataFrame, second: DataFrame, out: str, checkpoint: str,
+                          size: str = "3 seconds", delay: str = "10 seconds") -> None:
+    """3-second window sums per province over two report streams, each with its own watermark.
+
+    Spark tracks one watermark per input and, under the default
+    ``multipleWatermarkPolicy=min``, closes windows by the slower input.  Windows
+    are emitted in append mode once closed.
+    """
+    spark = first.sparkSession
+    use_utc(spark)
+    if spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy", "min") != "min":
+        spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "min")
+
+    def timed(lines: DataFrame) -> DataFrame:
+        parsed = parse_report_lines(lines).where(F.col("reason").isNull() & F.col("event_ms").isNotNull())
+        return parsed.select("province", "adds", F.timestamp_millis("event_ms").alias("t")).withWatermark("t", delay)
+
+    both = timed(first).unionByName(timed(second))
+    sums = both.groupBy("province", F.window("t", size).alias("w")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("adds").cast("bigint")).alias("adds"))
+    rows = sums.select("province", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                       "lines", "adds")
+    drain(rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+
+
+def two_input_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report lines split into even and odd line numbers as two inputs; closed windows only."""
+    run = run_folder(spark, "two_input_windows_stream")
+    lines = stream_table(spark, data_dir, "report_lines")
+    run_two_input_windows(lines.where(F.col("line_no") % 2 == 0), lines.where(F.col("line_no") % 2 == 1),
+                          f"{run}/out", f"{run}/checkpoint")
+    schema = "province string, window_start timestamp, window_end timestamp, lines bigint, adds bigint"
+    return read_output(spark, f"{run}/out", schema)

@@ -136,3 +136,21 @@ def test_late_data_stream_over_deliveries(spark, small_dir):
     firings, dropped = late_data.late_outputs(spark, f"{run}/out")
     assert_same(firings, lateness_sql.LATE_ALLOWED_REFIRE_SQL, small_dir)
     assert_same(dropped, lateness_sql.LATE_SIDE_OUTPUT_SQL, small_dir)
+
+
+def test_native_two_input_windows(spark, small_dir):
+    """One micro-batch drops nothing; windows closed by the slower input's watermark are complete."""
+    from pyspark.sql import functions as F
+
+    got = jobs.two_input_windows_stream(spark, small_dir)
+    timed = reports.reports(spark, small_dir).where(F.col("event_ms").isNotNull())
+    even = timed.where(F.col("line_no") % 2 == 0).agg(F.max("event_ms")).first()[0]
+    odd = timed.where(F.col("line_no") % 2 == 1).agg(F.max("event_ms")).first()[0]
+    wm = min(even, odd) - 10000
+    full = (timed.groupBy("province", (F.floor(F.col("event_ms") / 3000) * 3000).alias("ws"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("adds").cast("bigint").alias("adds"))
+            .where(F.col("ws") + 3000 <= wm)
+            .select("province", F.timestamp_millis("ws").alias("window_start"), "lines", "adds"))
+    mine = got.select("province", "window_start", "lines", "adds")
+    assert mine.count() > 0
+    assert mine.exceptAll(full).count() == 0 and full.exceptAll(mine).count() == 0
