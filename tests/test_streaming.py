@@ -154,3 +154,18 @@ def test_native_two_input_windows(spark, small_dir):
     mine = got.select("province", "window_start", "lines", "adds")
     assert mine.count() > 0
     assert mine.exceptAll(full).count() == 0 and full.exceptAll(mine).count() == 0
+
+
+def test_upsert_totals_over_deliveries(spark, small_dir):
+    from rivulet.sources.jdbc import local_database_url, read_table_jdbc
+    from rivulet.streaming.sinks import jdbc_upsert_sink
+
+    stage = tempfile.mkdtemp(prefix="deliveries-")
+    run = tempfile.mkdtemp(prefix="stream-run-")
+    url = local_database_url(spark, "totals_replay")
+    sink = jdbc_upsert_sink(url, "yq", ["dt", "province"], column_types=jobs.DB_TEXT_TYPES)
+    for first, last in ((0, 2), (3, 4)):
+        _deliver(small_dir, "report_lines", "line_no", 5, stage, first, last)
+        jobs.run_report_totals(stream_table(spark, stage, "report_lines", max_files_per_trigger=1), sink, run)
+    table = read_table_jdbc(spark, url, "yq").select("dt", "province", "adds", "possibles")
+    assert_same(table, jobs_sql.REPORT_TOTALS_TO_DB_SQL, small_dir)
