@@ -122,14 +122,20 @@ def behavior_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30)
 HOUR_US = 3_600_000_000
 
 
-def view_cart_buy_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_cart_buy_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per user and item: view, then add-to-cart, then purchase, all within one hour of the view.
 
-    Joins run on (user, item, hour bucket): a purchase lies in the view's hour
-    bucket or the next, and the cart lies between the two.
+    The topic is decoded once into a narrow table of the three step kinds (in
+    the run folder), which the three join inputs read.  Joins run on (user,
+    item, hour bucket): a purchase lies in the view's hour bucket or the next,
+    and the cart lies between the two.
     """
-    rows = decoded(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-    rows = rows.withColumn("t", F.unix_micros("ts"))
+    out_dir = out_dir or run_folder(spark, "view_cart_buy_sequences")
+    steps = decoded(spark, data_dir).where(
+        F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("behavior").isin("pv", "cart", "buy"))
+    steps.select("user_id", "item_id", "behavior", "msg_partition", "msg_offset", "ts").write.mode(
+        "overwrite").parquet(f"{out_dir}/steps")
+    rows = spark.read.parquet(f"{out_dir}/steps").withColumn("t", F.unix_micros("ts"))
     pv, cart, buy = (_sequence_step(rows, name) for name in ("pv", "cart", "buy"))
     pv2 = pv.withColumn("bucket", F.explode(F.array(F.col("bucket"), F.col("bucket") + 1)))
     pv_buy = pv2.join(buy, ["user_id", "item_id", "bucket"]).where(
