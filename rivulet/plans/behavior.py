@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.functions.rows import spread_small_input
 from rivulet.operators.lateness import ON_TIME, lateness_status, with_watermark_before
 from rivulet.operators.running import block_of, running
 from rivulet.operators.sessions import sessionize
@@ -17,8 +18,9 @@ DECODED_VIEW = "behavior"
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded messages; JSON decoding is spread over all cores even for a small topic capture."""
     use_utc(spark)
-    return decoded_behavior(read_table(spark, data_dir, "behavior_log"))
+    return decoded_behavior(spread_small_input(read_table(spark, data_dir, "behavior_log")))
 
 
 def decode_behavior_messages(spark: SparkSession, data_dir: str) -> DataFrame:
