@@ -109,3 +109,8 @@ def custom_flat_map_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     t = text_lines(spark, data_dir)
     out = t.lateralJoin(TokensOfLine(F.col("line").outer()))
     return out.select("line_id", "pos", "token")
+
+
+def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences per word over all lines, without writing the text output."""
+    return count_words(line_tokens(spark, data_dir))
