@@ -5,7 +5,9 @@ rows that the per-row rule drops.  Here each micro-batch is classified row by
 row in arrival order, with the watermark carried over from earlier batches:
 
 * ``clock``: the largest event time seen up to each batch (one row per batch);
-* ``windows``: per (province, window) deltas of on-time and late lines.
+* ``windows``: per (province, window) totals of on-time and late lines, for
+  the windows that can still change (a snapshot per batch, so the state read
+  each batch is bounded by the open windows, not by the stream's history).
 
 Both are written under their batch id, so a replayed batch reads the same
 history and rewrites the same rows.  Outputs: ``firings`` (firing 0 is the
@@ -58,8 +60,10 @@ def run_late_data_stream(lines: DataFrame, out: str, state: str, checkpoint: str
         new_max = max(carried, batch_max if batch_max is not None else 0)
         write_batch(spark.createDataFrame([(new_max,)], "max_ms bigint"), f"{state}/clock", batch_id)
 
-        prev = (_history(spark, f"{state}/windows", _DELTAS, batch_id).groupBy("province", "ws")
-                .agg(*[F.sum(x).alias(f"p_{x}") for x in ("n0", "a0", "nl", "al")]))
+        history = _history(spark, f"{state}/windows", _DELTAS, batch_id)
+        last = history.agg(F.max("batch_id")).first()[0]
+        prev = history.where(F.col("batch_id") == F.lit(last if last is not None else -1)).select(
+            "province", "ws", *[F.col(x).alias(f"p_{x}") for x in ("n0", "a0", "nl", "al")])
         on = c.where(F.col("status") == ON_TIME).groupBy("province", "ws").agg(
             F.count(F.lit(1)).alias("b_n0"), F.sum(F.col("adds").cast("bigint")).alias("b_a0"))
         w = Window.partitionBy("province", "ws").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
@@ -88,7 +92,14 @@ def run_late_data_stream(lines: DataFrame, out: str, state: str, checkpoint: str
             F.sum(F.when(F.col("status") == ON_TIME, F.col("adds"))).cast("bigint").alias("a0"),
             F.count(F.when(F.col("status") == LATE, 1)).alias("nl"),
             F.sum(F.when(F.col("status") == LATE, F.col("adds"))).cast("bigint").alias("al"))
-        write_batch(deltas, f"{state}/windows", batch_id)
+        # The new snapshot keeps only windows that can still change: every later
+        # line sees a watermark of at least this batch's final one.
+        final_wm = new_max - delay_ms
+        snapshot = (prev.select("province", "ws", *[F.col(f"p_{x}").alias(x) for x in ("n0", "a0", "nl", "al")])
+                    .unionByName(deltas).groupBy("province", "ws")
+                    .agg(*[F.sum(x).cast("bigint").alias(x) for x in ("n0", "a0", "nl", "al")])
+                    .where(F.col("ws") + F.lit(size_ms - 1 + allowed_ms) > F.lit(final_wm)))
+        write_batch(snapshot, f"{state}/windows", batch_id)
         dropped = c.where(F.col("status") == DROPPED).select(
             "line_no", "province", "event_ms", F.col("wm_ms").alias("watermark_ms"))
         write_batch(dropped, f"{out}/dropped", batch_id)
