@@ -7,6 +7,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 PIECE_BYTES = 2 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -19,6 +21,12 @@ WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
+def with_fields(frame: DataFrame, **kinds: str) -> T.StructType:
+    """The schema of ``frame`` and further columns."""
+    more = [T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in kinds.items()]
+    return T.StructType([*frame.schema.fields, *more])
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose texts take about ``limit`` bytes, one row at least."""
