@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.tokens import default_tokenizer, encoded, ids_crc32, list_column, read_vocabulary
+from rivulet.llm.tokens import default_tokenizer, encoded, ids_crc32, read_vocabulary
 from rivulet.session import run_folder
 
 LONGEST = 4096
@@ -34,19 +34,16 @@ def pack(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2, lo
     vocabulary = read_vocabulary(tokenizer or default_tokenizer())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, documents_ids in encoded(batches, vocabulary, end_id):
-            rows, starts, parts, totals = [], [], [], []
-            for row, ids in enumerate(documents_ids):
-                at = 0
-                for length in binary_lengths(ids.size, longest):
-                    rows.append(row)
-                    starts.append(at)
-                    parts.append(ids[at:at + length])
-                    totals.append(ids.size)
-                    at += length
+        for piece, ids, starts in encoded(batches, vocabulary, end_id):
+            totals = np.diff(starts)
+            lengths = [binary_lengths(int(total), longest) for total in totals]
+            rows = np.repeat(np.arange(piece.num_rows), [len(row) for row in lengths])
+            length = np.concatenate(lengths).astype(np.int64)
+            ends = np.cumsum(length)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
-                 pa.array([part.size for part in parts], pa.int64()), pa.array(totals, pa.int64()), list_column(parts)],
+                [piece.column("doc_id").take(pa.array(rows)), pa.array(ends - length - starts[rows]),
+                 pa.array(length), pa.array(totals[rows]), lists],
                 ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     return (documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)

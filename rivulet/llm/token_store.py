@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.tokens import default_tokenizer, encoded, ids_crc32, list_column, read_vocabulary
+from rivulet.llm.tokens import default_tokenizer, encoded, ids_crc32, read_vocabulary
 from rivulet.session import run_folder
 
 STRIPE_BYTES = 16 << 20
@@ -31,12 +31,11 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
-        for piece, ids in encoded(batches, vocabulary, end_id):
-            sizes = np.array([row.size for row in ids], np.int64)
-            begins = before + np.cumsum(sizes) - sizes
-            before += int(sizes.sum())
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(begins), list_column(ids)],
+        for piece, ids, starts in encoded(batches, vocabulary, end_id):
+            lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(before + starts[:-1]), lists],
                                              ["doc_id", "start_in_file", "ids"])
+            before += ids.size
 
     ordered = (documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", "text")
                .sortWithinPartitions("doc_id", "text"))

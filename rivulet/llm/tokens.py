@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rivulet.llm.text_arrays import pieces
 
@@ -17,21 +20,75 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class WordEncoder:
+    """Encodes texts by a lower-case vocabulary whose tokens never cross white space, each distinct word once.
+
+    Words between spaces and line ends are encoded by the tokenizer the first
+    time they come up; texts are then put together from the stored ids.  The
+    store is emptied when it holds ``most_words``, so its memory is bounded.
+    """
+
+    def __init__(self, vocabulary: str, most_words: int = 400_000):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.most_words = most_words
+        self._clear()
+
+    def _clear(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        """The place of each distinct word in the store, encoding the new ones."""
+        if len(self.known) + len(words) > self.most_words:
+            self._clear()
+        new = [word for word in words if word not in self.known]
+        if new:
+            # Plain letters need no normalising or splitting, so they go straight to the merges.
+            model, rows = self.tokenizer.model, []
+            rest = [word for word in new if not (word.isascii() and word.isalpha())]
+            others = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+            for word in new:
+                plain = word.isascii() and word.isalpha()
+                rows.append([token.id for token in model.tokenize(word)] if plain else next(others).ids)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(rows), np.int32)])
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(row) for row in rows]))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, each followed by ``end_id``, and where each begins; null is empty."""
+        # Lower case, and a space before a stop or comma after a letter, change no id and leave fewer distinct words.
+        texts = pc.ascii_lower(pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " "))
+        texts = pc.replace_substring_regex(texts, "([a-z])([.,])", r"\1 \2")
+        words = pc.split_pattern(texts, " ")
+        distinct = words.flatten().dictionary_encode()
+        number = self._numbers(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+        sizes = self.starts[number + 1] - self.starts[number]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[number] - ends[:-1], sizes)]
+        per_text = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])]
+        return np.insert(ids, per_text[1:], end_id), per_text + np.arange(per_text.size)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(vocabulary)
+
+
 def encoded(batches: Iterator[pa.RecordBatch], vocabulary: str,
-            end_id: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Each bounded piece of the input with the token ids of its ``text``; null is encoded as an empty text.
+            end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Each bounded piece of the input, the ids of its texts end to end, and where each text's begin.
 
     ``vocabulary`` is the JSON definition itself, so that executors need no
-    file.  ``end_id`` follows every document.
+    file.  ``end_id`` follows every document; a null text is empty.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(vocabulary)
-    encode = getattr(tokenizer, "encode_batch_fast", tokenizer.encode_batch)
-    for piece in pieces(batches, limit=1 << 20):
-        texts = [text or "" for text in piece.column("text").to_pylist()]
-        yield piece, [np.array([*row.ids, end_id], np.int32) for row in encode(texts, add_special_tokens=False)]
+    encoder = word_encoder(vocabulary)
+    for piece in pieces(batches):
+        yield piece, *encoder.encode(piece.column("text"), end_id)
 
 
 def read_vocabulary(path: str) -> str:
@@ -42,10 +99,3 @@ def read_vocabulary(path: str) -> str:
 def ids_crc32(ids: np.ndarray) -> int:
     """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
     return zlib.crc32(ids.astype("<u4").tobytes())
-
-
-def list_column(rows: list[np.ndarray], kind: pa.DataType = pa.int32()) -> pa.ListArray:
-    """An Arrow list column from one array per row."""
-    offsets = np.concatenate([[0], np.cumsum([row.size for row in rows])]).astype(np.int32)
-    values = np.concatenate(rows) if rows else np.zeros(0, np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
