@@ -19,7 +19,7 @@ def weighted_samples(terms: DataFrame, keys: list[str], weights: list[str], samp
     ``terms`` has one row per key and ``term`` (a 64-bit hash).  Each sample
     draws two gamma variables and a shift per term, the same wherever the term
     occurs, and keeps the term that comes first at its weight.  Two signatures
-    agree at a place with the probability of the generalised Jaccard
+    agree in a sample with the probability of the generalised Jaccard
     similarity, sum of smaller weights / sum of larger weights.  A weight of 0
     leaves its term out; a key without any positive weight gets an empty array.
     """
@@ -58,10 +58,10 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     """``(block, place, doc_id, text, next_text)``: each document with the text of the next by ascending ``doc_id``.
 
     The last is followed by the first.  Ids are cut into blocks of about equal
-    size, and each block also gets the first document of the following one,
-    marked by a null ``place``-successor: its own ``next_text`` is null and
-    ``guest`` is true.  A null text is empty.  Rows without an id come before
-    the others; rows with one id are ordered by text.
+    size, and each block also gets the first document of the following one as a
+    guest, whose own ``next_text`` is null.  A null text is empty.  Rows without an id come before
+    the others; rows with one id are ordered by text.  If no row has an id, the
+    last text of all is followed by none.
     """
     spark = documents.sparkSession
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -73,6 +73,8 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     firsts = sorted(tuple(row) for row in documents.where("doc_id is not null").groupBy(block.alias("block"))
                     .agg(F.min("doc_id")).collect())
     hosts = [(first, firsts[at - 1][0]) for at, (_, first) in enumerate(firsts)]
+    if firsts and firsts[0][0]:  # Rows without an id are in block 0, maybe alone.
+        hosts.append((firsts[0][1], 0))
     guests = rows.join(F.broadcast(spark.createDataFrame(hosts, "doc_id long, block int")), "doc_id")
     both = (rows.withColumn("block", block).withColumn("guest", F.lit(False))
             .unionByName(guests.withColumn("guest", F.lit(True))))
@@ -112,7 +114,7 @@ def fingerprints_with_edits(documents: DataFrame, samples: int = SAMPLES) -> Dat
         as_text(F.col("fingerprint")).alias("fingerprint"),
         as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next")).alias("near_next"))
+        F.coalesce(likeness(F.col("fingerprint"), F.col("next")), F.lit(0.0)).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,12 @@ def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[begins]) * down[begins])
 
 
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` bytes."""
+    begins = np.arange(data.size - size + 1)
+    return span_hashes(data, begins, begins + size)
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray,
                 separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words (A-Z in lower case), and where each text's words begin in them."""
@@ -108,8 +114,8 @@ def shingle_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> tuple[np
     position = np.arange(out_starts[-1]) - np.repeat(out_starts[:-1], n_out) + np.repeat(starts[:-1], n_out)
     out = mix(rolled[position]) if words.size else rolled
     for row in np.flatnonzero((counts > 0) & (counts < size)):
-        value = np.uint64(counts[row])
+        value = np.array([counts[row]], np.uint64)
         for word in words[starts[row]:starts[row + 1]]:
-            value = mix(np.array([value * _ODD ^ word]))[0]
-        out[out_starts[row]] = value
+            value = mix(value * _ODD ^ word)
+        out[out_starts[row]] = value[0]
     return out, out_starts
