@@ -5,8 +5,8 @@ come first in any fixed order (all but the required overlap, plus one).  So:
 
 1. Shingles among the first by hash value are counted over the corpus.  Texts
    that share none of them have no partner and are done.
-2. The others order their shingles anew, rare ones first, and texts that meet
-   in a first shingle form a block.  Blocks are cut into cells of bounded size.
+2. The others order their shingles anew, unshared and rare ones first, and
+   texts that still meet in a first shingle form a block.  Blocks are cut into cells of bounded size.
 3. In a cell, each text looks for partners in inverted lists: the short lists
    are merged, the long ones are only probed for texts that can still reach
    the required overlap.  Pairs that are already connected are skipped.
@@ -53,8 +53,15 @@ def first_count(size: np.ndarray, percent: int) -> np.ndarray:
     return np.where(size > 0, size + (-size * percent // 100) + 1, 0)
 
 
-def _describe(documents: DataFrame, words: int, percent: int, shared: object = None) -> DataFrame:
-    """Per text its set's size and hash and its first shingles; ``shared`` adds the whole set where a partner is possible."""
+def _describe(documents: DataFrame, words: int, percent: int, order: object = None, met: object = None) -> DataFrame:
+    """Per text the size and hash of its set, and its first shingles.
+
+    Without ``order`` these are the smallest hashes.  With it, texts that share
+    none of those are left without any, and the others order their shingles
+    anew, rare ones first.  ``met`` is a filter of the first shingles in which
+    texts meet; only texts with one of them keep it and carry their whole set,
+    equal sets of a task once.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for piece in pieces(batches):
@@ -62,23 +69,28 @@ def _describe(documents: DataFrame, words: int, percent: int, shared: object = N
             size = np.diff(starts)
             sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(1))))
             nodes = mix(sums[starts[1:]] - sums[starts[:-1]] + size.astype(np.uint64)).view(np.int64)
-            rows = np.repeat(np.arange(size.size), size)
-            first = np.arange(hashes.size) - starts[rows] < first_count(size, percent)[rows]
-            full = [None] * size.size
-            if shared is not None:
-                filled, common = shared.value
-                hit = in_filter(filled, hashes[first])
-                wanted = np.bincount(rows[first][hit], minlength=size.size) > 0
-                for row in np.flatnonzero(wanted):
+            shown, rows = first_count(size, percent), np.repeat(np.arange(size.size), size)
+            first = np.arange(hashes.size) - starts[rows] < shown[rows]
+            tokens, owners, full = hashes[first], rows[first], [None] * size.size
+            if order is not None:
+                shared, common = order.value
+                able = np.bincount(owners[in_filter(shared, tokens)], minlength=size.size) > 0
+                tokens, owners = hashes[able[rows]], rows[able[rows]]
+                rank = common[(tokens & np.uint64(common.size - 1)).astype(np.int64)] + in_filter(shared, tokens)
+                tokens = tokens[np.lexsort((tokens, rank, owners))]
+                first = np.arange(tokens.size) - np.searchsorted(owners, owners) < shown[owners]
+                tokens, owners = tokens[first], owners[first]
+            if met is not None:
+                meeting = np.bincount(owners[in_filter(met.value, tokens)], minlength=size.size) > 0
+                for row in np.flatnonzero(meeting):
                     if nodes[row] in seen:
-                        wanted[row] = False
+                        meeting[row] = False
                     else:
                         seen.add(int(nodes[row]))
                         full[row] = hashes[starts[row]:starts[row + 1]].tobytes()
-                order = np.lexsort((hashes, common[(hashes & np.uint64(common.size - 1)).astype(np.int64)], rows))
-                hashes, first = hashes[order], first & wanted[rows]
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(rows[first], minlength=size.size))),
-                                                      pa.int32()), pa.array(hashes[first].view(np.int64)))
+                tokens, owners = tokens[meeting[owners]], owners[meeting[owners]]
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(owners, np.arange(size.size + 1)), pa.int32()),
+                                             pa.array(tokens.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), pa.array(size), pa.array(nodes, mask=size == 0), lists, pa.array(full, pa.binary())],
                 ["doc_id", "n_shingles", "node", "first", "shingles"])
@@ -86,19 +98,21 @@ def _describe(documents: DataFrame, words: int, percent: int, shared: object = N
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, DESCRIBED)
 
 
-def _shared_shingles(documents: DataFrame, words: int, percent: int, folder: str) -> tuple[np.ndarray, np.ndarray]:
-    """A Bloom filter of the first shingles that different sets share, and how common shingles are, by bucket."""
-    spark = documents.sparkSession
-    tokens = _describe(documents, words, percent).select("node", F.explode("first").alias("token"))
+def _meeting(described: DataFrame, path: str) -> DataFrame:
+    """``(token, n)``: first shingles that different sets have, and how many texts show them."""
+    tokens = described.select("node", F.explode("first").alias("token"))
     (tokens.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("n"))
-     .where("least != most").select("token", "n").write.parquet(f"{folder}/shared"))
-    shared = spark.read.schema("token long, n long").parquet(f"{folder}/shared")
-    filled = shared_filter(shared)
+     .where("least != most").select("token", "n").write.parquet(path))
+    return described.sparkSession.read.schema("token long, n long").parquet(path)
+
+
+def _common(shared: DataFrame) -> np.ndarray:
+    """How common shingles are, by bucket: logarithms of the largest counts."""
     common = np.zeros(FREQUENCY_BUCKETS, np.uint8)
     counts = (shared.where("n >= 8").groupBy(F.col("token").bitwiseAND(FREQUENCY_BUCKETS - 1).alias("bucket"))
               .agg(F.max(F.ceil(F.log2("n"))).cast("int").alias("size")).toPandas())
     common[counts["bucket"].to_numpy(np.int64)] = counts["size"].to_numpy(np.uint8)
-    return filled, common
+    return common
 
 
 def similar_links(sets: list[np.ndarray], labels: np.ndarray, queries: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -168,8 +182,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     told apart by a 64-bit hash.
     """
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "near-duplicates")
-    shared = spark.sparkContext.broadcast(_shared_shingles(documents, words, percent, folder))
-    _describe(documents, words, percent, shared).write.parquet(f"{folder}/sets")
+    shared = _meeting(_describe(documents, words, percent), f"{folder}/shared")
+    order = spark.sparkContext.broadcast((shared_filter(shared), _common(shared)))
+    met = _meeting(_describe(documents, words, percent, order), f"{folder}/met")
+    met = spark.sparkContext.broadcast(shared_filter(met))
+    _describe(documents, words, percent, order, met).write.parquet(f"{folder}/sets")
     described = spark.read.schema(DESCRIBED).parquet(f"{folder}/sets")
 
     sets = described.where("shingles is not null").select("node", "n_shingles", "shingles", "first")
