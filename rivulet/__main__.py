@@ -4,7 +4,7 @@
 
 ``<module>`` is a module of ``rivulet.plans`` (behavior, reports, report_windows,
 lateness, words, temperature, people, patterns, ages) or of ``rivulet.streaming``
-(jobs, late_data); ``<job>`` is a function of ``(spark, data_dir)`` in it.  Under
+(jobs); ``<job>`` is a function of ``(spark, data_dir)`` in it.  Under
 ``spark-submit`` the session takes its master and settings from the submit
 command; otherwise it runs locally on all cores.
 """

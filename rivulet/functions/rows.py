@@ -18,18 +18,3 @@ def keep_where(df: DataFrame, condition: Column, columns: list[str] | None = Non
     cols = columns or df.columns
     row = F.struct(*[F.col(c) for c in cols])
     return df.select(F.inline(F.when(condition, F.array(row))))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input over all cores when its scan yields fewer splits than cores.
-
-    Large inputs (many files and row groups) already split into more tasks
-    than there are cores and are returned unchanged.  A small input stored as
-    one or two row groups would otherwise be parsed by one task; a
-    round-robin repartition of its raw rows lets expensive parsing run in
-    parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

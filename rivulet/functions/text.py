@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # Characters removed by a JVM-style trim: every code point at or below U+0020.
 _CTRL_CHARS = "".join(chr(i) for i in range(0x21))
-_INT_RE = r"^[+-]?[0-9]+$"
-_DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_INT_RE = r"^[+-]?[0-9]+\z"
+_DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -70,11 +70,16 @@ def double_text(c: str | Column) -> Column:
     """Shortest decimal text of a double with at least one fractional digit (38.0, 36.75).
 
     Spark renders doubles the way the JVM does; magnitudes outside [1e-3, 1e7)
-    come out in scientific notation, which is rewritten into plain decimals.
+    come out in scientific notation, whose point is moved here digit by digit,
+    so that every finite value keeps its exact shortest text.
     """
     c = col_of(c)
     text = c.cast("string")
-    plain = F.regexp_replace(F.format_number(c.cast("decimal(38,18)"), 18), ",", "")
-    plain = F.regexp_replace(plain, "0+$", "")
-    plain = F.regexp_replace(plain, r"\.$", ".0")
-    return F.when(text.contains("E"), plain).otherwise(text)
+    part = lambda group: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z", group)
+    digits = F.concat(part(2), F.regexp_replace(part(3), r"^0\z", ""))
+    power = part(4).try_cast("int")
+    padded = F.rpad(digits, F.greatest(F.length(digits), power + 1), "0")
+    fraction = F.substring(padded, power + 2, F.length(padded))
+    large = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(text.contains("E"), F.concat(part(1), F.when(power < 0, small).otherwise(large))).otherwise(text)

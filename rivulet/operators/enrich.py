@@ -1,7 +1,7 @@
-"""Lookup enrichment against small dimensions shipped to every task.
+"""Lookup enrichment against small dimensions.
 
-Dimensions are broadcast only after their size has been checked; beyond the
-limit the same join runs as an ordinary shuffle join.
+Whether a dimension is broadcast is left to Spark, which goes by its size in
+bytes, again at run time.
 """
 
 from __future__ import annotations
@@ -9,18 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (a bounded count action)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(dim) if is_small(dim, max_rows) else dim
-
 
 def latest_by_version(updates: DataFrame, key: str, value: str, version: str) -> DataFrame:
     """One row per key holding the value of its highest version."""

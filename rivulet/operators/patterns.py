@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.enrich import broadcast_if_small
 from rivulet.operators.running import block_of, running
 
 
@@ -41,7 +40,7 @@ def followed_within(a: DataFrame, c: DataFrame, key: str, within_us: int, late:
     Inputs have columns key, seq, t (microseconds); output key, a_seq, a_t, c_seq, c_t, late_us.
     """
     width = within_us
-    a2 = a.join(broadcast_if_small(late), key, "left").withColumn("late_us", F.coalesce("late_us", F.lit(0)))
+    a2 = a.join(late, key, "left").withColumn("late_us", F.coalesce("late_us", F.lit(0)))
     a2 = a2.select(key, F.col("seq").alias("a_seq"), F.col("t").alias("a_t"), "late_us",
                    F.explode(_buckets(F.col("t") - F.col("late_us"), F.col("t") + F.lit(within_us - 1), width))
                    .alias("bucket"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def window_start_ms(event_ms: Column, size_ms: int) -> Column:
     """Start of the epoch-aligned tumbling window holding ``event_ms``."""
-    return (F.floor(event_ms / F.lit(size_ms)) * F.lit(size_ms)).cast("bigint")
+    return (event_ms - F.pmod(event_ms, F.lit(size_ms))).cast("bigint")
 
 
 def gapped_hop_start_ms(event_ms: Column, size_ms: int, slide_ms: int) -> Column:

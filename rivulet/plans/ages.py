@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.sources.csv_lines import parse_name_age
-from rivulet.sources.custom import read_generated_ages
 from rivulet.sources.tables import read_table
 
 AGES_VIEW = "ages"
@@ -34,9 +33,3 @@ def age_sum_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total age per name through the named-column ``ages`` table."""
     age_csv_parse(spark, data_dir).select("name", "age").createOrReplaceTempView(AGES_VIEW)
     return spark.sql(SUM_AGES_SQL)
-
-
-def custom_source_read(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
-    """Ages produced by a user-written parallel source, one per line of the CSV file."""
-    lines = read_table(spark, data_dir, "age_csv").count()
-    return read_generated_ages(spark, lines, partitions)

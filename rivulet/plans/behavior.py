@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.rows import spread_small_input
 from rivulet.operators.lateness import ON_TIME, lateness_status, with_watermark_before
 from rivulet.operators.running import block_of, running
 from rivulet.operators.sessions import sessionize
@@ -20,7 +19,7 @@ DECODED_VIEW = "behavior"
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages; JSON decoding is spread over all cores even for a small topic capture."""
     use_utc(spark)
-    return decoded_behavior(spread_small_input(read_table(spark, data_dir, "behavior_log")))
+    return decoded_behavior(read_table(spark, data_dir, "behavior_log"))
 
 
 def decode_behavior_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +214,7 @@ def repartition_by_range(spark: SparkSession, data_dir: str, n: int = 8) -> Data
     log = read_table(spark, data_dir, "behavior_log").select("msg_partition", "msg_offset", "msg_ts")
     order = ["msg_ts", "msg_partition", "msg_offset"]
     ranged = log.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    within = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     return ranged.select("*", F.spark_partition_id().alias("partition_id"), within.alias("pos"))
 
 

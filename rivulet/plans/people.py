@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import jvm_trim
-from rivulet.operators.enrich import (broadcast_if_small, is_small, latest_by_version, value_in_force,
+from rivulet.operators.enrich import (latest_by_version, value_in_force,
                                       version_history)
 from rivulet.operators.records import parse_person_lines, valid
 from rivulet.session import run_folder, use_utc
@@ -38,7 +38,7 @@ def codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label of each person's code at its highest version; unknown codes get the batch default."""
-    latest = broadcast_if_small(latest_by_version(codes(spark, data_dir), "code", "label", "version"))
+    latest = latest_by_version(codes(spark, data_dir), "code", "label", "version")
     joined = persons(spark, data_dir).join(latest, "code", "left")
     return joined.select("line_no", "uid", "uname",
                          F.coalesce("label", F.lit(BATCH_DEFAULT)).alias("gender"), "addr")
@@ -47,12 +47,10 @@ def gender_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def labels_in_force(people: DataFrame, updates: DataFrame) -> DataFrame:
     """Each person with the label in force at its ``received_at`` (or the stream default).
 
-    The per-code update history is tiny; it is broadcast and the as-of choice
-    is made map-side with array functions, so people are not shuffled.  The
-    size check counts all updates, since every one travels in the broadcast.
+    The choice is made with array functions on the updates of each code, so
+    people are not shuffled while that history is small enough to broadcast.
     """
     hist = version_history(updates, "code", "updated_at", "version", "label")
-    hist = F.broadcast(hist) if is_small(updates) else hist
     joined = people.join(hist, "code", "left")
     label = value_in_force(F.coalesce("history", F.array().cast("array<struct<t:timestamp,v:bigint,x:string>>")),
                            F.col("received_at"))
@@ -72,7 +70,7 @@ def gender_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_code_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner equi-join of people with every code row of the same code (all versions)."""
-    dim = broadcast_if_small(codes(spark, data_dir).select("code", "version", "label"))
+    dim = codes(spark, data_dir).select("code", "version", "label")
     j = persons(spark, data_dir).join(dim, "code", "inner")
     return j.select("line_no", "uid", "code", "version", "label")
 
@@ -111,7 +109,7 @@ def read_code_file(spark: SparkSession, path: str) -> DataFrame:
 def gender_lookup_cached_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-character labels from the shipped code file; unknown codes get the default."""
     path = write_code_file(spark, data_dir, run_folder(spark, "gender_code_file"))
-    lookup = broadcast_if_small(read_code_file(spark, path))
+    lookup = read_code_file(spark, path)
     j = persons(spark, data_dir).join(lookup, "code", "left")
     return j.select("line_no", "uid", "uname", F.coalesce("gender", F.lit(STREAM_DEFAULT)).alias("gender"), "addr")
 

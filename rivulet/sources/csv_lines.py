@@ -1,7 +1,8 @@
 """Headerless CSV lines parsed by a declared two-field schema, with quarantine.
 
 Fields are comma-separated; a field may be enclosed in double quotes, inside
-which commas are literal and a doubled quote stands for one quote.  Parsing
+which commas are literal and a doubled quote stands for one quote; a quote
+inside an unquoted field is an ordinary character.  Parsing
 is a single regular expression per line, evaluated JVM-side.
 """
 
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import as_int32
 
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
-_TWO_FIELDS = f"^{_FIELD},{_FIELD}$"
+# Possessive repetition keeps long fields from filling the stack.
+_FIELD = r'("(?:[^"]|"")*+"|(?!")[^,]*+)'
+_TWO_FIELDS = rf"^{_FIELD},{_FIELD}\z"
 
 
 def unquote(field: Column) -> Column:
     """Strip enclosing quotes and undouble inner quotes; unquoted fields are unchanged."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"\z', 1), '""', '"')
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 

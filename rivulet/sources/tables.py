@@ -1,6 +1,6 @@
 """Parquet tables of the suite, read in batch or replayed as a stream.
 
-Every table is one Parquet file ``<data_dir>/<name>.parquet``.  Schemas are
+Every table is ``<data_dir>/<name>.parquet``, one Parquet file or a folder of part files.  Schemas are
 declared here, never inferred, so a stream over the same folder can start
 before any data is seen.
 """
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rivulet.session import is_folder
+
 # Declared schemas of the raw inputs.
 SCHEMAS: dict[str, str] = {
     "behavior_log": "msg_partition int, msg_offset bigint, msg_ts timestamp, msg_key string, value string",
@@ -38,14 +40,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay a table as a file stream over its folder.
+    """Replay a table as a file stream, and read files that arrive later as new micro-batches.
 
-    The stream picks up ``<name>.parquet`` and any later files that match the
-    same glob, in order of modification time, so new deliveries dropped into
-    the folder are read as new micro-batches.
+    A table stored as a folder of part files is streamed from that folder.  A
+    table that is one file is streamed from its parent folder, with later
+    deliveries named ``<name>_<number>.parquet``.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader, path = spark.readStream.schema(SCHEMAS[name]), table_path(data_dir, name)
+    if not is_folder(spark, path):
+        reader = reader.option("pathGlobFilter", f"{{{name}.parquet,{name}_[0-9]*.parquet}}")
+        path = data_dir
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(path)

@@ -27,7 +27,7 @@ from rivulet.streaming.sinks import (index_documents, jdbc_upsert_sink, kv_entri
 from rivulet.streaming.stateful import (PairAverageProcessor, RunningSumProcessor, StartPricedEndProcessor,
                                         ensure_state_store)
 
-DB_TEXT_TYPES = "dt VARCHAR(64), province VARCHAR(512)"
+DB_TEXT_TYPES = "dt VARCHAR(4000), province VARCHAR(4000)"
 
 
 # ---- queue values ---------------------------------------------------------------------------------
@@ -67,7 +67,7 @@ def run_pv_uv_to_db(messages: DataFrame, url: str, table: str, quarantine: str,
     good = coded.where(F.col("reason").isNull())
     bad = coded.where(F.col("reason").isNotNull()).select("msg_partition", "msg_offset", "value", "reason")
     drain(bad.writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine")
-    sink = jdbc_upsert_sink(url, table, ["dt"], column_types="dt VARCHAR(64)")
+    sink = jdbc_upsert_sink(url, table, ["dt"], column_types="dt VARCHAR(4000)")
     drain(streaming_pv_uv(good).writeStream.outputMode("update").foreachBatch(sink), f"{checkpoint}/report")
 
 

@@ -12,20 +12,18 @@ import time
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 1800, restarts: int = 3,
+def drain(writer: DataStreamWriter, checkpoint: str, restarts: int = 3,
           restart_wait_s: float = 10.0) -> StreamingQuery:
     """Process everything available, then stop; restart on failure up to ``restarts`` times.
 
-    Restarts reuse ``checkpoint``, so they continue from the last committed batch.
+    Restarts reuse ``checkpoint``, so they continue from the last committed
+    batch.  A batch may take as long as it needs.
     """
     attempt = 0
     while True:
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         try:
-            finished = query.awaitTermination(timeout_s)
-            if not finished:
-                query.stop()
-                raise TimeoutError(f"stream did not finish within {timeout_s} s")
+            query.awaitTermination()
             return query
         except Exception:
             if query.isActive:

@@ -27,28 +27,6 @@ def test_quoting_rules(spark):
     assert got[6][:2] == (" Cy ", 7)
 
 
-def test_custom_source_matches_brute_force(spark, small_dir):
-    from pyspark.sql import functions as F
-
-    got = ages.custom_source_read(spark, small_dir, partitions=3)
-    n = got.count()
-    expected = spark.range(n).select(F.col("id"), F.pmod(F.crc32(F.col("id").cast("string")), F.lit(100))
-                                     .cast("int").alias("age"))
-    assert got.rdd.getNumPartitions() == 3
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-
-
-def test_custom_source_stream_replays(spark, tmp_path):
-    from rivulet.sources.custom import register
-    from rivulet.streaming.runner import drain
-
-    register(spark)
-    src = spark.readStream.format("generated_ages").option("rows", 2500).load()
-    drain(src.writeStream.format("parquet").option("path", str(tmp_path / "out")), str(tmp_path / "ckpt"))
-    got = spark.read.parquet(str(tmp_path / "out"))
-    assert got.count() == 2500 and got.select("id").distinct().count() == 2500
-
-
 def test_csv_file_reader_agrees_on_well_formed_lines(spark, small_dir, tmp_path):
     from pyspark.sql import functions as F
 

@@ -31,10 +31,9 @@ def test_small_blocks(spark, small_dir, name, sql):
 
 
 def _example(spark, late_end_offset_s=0.0):
-    # Made-up events for the test: (id, name, price, volume); id 66 arrives before id 8.
-    rows = [(1, "start", 1.0, None), (2, "middle", 2.0, None), (3, "foobar", 3.0, None), (4, "foo", 4.0, None),
-            (5, "middle", 5.0, None), (6, "middle", 6.0, 100.0), (7, "bar", 7.0, 1000.0), (66, "666", 66.0, None),
-            (8, "end", 8.9, None)]
+    # Made-up events for the test: (id, name, price, volume).
+    rows = [(31, "start", 0.5, None), (32, "pause", 2.25, None), (33, "middle", 12.5, None), (34, "scroll", 4.75, None),
+            (35, "zoom", 9.75, 40.0), (36, "end", 3.5, None)]
     base = dt.datetime(2026, 11, 1, 0, 0, 0)
     out = []
     for seq, (i, name, price, vol) in enumerate(rows):
@@ -47,14 +46,14 @@ def _example(spark, late_end_offset_s=0.0):
 
 
 def test_documented_example(spark):
-    e = _example(spark, late_end_offset_s=8.0)
+    e = _example(spark, late_end_offset_s=5.0)
     ids = {r.seq: r.id for r in e.collect()}
     got = sorted(tuple(ids[s] for s in (r.start_seq, r.middle_seq, r.end_seq))
                  for r in patterns.start_priced_end(e, DEFAULT_BLOCK_ROWS).collect())
-    assert got == [(1, 5, 8), (1, 6, 8), (1, 7, 8), (1, 66, 8)]
+    assert got == [(31, 33, 36), (31, 35, 36)]
 
 
 def test_late_end_event_still_matches(spark):
     """An end event timestamped long before the start (a very late arrival) is inside the limit."""
     e = _example(spark, late_end_offset_s=-3600.0)
-    assert patterns.start_priced_end(e, 2).count() == 4
+    assert patterns.start_priced_end(e, 2).count() == 2

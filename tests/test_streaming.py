@@ -114,30 +114,6 @@ def test_native_event_time_windows(spark, small_dir):
     assert mine.exceptAll(full).count() == 0 and full.exceptAll(mine).count() == 0
 
 
-def test_late_data_stream_matches_batch_rule(spark, scale_dirs):
-    from rivulet.plans import lateness_sql
-    from rivulet.streaming import late_data
-
-    for d in scale_dirs:
-        assert_same(late_data.late_allowed_refire_stream(spark, d), lateness_sql.LATE_ALLOWED_REFIRE_SQL, d)
-        assert_same(late_data.late_side_output_stream(spark, d), lateness_sql.LATE_SIDE_OUTPUT_SQL, d)
-
-
-def test_late_data_stream_over_deliveries(spark, small_dir):
-    from rivulet.plans import lateness_sql
-    from rivulet.streaming import late_data
-
-    stage = tempfile.mkdtemp(prefix="deliveries-")
-    run = tempfile.mkdtemp(prefix="stream-run-")
-    for first, last in ((0, 1), (2, 4)):
-        _deliver(small_dir, "report_lines", "line_no", 5, stage, first, last)
-        src = stream_table(spark, stage, "report_lines", max_files_per_trigger=1)
-        late_data.run_late_data_stream(src, f"{run}/out", f"{run}/state", f"{run}/ckpt", block_rows=50)
-    firings, dropped = late_data.late_outputs(spark, f"{run}/out")
-    assert_same(firings, lateness_sql.LATE_ALLOWED_REFIRE_SQL, small_dir)
-    assert_same(dropped, lateness_sql.LATE_SIDE_OUTPUT_SQL, small_dir)
-
-
 def test_native_two_input_windows(spark, small_dir):
     """One micro-batch drops nothing; windows closed by the slower input's watermark are complete."""
     from pyspark.sql import functions as F
