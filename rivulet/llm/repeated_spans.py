@@ -10,6 +10,9 @@ bytes shared with the suffix before and the rest.  The receiving task merges
 these runs with a loser tree that knows how many bytes a suffix shares with the
 last one put out, and compares only what comes after.  From the merged order
 and its common prefixes follows which strings also start earlier.
+
+Copies that meet in one task are settled there, and only the earliest is sent
+on, so a passage found in a large share of all documents makes no large group.
 """
 
 from __future__ import annotations
@@ -29,9 +32,10 @@ from rivulet.session import run_folder
 LENGTH, GRAM = 100, 20
 REACH = LENGTH - GRAM
 SPANS = "doc_id long, version long, start long, stop long"
-RUN = "part int, docs binary, shared binary, rest binary, lefts binary"
+RUN = "part int, docs binary, shared binary, rest binary, lefts binary, settled binary"
 #: Per suffix: document, hash of its text, place of the anchor, and how far before it strings start (nearest, farthest).
 PLACE = np.dtype([("doc", "<i8"), ("version", "<i8"), ("at", "<i8"), ("near", "u1"), ("far", "u1")])
+SPAN = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("start", "<i8"), ("stop", "<i8")])
 
 
 def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -207,23 +211,46 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         order, shared = merge_runs([(decoded(a, b), a) for a, b in zip(rows["shared"], rows["rest"])])
         places = np.frombuffer(b"".join(rows["docs"]), PLACE)[order]
         lefts = np.frombuffer(b"".join(rows["lefts"]), np.uint8).reshape(-1, REACH)[order]
-        return later_starts(places, shared, lefts)
+        settled = pd.DataFrame(np.frombuffer(b"".join(rows["settled"]), SPAN))
+        return pd.concat([later_starts(places, shared, lefts), settled])
 
     return texts.mapInArrow(runs, RUN).groupBy("part").applyInPandas(merge, SPANS)
 
 
+def copies_of_earlier(places: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """Which suffixes stand for the same strings, byte for byte, as one at an earlier place."""
+    by_place = np.lexsort((places["at"], places["version"], places["doc"]))
+    whole = np.column_stack([lefts, rights, places["near"], places["far"]])[by_place]
+    _, first = np.unique(whole.view(f"S{whole.shape[1]}").ravel(), return_index=True)
+    copies = np.ones(len(places), bool)
+    copies[by_place[first]] = False
+    return copies
+
+
 def _sorted_runs(places: list, rights: list, lefts: list, targets: list) -> Iterator[pa.RecordBatch]:
-    """One front-coded run of sorted suffixes for each receiving part."""
+    """One front-coded run of sorted suffixes for each receiving part, and the spans of copies settled here."""
     place, right, left, target = map(np.concatenate, (places, rights, lefts, targets))
+    copies = copies_of_earlier(place, left, right)
+    if copies.any():
+        found, settled = place[copies], np.empty(copies.sum(), SPAN)
+        settled["doc_id"], settled["version"] = found["doc"], found["version"]
+        settled["start"], settled["stop"] = found["at"] - found["far"], found["at"] - found["near"] + LENGTH
+        # Any part will do for these; that of the first suffix spreads them over all.
+        yield _run(int(target[0]), settled=settled.tobytes())
+        place, right, left, target = (rows[~copies] for rows in (place, right, left, target))
     order = np.lexsort((np.ascontiguousarray(right).view(f"S{LENGTH}").ravel(), target))
     bounds = np.flatnonzero(np.diff(target[order], prepend=-1, append=-1))
     for begin, end in zip(bounds[:-1], bounds[1:]):
         at = order[begin:end]
         shared, rest = front_coded(right[at])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([int(target[at[0]])], pa.int32()),
-             *[pa.array([x], pa.binary()) for x in (place[at].tobytes(), shared, rest, left[at].tobytes())]],
-            ["part", "docs", "shared", "rest", "lefts"])
+        yield _run(int(target[at[0]]), place[at].tobytes(), shared, rest, left[at].tobytes())
+
+
+def _run(part: int, docs: bytes = b"", shared: bytes = b"", rest: bytes = b"", lefts: bytes = b"",
+         settled: bytes = b"") -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([part], pa.int32()), *[pa.array([x], pa.binary()) for x in (docs, shared, rest, lefts, settled)]],
+        ["part", "docs", "shared", "rest", "lefts", "settled"])
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
