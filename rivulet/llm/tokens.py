@@ -20,6 +20,19 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+#: The vocabulary writes bytes as letters; of the bytes beyond ASCII, these stand for other letters than Latin-1 gives.
+BYTE_LETTERS = {byte: byte + 162 for byte in range(127, 161)} | {173: 323}
+
+
+def as_symbols(word: str) -> str | None:
+    """A word in the vocabulary's letters if it has only lower-case Latin ones, which need no normalising or splitting."""
+    if word.isascii():
+        return word if word.isalpha() else None
+    if word.isalpha() and max(word) < "\u0250" and word == word.lower():
+        return word.encode().decode("latin-1").translate(BYTE_LETTERS)
+    return None
+
+
 class WordEncoder:
     """Encodes texts by a lower-case vocabulary whose tokens never cross white space, each distinct word once.
 
@@ -45,13 +58,11 @@ class WordEncoder:
             self._clear()
         new = [word for word in words if word not in self.known]
         if new:
-            # Plain letters need no normalising or splitting, so they go straight to the merges.
-            model, rows = self.tokenizer.model, []
-            rest = [word for word in new if not (word.isascii() and word.isalpha())]
+            model, symbols = self.tokenizer.model, [as_symbols(word) for word in new]
+            rest = [word for word, plain in zip(new, symbols) if plain is None]
             others = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
-            for word in new:
-                plain = word.isascii() and word.isalpha()
-                rows.append([token.id for token in model.tokenize(word)] if plain else next(others).ids)
+            rows = [next(others).ids if plain is None else [token.id for token in model.tokenize(plain)]
+                    for plain in symbols]
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(rows), np.int32)])
             self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(row) for row in rows]))
@@ -59,9 +70,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each followed by ``end_id``, and where each begins; null is empty."""
-        # Lower case, and a space before a stop or comma after a letter, change no id and leave fewer distinct words.
+        # Lower case, and a space between a letter and a mark after it, change no id and leave fewer distinct words.
         texts = pc.ascii_lower(pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " "))
-        texts = pc.replace_substring_regex(texts, "([a-z])([.,])", r"\1 \2")
+        texts = pc.replace_substring_regex(texts, r"(\pL)([.,!?;:])", r"\1 \2")
         words = pc.split_pattern(texts, " ")
         distinct = words.flatten().dictionary_encode()
         number = self._numbers(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
