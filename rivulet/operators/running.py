@@ -9,12 +9,12 @@ order column is cut into blocks:
 1. one shuffle on (key, block); within it a window gives each row its running
    value inside the block, and the block's total;
 2. carry: the aggregate of all earlier blocks of the key, a window over the
-   small per-block table (derived from the same shuffle output, which Spark
-   reuses instead of recomputing the input);
+   small per-block table;
 3. the carry is joined back to the rows and combined with the in-block value.
 
-No task holds more than one block of one key, and the input is read and
-parsed once.  Sums, counts, minima and maxima (of numbers or of structs, for
+No task holds more than one block of one key.  Rows and block totals come from
+the same shuffle, so the input is read and parsed once; select the columns that
+are needed beforehand, since all of them are shuffled.  Sums, counts, minima and maxima (of numbers or of structs, for
 "whole row with the smallest value, earliest wins ties") are associative, so
 block results combine exactly.  Keys must not be null.
 """
@@ -35,6 +35,15 @@ def block_of(order_value: str | Column, span: int = DEFAULT_BLOCK_ROWS) -> Colum
     return F.floor(c / F.lit(span)).cast("bigint")
 
 
+def _with_all_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The same rows, by a condition that always holds and reads ``columns``.
+
+    Without it Spark prunes the columns of each branch over ``df`` on its own,
+    the branches' shuffles differ, and none can be reused for the other.
+    """
+    return df.where(F.hash(*columns) >= F.lit(-(1 << 31)))
+
+
 def _combine(kind: str, carry: Column, local: Column) -> Column:
     if kind == "sum":
         return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
@@ -58,6 +67,9 @@ def running(df: DataFrame, keys: list[str], order: list[str], block: Column,
     d = df.withColumn(blk, block)
     for name, (_, value) in aggs.items():
         d = d.withColumn(f"_rv_v_{name}", value)
+    # The join below asks for this on one side only, which would make the two shuffles differ.
+    for name in (*keys, blk):
+        d = d.where(F.col(name).isNotNull())
 
     row_order = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     in_block = Window.partitionBy(*keys, blk)
@@ -67,6 +79,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], block: Column,
     for name, (kind, _) in aggs.items():
         local = (local.withColumn(f"_rv_l_{name}", _AGG[kind](f"_rv_v_{name}").over(w_rows))
                  .withColumn(f"_rv_t_{name}", _AGG[kind](f"_rv_v_{name}").over(in_block)))
+    local = _with_all_columns(local, d.columns)
 
     totals = local.groupBy(*keys, blk).agg(*[F.first(f"_rv_t_{n}").alias(f"_rv_t_{n}") for n in aggs])
     blk_order = F.col(blk).desc() if descending else F.col(blk).asc()
@@ -78,27 +91,3 @@ def running(df: DataFrame, keys: list[str], order: list[str], block: Column,
         out = out.withColumn(name, _combine(kind, F.col(f"_rv_c_{name}"), F.col(f"_rv_l_{name}")))
     drop = [blk] + [f"_rv_{p}_{n}" for n in aggs for p in ("v", "l", "t", "c")]
     return out.drop(*drop)
-
-
-def next_row(df: DataFrame, keys: list[str], order: str, block: Column,
-             values: dict[str, str]) -> DataFrame:
-    """Add, per row, columns of the next row of the same key in ``order``.
-
-    ``values`` maps an output name to a source column; outputs are null for
-    the last row of a key.  Computed per block, with each block's first row
-    handed to the end of the previous non-empty block.  Keys must not be null.
-    """
-    blk = "_nx_blk"
-    d = df.withColumn(blk, block)
-    packed = F.struct(F.col(order).alias("_o"), *[F.col(c).alias(n) for n, c in values.items()])
-    in_block = Window.partitionBy(*keys, blk)
-    local = (d.withColumn("_nx_lead", F.lead(packed).over(in_block.orderBy(order)))
-             .withColumn("_nx_first", F.min(packed).over(in_block)))
-    firsts = local.groupBy(*keys, blk).agg(F.first("_nx_first").alias("_nx_first"))
-    following = firsts.select(*keys, blk, F.lead("_nx_first").over(Window.partitionBy(*keys).orderBy(blk))
-                              .alias("_nx_following"))
-    out = local.join(following, [*keys, blk], "inner")
-    nxt = F.coalesce(F.col("_nx_lead"), F.col("_nx_following"))
-    for n in values:
-        out = out.withColumn(n, nxt[n])
-    return out.drop(blk, "_nx_first", "_nx_following", "_nx_lead")

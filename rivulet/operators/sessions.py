@@ -1,40 +1,37 @@
 """Gap-based sessions that stay balanced when one key holds a large share of the rows.
 
-Spark's ``session_window`` shuffles every row of a key to one task before
-merging.  Here the rows of a key are first spread over ``salt_buckets``
-sub-groups and sessionized there (native ``session_window``, partial
-aggregates); a session of the full key is a chain of overlapping partial
-sessions, so the second phase only merges intervals - at most one row per
-partial session - with a gaps-and-islands pass per key.  Both phases give
-exactly the sessions of the unsalted definition: a session is a maximal run in
-which each time is at most ``gap`` after the previous one.
+Spark's ``session_window`` brings every row of a key to one task.  Here each key
+is cut into blocks of time.  A row starts a session if the latest time before it
+in its key is more than the gap ago, and belongs to the latest start so far;
+both are running maxima, carried over from earlier blocks, so no task holds more
+than one block of a key however sparse or dense its rows are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.operators.running import running
 
-def sessionize(df: DataFrame, keys: list[str], time_col: str, gap_seconds: int,
-               sums: dict[str, Column], salt_cols: list[str], salt_buckets: int = 16) -> DataFrame:
+
+def sessionize(df: DataFrame, keys: list[str], time_col: str, gap_seconds: int, sums: dict[str, Column],
+               block_seconds: int = 3600) -> DataFrame:
     """One row per session: keys, ``session_start``, ``session_end`` (last time + gap) and sums.
 
-    ``sums`` maps output names to per-row values that are summed per session
-    (use ``F.lit(1)`` for a row count).  ``salt_cols`` identify a row, so that
-    the sub-group of a row is repeatable when a task is retried.
+    A session is a maximal run in which each time is at most ``gap_seconds``
+    after the one before.  ``sums`` maps output names to per-row values that are
+    summed per session (use ``F.lit(1)`` for a row count).  Keys and times must
+    not be null.
     """
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    salt = F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets))
-    partial = (df.groupBy(*keys, salt.alias("_ss_salt"), F.session_window(time_col, f"{int(gap_seconds)} seconds"))
-               .agg(F.min(time_col).alias("_ss_first"), F.max(time_col).alias("_ss_last"),
-                    *[F.sum(v).alias(f"_ss_{n}") for n, v in sums.items()]))
-    w_prev = Window.partitionBy(*keys).orderBy("_ss_first", "_ss_last").rowsBetween(Window.unboundedPreceding, -1)
-    marked = partial.withColumn("_ss_reach", F.max("_ss_last").over(w_prev))
-    new = F.when(F.col("_ss_reach").isNull() | (F.col("_ss_first") > F.col("_ss_reach") + gap), 1).otherwise(0)
-    w_run = Window.partitionBy(*keys).orderBy("_ss_first", "_ss_last").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = marked.withColumn("_ss_id", F.sum(new).over(w_run))
-    merged = numbered.groupBy(*keys, "_ss_id").agg(
-        F.min("_ss_first").alias("session_start"), F.max("_ss_last").alias("_ss_last"),
-        *[F.sum(f"_ss_{n}").alias(n) for n in sums])
-    return merged.select(*keys, "session_start", (F.col("_ss_last") + gap).alias("session_end"), *sums)
+    rows = df.select(*keys, F.col(time_col).alias("_ss_time"), *[v.alias(f"_ss_{n}") for n, v in sums.items()])
+    # Rows of one moment are always in one session, so they go on as one.
+    moments = rows.groupBy(*keys, "_ss_time").agg(*[F.sum(f"_ss_{n}").alias(f"_ss_{n}") for n in sums])
+    block = F.floor(F.unix_seconds("_ss_time") / F.lit(block_seconds))
+    seen = running(moments, keys, ["_ss_time"], block, {"_ss_before": ("max", F.col("_ss_time"))}, inclusive=False)
+    starts = F.col("_ss_before").isNull() | (F.col("_ss_time") > F.col("_ss_before") + gap)
+    placed = running(seen, keys, ["_ss_time"], block,
+                     {"session_start": ("max", F.when(starts, F.col("_ss_time")))})
+    return placed.groupBy(*keys, "session_start").agg(
+        (F.max("_ss_time") + gap).alias("session_end"), *[F.sum(f"_ss_{n}").alias(n) for n in sums])

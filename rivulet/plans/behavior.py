@@ -116,7 +116,7 @@ def behavior_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30)
     sums = {"events": F.lit(1).cast("bigint"),
             "views": F.when(F.col("behavior") == "pv", 1).otherwise(0).cast("bigint"),
             "purchases": F.when(F.col("behavior") == "buy", 1).otherwise(0).cast("bigint")}
-    s = sessionize(rows, ["user_id"], "ts", gap_minutes * 60, sums, ["msg_partition", "msg_offset"])
+    s = sessionize(rows, ["user_id"], "ts", gap_minutes * 60, sums)
     return s.select("user_id", "session_start", "session_end", "events", "views", "purchases")
 
 

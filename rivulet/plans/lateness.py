@@ -27,15 +27,17 @@ def timed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_trace(spark: SparkSession, data_dir: str, delay_ms: int = 10_000,
                     block_rows: int = DEFAULT_BLOCK) -> DataFrame:
-    """Per line in arrival order: largest event time so far (from 0), the watermark, lateness."""
-    r = timed_reports(spark, data_dir)
-    d = running(r, [], ["line_no"], block_of("line_no", block_rows), {"_max_incl": ("max", F.col("event_ms"))})
-    d = with_watermark_before(d, ["line_no"], block_of("line_no", block_rows), F.col("event_ms"),
-                              delay_ms, from_zero=True, out="_wm_prev")
-    max_ms = F.greatest(F.col("_max_incl"), F.lit(0)).cast("bigint")
+    """Per line in arrival order: largest event time so far (from 0), the watermark, lateness.
+
+    A line that raises the largest time is never late, so the maximum with the
+    line itself tells lateness as well as the one before it.
+    """
+    r = timed_reports(spark, data_dir).select("line_no", "event_ms")
+    d = running(r, [], ["line_no"], block_of("line_no", block_rows), {"_max": ("max", F.col("event_ms"))})
+    max_ms = F.greatest(F.col("_max"), F.lit(0)).cast("bigint")
     return d.select("line_no", "event_ms", max_ms.alias("max_event_ms"),
                     (max_ms - F.lit(delay_ms)).alias("watermark_ms"),
-                    (F.col("event_ms") < F.col("_wm_prev")).alias("is_late"))
+                    (F.col("event_ms") < max_ms - F.lit(delay_ms)).alias("is_late"))
 
 
 def _classified(spark: SparkSession, data_dir: str, delay_ms: int, size_ms: int, allowed_ms: int,

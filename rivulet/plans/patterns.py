@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.patterns import between, followed_within, lateness_by_key
-from rivulet.operators.running import block_of, next_row, running
+from rivulet.operators.running import block_of, running
 from rivulet.session import use_utc
 from rivulet.sources.tables import read_table
 
@@ -46,32 +46,28 @@ def pattern_start_priced_end(spark: SparkSession, data_dir: str, block_rows: int
 def pattern_any_match_counts(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK) -> DataFrame:
     """Number of (start, middle, end) combinations in seq order per source, without listing them.
 
-    For each middle event: starts before it times ends after it, from running
-    counts; the sum over middles is the number of combinations.
+    A middle event adds the starts before it times the ends after it, and the
+    ends after it are all ends of the source less those before it, so running
+    counts in one direction are enough.
     """
     e = events(spark, data_dir).select("source_id", "seq", "name")
-    is_start = F.when(F.col("name") == "start", 1).otherwise(0)
-    is_end = F.when(F.col("name") == "end", 1).otherwise(0)
+    is_start, is_end = ((F.col("name") == name).cast("bigint") for name in ("start", "end"))
     d = running(e, ["source_id"], ["seq"], block_of("seq", block_rows),
-                {"starts_before": ("sum", is_start)}, inclusive=False)
-    d = running(d, ["source_id"], ["seq"], block_of("seq", block_rows),
-                {"ends_after": ("sum", is_end)}, inclusive=False, descending=True)
-    mids = d.where(F.col("name") == "middle")
-    per = mids.groupBy("source_id").agg(
-        F.sum(F.col("starts_before").cast("bigint") * F.col("ends_after").cast("bigint")).alias("matches"))
+                {"starts": ("sum", F.coalesce(is_start, F.lit(0))), "ends": ("sum", F.coalesce(is_end, F.lit(0)))})
+    starts = F.when(F.col("name") == "middle", F.col("starts"))
+    per = d.groupBy("source_id").agg(F.coalesce(
+        F.sum(is_end) * F.sum(starts) - F.sum(starts * F.col("ends")), F.lit(0)).alias("matches"))
     return per.where(F.col("matches") > 0)
 
 
 def pattern_next_then_first(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK) -> DataFrame:
     """A start immediately followed by a middle, then the first end after that middle."""
     e = events(spark, data_dir).select("source_id", "seq", "name")
-    d = next_row(e, ["source_id"], "seq", block_of("seq", block_rows),
-                 {"next_seq": "seq", "next_name": "name"})
-    d = running(d, ["source_id"], ["seq"], block_of("seq", block_rows),
-                {"next_end": ("min", F.when(F.col("name") == "end", F.col("seq")))},
+    d = running(e, ["source_id"], ["seq"], block_of("seq", block_rows),
+                {"next": ("min", F.struct("seq", "name")), "next_end": ("min", F.when(F.col("name") == "end", F.col("seq")))},
                 inclusive=False, descending=True)
-    hit = d.where((F.col("name") == "start") & (F.col("next_name") == "middle") & F.col("next_end").isNotNull())
-    return hit.select("source_id", F.col("seq").alias("start_seq"), F.col("next_seq").alias("middle_seq"),
+    hit = d.where((F.col("name") == "start") & (F.col("next.name") == "middle") & F.col("next_end").isNotNull())
+    return hit.select("source_id", F.col("seq").alias("start_seq"), F.col("next.seq").alias("middle_seq"),
                       F.col("next_end").alias("end_seq"))
 
 
@@ -80,7 +76,8 @@ def pattern_middle_twice(spark: SparkSession, data_dir: str, block_rows: int = D
     e = events(spark, data_dir)
     late = lateness_by_key(e, "source_id", "seq", "t", block_rows)
     mids = e.where(F.col("name") == "middle").select("source_id", "seq", "t")
-    mids = next_row(mids, ["source_id"], "seq", block_of("seq", block_rows), {"seq2": "seq"})
+    mids = running(mids, ["source_id"], ["seq"], block_of("seq", block_rows), {"seq2": ("min", F.col("seq"))},
+                   inclusive=False, descending=True)
     mids = mids.where(F.col("seq2").isNotNull())
     a = _steps(e, F.col("name") == "start")
     c = _steps(e, F.col("name") == "end")

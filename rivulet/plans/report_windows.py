@@ -87,7 +87,7 @@ def province_event_sessions(spark: SparkSession, data_dir: str, gap_seconds: int
     r = reports(spark, data_dir).where(F.col("event_ms").isNotNull())
     r = r.withColumn("t", F.timestamp_millis("event_ms"))
     s = sessionize(r, ["province"], "t", gap_seconds,
-                   {"adds": F.col("adds").cast("bigint"), "lines": F.lit(1).cast("bigint")}, ["line_no"])
+                   {"adds": F.col("adds").cast("bigint"), "lines": F.lit(1).cast("bigint")})
     return s.select("province", "session_start", "session_end", "adds", "lines")
 
 
@@ -95,7 +95,7 @@ def province_ingest_sessions(spark: SparkSession, data_dir: str, gap_seconds: in
     """Processing-time sessions per province closed by 5 seconds without arrivals."""
     r = reports(spark, data_dir)
     s = sessionize(r, ["province"], "received_at", gap_seconds,
-                   {"adds": F.col("adds").cast("bigint"), "lines": F.lit(1).cast("bigint")}, ["line_no"])
+                   {"adds": F.col("adds").cast("bigint"), "lines": F.lit(1).cast("bigint")})
     return s.select("province", "session_start", "session_end", "adds", "lines")
 
 

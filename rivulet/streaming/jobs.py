@@ -76,7 +76,7 @@ def hourly_pv_uv_to_db(spark: SparkSession, data_dir: str, url: str | None = Non
     url = url or local_database_url(spark, "user_report")
     run_pv_uv_to_db(stream_table(spark, data_dir, "behavior_log"), url, "user_report", f"{run}/quarantine",
                     f"{run}/checkpoint")
-    return read_table_jdbc(spark, url, "user_report")
+    return read_table_jdbc(spark, url, "user_report").select("dt", "pv", "uv")
 
 
 # ---- report totals delivered to external stores ---------------------------------------------------

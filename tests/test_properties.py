@@ -39,7 +39,7 @@ def sessions_model(rows, gap):
 def test_sessions_match_model(spark, rows):
     df = spark.createDataFrame([(k, i, EPOCH + dt.timedelta(seconds=t)) for i, (k, t) in enumerate(rows)],
                                "k string, id long, t timestamp")
-    got = sessionize(df, ["k"], "t", 10, {"n": F.lit(1).cast("bigint")}, ["id"], salt_buckets=4).collect()
+    got = sessionize(df, ["k"], "t", 10, {"n": F.lit(1).cast("bigint")}, block_seconds=7).collect()
     mine = sorted((r.k, int((r.session_start - EPOCH).total_seconds()), int((r.session_end - EPOCH).total_seconds()),
                    r.n) for r in got)
     assert mine == sessions_model(rows, 10)
