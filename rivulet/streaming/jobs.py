@@ -331,12 +331,12 @@ def gender_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_event_time_counts(lines: DataFrame, out: str, checkpoint: str, size: str = "2 seconds",
                           delay: str = "2 seconds") -> None:
-    """Timed reports per date and event-time window with Spark's own watermark, in append mode.
+    """Timed reports per date and event-time window with Spark's own watermark.
 
-    Spark advances the watermark between micro-batches, so a window is
-    emitted once the largest event time seen passes its end by ``delay``, and
-    rows arriving for a closed window are dropped.  Windows still open when the
-    input ends are not emitted.  The exact per-row rule is
+    Every micro-batch writes the windows that it changed, so windows still open
+    when the input ends are there too.  Spark advances the watermark between
+    micro-batches and drops rows that arrive for a window whose end it has
+    passed by ``delay``.  The exact per-row rule is
     :func:`rivulet.plans.lateness.table_tumble_count`.
     """
     use_utc(lines.sparkSession)
@@ -346,14 +346,15 @@ def run_event_time_counts(lines: DataFrame, out: str, checkpoint: str, size: str
               .agg(F.count(F.lit(1)).alias("reports")))
     rows = counts.select("dt", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          "reports")
-    drain(rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    drain(rows.writeStream.outputMode("update").foreachBatch(versioned_sink(out)), checkpoint)
 
 
 def table_tumble_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 2-second report-count windows as a native streaming aggregation (closed windows only)."""
+    """The 2-second report-count windows as a native streaming aggregation."""
     run = run_folder(spark, "table_tumble_count_stream")
     run_event_time_counts(stream_table(spark, data_dir, "report_lines"), f"{run}/out", f"{run}/checkpoint")
-    return read_output(spark, f"{run}/out", "dt string, window_start timestamp, window_end timestamp, reports bigint")
+    schema = "dt string, window_start timestamp, window_end timestamp, reports bigint"
+    return latest_per_key(spark, f"{run}/out", ["dt", "window_start"], schema)
 
 
 def run_two_input_windows(first: DataFrame, second: DataFrame, out: str, checkpoint: str,
@@ -361,8 +362,8 @@ def run_two_input_windows(first: DataFrame, second: DataFrame, out: str, checkpo
     """3-second window sums per province over two report streams, each with its own watermark.
 
     Spark tracks one watermark per input and, under the default
-    ``multipleWatermarkPolicy=min``, closes windows by the slower input.  Windows
-    are emitted in append mode once closed.
+    ``multipleWatermarkPolicy=min``, closes windows by the slower input.  Every
+    micro-batch writes the windows that it changed.
     """
     spark = first.sparkSession
     use_utc(spark)
@@ -378,14 +379,14 @@ def run_two_input_windows(first: DataFrame, second: DataFrame, out: str, checkpo
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("adds").cast("bigint")).alias("adds"))
     rows = sums.select("province", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                        "lines", "adds")
-    drain(rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    drain(rows.writeStream.outputMode("update").foreachBatch(versioned_sink(out)), checkpoint)
 
 
 def two_input_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report lines split into even and odd line numbers as two inputs; closed windows only."""
+    """Report lines split into even and odd line numbers as two inputs."""
     run = run_folder(spark, "two_input_windows_stream")
     lines = stream_table(spark, data_dir, "report_lines")
     run_two_input_windows(lines.where(F.col("line_no") % 2 == 0), lines.where(F.col("line_no") % 2 == 1),
                           f"{run}/out", f"{run}/checkpoint")
     schema = "province string, window_start timestamp, window_end timestamp, lines bigint, adds bigint"
-    return read_output(spark, f"{run}/out", schema)
+    return latest_per_key(spark, f"{run}/out", ["province", "window_start"], schema)

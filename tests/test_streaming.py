@@ -100,14 +100,12 @@ def test_batch_upsert_is_repeatable(spark, small_dir):
 
 
 def test_native_event_time_windows(spark, small_dir):
-    """One micro-batch drops nothing; every window closed by the final watermark is complete."""
+    """One micro-batch drops nothing, and windows still open at the end of the input are there."""
     from pyspark.sql import functions as F
 
     got = jobs.table_tumble_count_stream(spark, small_dir)
     timed = reports.reports(spark, small_dir).where(F.col("event_ms").isNotNull())
-    max_ms = timed.agg(F.max("event_ms")).first()[0]
     full = (timed.groupBy("dt", (F.floor(F.col("event_ms") / 2000) * 2000).alias("ws")).count()
-            .where(F.col("ws") + 2000 <= max_ms - 2000)
             .select("dt", F.timestamp_millis("ws").alias("window_start"), F.col("count").alias("reports")))
     mine = got.select("dt", "window_start", "reports")
     assert mine.count() > 0
@@ -115,17 +113,13 @@ def test_native_event_time_windows(spark, small_dir):
 
 
 def test_native_two_input_windows(spark, small_dir):
-    """One micro-batch drops nothing; windows closed by the slower input's watermark are complete."""
+    """One micro-batch drops nothing, and windows still open at the end of the input are there."""
     from pyspark.sql import functions as F
 
     got = jobs.two_input_windows_stream(spark, small_dir)
     timed = reports.reports(spark, small_dir).where(F.col("event_ms").isNotNull())
-    even = timed.where(F.col("line_no") % 2 == 0).agg(F.max("event_ms")).first()[0]
-    odd = timed.where(F.col("line_no") % 2 == 1).agg(F.max("event_ms")).first()[0]
-    wm = min(even, odd) - 10000
     full = (timed.groupBy("province", (F.floor(F.col("event_ms") / 3000) * 3000).alias("ws"))
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("adds").cast("bigint").alias("adds"))
-            .where(F.col("ws") + 3000 <= wm)
             .select("province", F.timestamp_millis("ws").alias("window_start"), "lines", "adds"))
     mine = got.select("province", "window_start", "lines", "adds")
     assert mine.count() > 0
