@@ -29,7 +29,8 @@ def drop_boilerplate(pages: DataFrame, host: str, text: str, most_share: float =
     stay.  Lines on fewer than ``least_pages`` pages stay too, since a share
     says nothing on a tiny site.  All columns are kept, and ``lines_dropped``
     is added.  Rows without a host form one site of their own; a null text
-    stays null with 0 dropped lines; repeated rows count as separate pages.
+    stays null with 0 dropped lines.  Pages of a host with the same lines count
+    as one page, so that a page stored many times does not lose its own text.
 
     Only 64-bit line hashes are shuffled for counting.  The result per host is
     a short list (at most lines per page / ``most_share`` entries), joined to
@@ -38,10 +39,14 @@ def drop_boilerplate(pages: DataFrame, host: str, text: str, most_share: float =
     site = F.coalesce(F.col(host), F.lit(""))
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
     keys = F.array_distinct(F.transform(F.filter(lines, lambda x: F.trim(x) != ""), _key))
-    totals = pages.groupBy(site.alias("_site")).agg(F.count("*").alias("_pages"))
-    counts = (pages.select(site.alias("_site"), F.explode(keys).alias("_line"))
-              .groupBy("_site", "_line").agg(F.count("*").alias("_n")).where(F.col("_n") >= least_pages))
-    repeated = (counts.join(totals, "_site").where(F.col("_n") > most_share * F.col("_pages"))
+    distinct = (pages.select(site.alias("_site"), keys.alias("_keys"))
+                .groupBy("_site", F.xxhash64("_keys").alias("_page")).agg(F.first("_keys").alias("_keys")))
+    # Each page also has one null line, whose count is the number of pages.
+    counts = (distinct.select("_site", F.explode(F.concat("_keys", F.array(F.lit(None).cast("long")))).alias("_line"))
+              .groupBy("_site", "_line").agg(F.count("*").alias("_n")))
+    totals = counts.groupBy("_site").agg(F.max(F.when(F.col("_line").isNull(), F.col("_n"))).alias("_pages"))
+    repeated = (counts.where(F.col("_n") >= least_pages).join(totals, "_site")
+                .where(F.col("_n") > most_share * F.col("_pages"))
                 .groupBy("_site").agg(F.collect_list("_line").alias("_repeated")))
     joined = pages.withColumn("_site", site).join(repeated, "_site", "left")
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("_repeated", _key(x)))

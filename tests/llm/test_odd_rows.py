@@ -92,7 +92,7 @@ def test_boilerplate(documents):
     assert kept.count() == documents.count()
     texts = {row["doc_id"]: row["text"] for row in kept.where("doc_id is not null").collect()}
     if texts:
-        assert texts[1] == "" and texts[2] is None and texts[5] == "x"
+        assert texts[1] == PROSE and texts[2] is None and texts[5] == "x"
 
 
 def test_secrets(spark, documents):

@@ -146,3 +146,9 @@ def test_lines_go_by_their_share_of_the_pages_of_their_host(spark):
     kept = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "host string, text string"), "host", "text", 0.4)
     assert sorted(row["text"] for row in kept.collect()) == sorted(
         text.removeprefix("menu\n") if host == "a" else text for host, text in rows)
+
+
+def test_copies_of_a_page_keep_their_own_lines(spark):
+    rows = [("a", f"menu\nstory {n}\nend {n}") for n in range(20)] + [("a", "menu\nsame story\nsame end")] * 10
+    kept = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "host string, text string"), "host", "text")
+    assert sorted(row["text"] for row in kept.collect()) == sorted(text.removeprefix("menu\n") for _, text in rows)
