@@ -217,19 +217,29 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(runs, RUN).groupBy("part").applyInPandas(merge, SPANS)
 
 
+def in_order_of_place(places: np.ndarray) -> np.ndarray:
+    """Rows of ``places`` by document and position, each place once: a repeated document is no copy of itself."""
+    order = np.lexsort((places["at"], places["version"], places["doc"]))
+    here = places[order]
+    new = np.ones(len(here), bool)
+    new[1:] = np.any([here[name][1:] != here[name][:-1] for name in ("doc", "version", "at")], axis=0)
+    return order[new]
+
+
 def copies_of_earlier(places: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-    """Which suffixes stand for the same strings, byte for byte, as one at an earlier place."""
-    by_place = np.lexsort((places["at"], places["version"], places["doc"]))
-    whole = np.column_stack([lefts, rights, places["near"], places["far"]])[by_place]
+    """Which suffixes, given in order of place, stand for the same strings, byte for byte, as an earlier one."""
+    whole = np.column_stack([lefts, rights, places["near"], places["far"]])
     _, first = np.unique(whole.view(f"S{whole.shape[1]}").ravel(), return_index=True)
     copies = np.ones(len(places), bool)
-    copies[by_place[first]] = False
+    copies[first] = False
     return copies
 
 
 def _sorted_runs(places: list, rights: list, lefts: list, targets: list) -> Iterator[pa.RecordBatch]:
     """One front-coded run of sorted suffixes for each receiving part, and the spans of copies settled here."""
     place, right, left, target = map(np.concatenate, (places, rights, lefts, targets))
+    kept = in_order_of_place(place)
+    place, right, left, target = (rows[kept] for rows in (place, right, left, target))
     copies = copies_of_earlier(place, left, right)
     if copies.any():
         found, settled = place[copies], np.empty(copies.sum(), SPAN)

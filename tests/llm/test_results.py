@@ -152,3 +152,11 @@ def test_copies_of_a_page_keep_their_own_lines(spark):
     rows = [("a", f"menu\nstory {n}\nend {n}") for n in range(20)] + [("a", "menu\nsame story\nsame end")] * 10
     kept = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "host string, text string"), "host", "text")
     assert sorted(row["text"] for row in kept.collect()) == sorted(text.removeprefix("menu\n") for _, text in rows)
+
+
+@pytest.mark.parametrize("partitions", [1, 2])
+def test_a_repeated_row_keeps_its_text(spark, partitions):
+    text = prose(random.Random(9), 60)
+    rows = spark.createDataFrame([(1, text), (2, "short"), (1, text)], DOCUMENT).repartition(partitions)
+    found = repeated_spans.remove_repeats(rows).where("doc_id = 1").collect()
+    assert [(row["n_removed"], bytes(row["kept"]).decode()) for row in found] == [(0, text)] * 2
