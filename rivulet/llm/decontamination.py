@@ -44,10 +44,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
                        least_coverage: float = LEAST_COVERAGE) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains: ``(doc_id, item_id, coverage, reworded)``.
 
-    A document contains an item if it has at least ``least_coverage`` of the
-    item's template windows, and every value of a slot (number, name or unit)
-    is replaced by the same value throughout.  ``reworded`` tells that some
-    slot has another value than in the benchmark.  Rows with one ``doc_id``
+    Windows at one distance from their places in the item form a passage.  A
+    passage counts if every value of a slot (number, name or unit) is replaced
+    by the same value throughout.  A document contains an item if the passages
+    that count have at least ``least_coverage`` of the item's template windows.
+    ``reworded`` tells that those with the benchmark's own values do not reach
+    that share by themselves.  Rows with one ``doc_id``
     count as one document.  Rows without an id or a text are never found, nor
     are items of fewer than ``window`` words.  Repeated items count once.
     """
@@ -60,28 +62,37 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     hits = (template_windows(texts, "doc_id", "doc_at", window)
             .join(places, "hash")
-            .groupBy("doc_id", "item_id", "item_at").agg(F.min(F.col("doc_at") - F.col("item_at")).alias("shift"))
-            .groupBy("doc_id", "item_id", "shift").agg(F.count("*").alias("n"), F.min("item_at").alias("first"),
-                                                       F.max("item_at").alias("last"))
-            .groupBy("doc_id", "item_id").agg(F.sum("n").alias("n"),
-                                              F.max(F.struct("n", "shift", "first", "last")).alias("run")))
+            .groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+            .agg(F.min("item_at").alias("first"), F.max("item_at").alias("last"), F.collect_set("item_at").alias("found"))
+            .groupBy("doc_id", "item_id").agg(F.collect_list(F.struct("shift", "first", "last", "found")).alias("passages")))
     sizes = places.groupBy("item_id").agg(F.count("*").alias("windows"))
-    words = items.select("item_id", plain_words(F.col("text")).alias("item_words"),
-                         template_words(F.col("text")).alias("template")).join(sizes, "item_id")
-    found = hits.join(words, "item_id").where(F.col("n") >= least_coverage * F.col("windows"))
-
-    # Places of the longest run's slots, then the pair of values that each slot has here and there.
-    run = F.sequence(F.col("run.first"), F.col("run.last") + (window - 1))
-    slots = F.filter(run, lambda at: F.get("template", at).isin(NUMBER, NAME, UNIT))
-    pairs = F.transform(slots, lambda at: F.struct(F.get("item_words", at).alias("item"),
-                                                   F.get("doc_words", at + F.col("run.shift")).alias("doc")))
+    template = template_words(F.col("text"))
+    slots = F.filter(F.transform(template, lambda word, at: F.when(word.isin(NUMBER, NAME, UNIT), at)), F.isnotnull)
+    words = items.select("item_id", plain_words(F.col("text")).alias("item_words"), slots.alias("slots")).join(sizes, "item_id")
+
+    def share(passages: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(passages["found"]))) / F.col("windows")
+
+    found = hits.join(words, "item_id").where(share(F.col("passages")) >= least_coverage)
     known = texts.join(found, "doc_id").select(F.inline(F.array(F.struct(
         *found.columns, plain_words(F.col("text")).alias("doc_words")))))
-    checked = known.withColumn("pairs", F.array_distinct(pairs))
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["item"])))
-    return (checked.where(consistent).groupBy("doc_id", "item_id")
-            .agg(F.max(F.col("n") / F.col("windows")).alias("coverage"),
-                 F.max(F.exists("pairs", lambda pair: ~pair["item"].eqNullSafe(pair["doc"]))).alias("reworded")))
+
+    def with_values(passage: Column) -> Column:
+        """The passage's windows, and the pair of values that each of its slots has here and there."""
+        inside = F.filter("slots", lambda at: (at >= passage["first"]) & (at < passage["last"] + window))
+        pairs = F.transform(inside, lambda at: F.struct(F.get("item_words", at).alias("item"),
+                                                        F.get("doc_words", at + passage["shift"]).alias("doc")))
+        return F.struct(passage["found"].alias("found"), F.array_distinct(pairs).alias("pairs"))
+
+    # The generators keep words and pairs from being computed anew for every use.
+    checked = known.select(F.inline(F.array(F.struct(
+        "doc_id", "item_id", "windows", F.transform("passages", with_values).alias("passages")))))
+    consistent = F.filter("passages", lambda x: F.size(x["pairs"]) == F.size(F.array_distinct(x["pairs"]["item"])))
+    unchanged = F.filter("passages", lambda x: F.forall(x["pairs"], lambda pair: pair["item"].eqNullSafe(pair["doc"])))
+    return (checked.select("doc_id", "item_id", share(consistent).alias("coverage"),
+                           (share(unchanged) < least_coverage).alias("reworded"))
+            .where(F.col("coverage") >= least_coverage)
+            .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.min("reworded").alias("reworded")))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

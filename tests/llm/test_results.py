@@ -160,3 +160,15 @@ def test_a_repeated_row_keeps_its_text(spark, partitions):
     rows = spark.createDataFrame([(1, text), (2, "short"), (1, text)], DOCUMENT).repartition(partitions)
     found = repeated_spans.remove_repeats(rows).where("doc_id = 1").collect()
     assert [(row["n_removed"], bytes(row["kept"]).decode()) for row in found] == [(0, text)] * 2
+
+
+def test_a_question_is_found_behind_a_similar_exercise(spark):
+    # Made-up exercises for the test.
+    exercise = "At the market Tom buys {} apples and {} pears for the whole family and then walks back home with all of them."
+    benchmark = spark.createDataFrame([(1, exercise.format(5, 5))], "item_id long, text string")
+    similar, between = exercise.format(3, 4), prose(random.Random(10), 40)
+    documents = spark.createDataFrame([
+        (1, f"{similar} {between} {exercise.format(5, 5)}"), (2, f"{similar} {between} {exercise.format(8, 8)}"),
+        (3, f"{similar} {between} {similar}")], DOCUMENT)
+    found = decontamination.find_contamination(documents, benchmark).collect()
+    assert {(row["doc_id"], row["reworded"]) for row in found} == {(1, False), (2, True)}
