@@ -1,4 +1,4 @@
-"""Secrets in texts: token-like strings, sorted into real findings and false alarms by a random forest."""
+"""Secrets in texts: token-like strings and values of credential words, sorted into real findings and false alarms by a random forest."""
 
 from __future__ import annotations
 
@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: 16 characters or more, one digit at least, not part of a longer run.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_=-]{16,}+"
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_=-]{16,}+"
 CONTEXT_CHARS = 48
 #: Words that announce a credential, and words that announce a checksum or an identifier.
 CREDENTIAL_WORDS = "password|passwd|pwd|secret|token|apikey|api_key|access_key|auth|authorization|bearer|credential|private_key"
 CHECKSUM_WORDS = "commit|sha|sha1|sha256|md5|etag|checksum|digest|hash|revision|uuid|guid|build|version|integrity|order|isbn"
+#: A credential word and an assignment; what follows them may have any length and any characters.
+ASSIGNMENT = rf"(?i:{CREDENTIAL_WORDS})['\"`]?+\s*+(?:=>|:=|==?+|:)\s*+(?:(?i:bearer|basic)\s++)?['\"`]?+"
+#: All up to the closing quote, or up to the next space without punctuation at the end.
+ASSIGNED = ASSIGNMENT + r"(?:(?<=['\"`])[^'\"`\r\n]++(?=['\"`])|(?!['\"`])\S*[^\s'\"`,;.:)\]}>])"
 #: A word belongs to the dictionary if it occurs so often in the corpus.
 LEAST_WORD_COUNT = 20
 FEATURES = ["length", "transitions", "distinct_share", "digit_share", "dictionary_share", "in_path", "quoted", "assigned",
@@ -23,17 +27,23 @@ TREES, DEPTH = 20, 6
 
 
 def candidates(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """``(keys, value, before, after, found_at)``: each distinct token-like string of a text once.
+    """``(keys, value, before, after, found_at)``: each string that may be a secret, once per ``keys``.
 
-    ``found_at`` counts characters from 0 to its first occurrence.
+    These are token-like strings, and whatever is assigned to a credential
+    word.  ``found_at`` counts characters from 0 to the first assignment of the
+    string, or to its first occurrence if it is never assigned.
     """
-    found = texts.where(F.col("text").isNotNull()).select(
-        *keys, "text", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))).alias("value"))
-    at = F.expr("locate(value, text)")
+    marks = F.array_union(*[F.regexp_extract_all("text", F.lit(pattern), F.lit(0)) for pattern in (TOKEN, ASSIGNED)])
+    found = (texts.where(F.col("text").isNotNull()).select(*keys, "text", F.explode(marks).alias("mark"))
+             .withColumn("value", F.regexp_replace("mark", rf"(?s)^.*?{ASSIGNMENT}(?=.)", ""))
+             .withColumn("at", F.expr("locate(mark, text) + length(mark) - length(value)")))
+    at = F.col("at")
     start = F.greatest(at - CONTEXT_CHARS, F.lit(1))
-    return found.select(*keys, "value", F.substring("text", start, at - start).alias("before"),
-                        F.substring(F.col("text"), at + F.length("value"), F.lit(CONTEXT_CHARS)).alias("after"),
-                        (at - 1).cast("long").alias("found_at"))
+    place = F.struct((F.col("mark") == F.col("value")).alias("unassigned"), (at - 1).cast("long").alias("found_at"),
+                     F.substring("text", start, at - start).alias("before"),
+                     F.substring(F.col("text"), at + F.length("value"), F.lit(CONTEXT_CHARS)).alias("after"))
+    return (found.groupBy(*keys, "value").agg(F.min(place).alias("place"))
+            .select(*keys, "value", "place.before", "place.after", "place.found_at"))
 
 
 def dictionary(texts: DataFrame, least_count: int = LEAST_WORD_COUNT) -> DataFrame:
@@ -57,7 +67,7 @@ def with_features(found: DataFrame, words: DataFrame, keys: list[str]) -> DataFr
     # One character is left of each run of small letters, capitals, digits or signs.
     shape = F.regexp_replace(value, "(?<=[a-z])[a-z]+|(?<=[A-Z])[A-Z]+|(?<=[0-9])[0-9]+", "")
     joined = found.join(covered, [*keys, "value"], "left")
-    last_word = r"(?i)(?:^|[^a-z])(?:%s)['\"]?\s*(?:[:=]|=>|\s)\s*['\"]?$"
+    last_word = r"(?i)(?:^|[^a-z])(?:%s)['\"]?\s*(?:[:=]{1,2}|=>|\s)\s*['\"`]?$"
     return joined.withColumns({
         "length": length,
         "transitions": F.length(shape) / length,
@@ -87,11 +97,11 @@ def find_secrets(documents: DataFrame, labelled: DataFrame, least_score: float =
     """``(doc_id, value_sha256, found_at, length, score)`` of the strings that the forest takes for secrets.
 
     Secrets are given by their SHA-256, so that the result gives none away.
-    Rows with one ``doc_id`` report a string once, at its first place.  Null
+    Rows with one ``doc_id`` report a string once.  Null
     and empty texts have no findings; rows without an id are searched too.
     """
     words = dictionary(documents)
-    found = candidates(documents, ["doc_id"]).dropDuplicates(["doc_id", "value"])
+    found = candidates(documents, ["doc_id"])
     scored = train(labelled, words).transform(with_features(found, words, ["doc_id"]))
     return (scored.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= least_score)
             .select("doc_id", F.sha2("value", 256).alias("value_sha256"), "found_at",

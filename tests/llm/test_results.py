@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 
 from rivulet.llm import (boilerplate, decontamination, fingerprints, language_id, ngram_join, packing, repeated_spans,
-                         token_store, tokens, toxicity)
+                         secrets, token_store, tokens, toxicity)
 
 WORDS = ("river stone cloud window garden silver market bridge candle forest meadow harbour signal lantern copper "
          "valley thunder basket ribbon orchard naïve Über 北京 it's 3.5 co-op e-mail").split()
@@ -172,3 +173,24 @@ def test_a_question_is_found_behind_a_similar_exercise(spark):
         (3, f"{similar} {between} {similar}")], DOCUMENT)
     found = decontamination.find_contamination(documents, benchmark).collect()
     assert {(row["doc_id"], row["reworded"]) for row in found} == {(1, False), (2, True)}
+
+
+def test_short_passwords_and_passphrases_are_secrets(spark):
+    # Made-up credentials; none of them is real.
+    rng = random.Random(11)
+    plain = [word for word in WORDS if word.isascii() and word.isalpha()]
+    lines = []
+    for n in range(60):
+        phrase = " ".join(rng.sample(plain, 4))
+        kinds = [('password = "', f"{rng.choice(plain)}{rng.randint(2, 99)}x", '"', 1), ('passwd: "', phrase, '"', 1),
+                 ("password: ", rng.choice(plain), " ", 0), ("token = ", rng.choice(["None", "required"]), " ", 0)]
+        lines += [(f"{n}-{before}", f"{prose(rng, 5)} {before}{value}{after}{prose(rng, 5)}", value, label)
+                  for before, value, after, label in kinds]
+    labelled = spark.createDataFrame(lines, "finding string, text string, value string, label int")
+    documents = [(1, 'the hunter2x file has password = "hunter2x" in it', "hunter2x"),
+                 (2, 'then set passwd: "candle forest silver bridge" and go on', "candle forest silver bridge"),
+                 (3, "please enter your password: river stone cloud", None)]
+    texts = spark.createDataFrame([row[:2] for row in documents] + [(4, " ".join(plain * 30))], DOCUMENT)
+    found = secrets.find_secrets(texts, labelled).collect()
+    assert {(row["doc_id"], row["found_at"], row["value_sha256"]) for row in found} == {
+        (doc_id, text.rindex(value), hashlib.sha256(value.encode()).hexdigest()) for doc_id, text, value in documents if value}
