@@ -27,7 +27,7 @@ BYTE_LETTERS = {byte: byte + 162 for byte in range(127, 161)} | {173: 323}
 def as_symbols(word: str) -> str | None:
     """A word in the vocabulary's letters if it has only lower-case Latin ones, which need no normalising or splitting."""
     if word.isascii():
-        return word if word.isalpha() else None
+        return word if word.isalpha() and word.islower() else None
     if word.isalpha() and max(word) < "\u0250" and word == word.lower():
         return word.encode().decode("latin-1").translate(BYTE_LETTERS)
     return None
@@ -70,9 +70,11 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each followed by ``end_id``, and where each begins; null is empty."""
-        # Lower case, and a space between a letter and a mark after it, change no id and leave fewer distinct words.
-        texts = pc.ascii_lower(pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " "))
-        texts = pc.replace_substring_regex(texts, r"(\pL)([.,!?;:])", r"\1 \2")
+        # Lower case, and a space between a-z and a mark after it, change no id and leave fewer distinct words.
+        # Only the vocabulary's own markers, such as <|endoftext|>, depend on case.
+        texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " ")
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        texts = pc.replace_substring_regex(texts, r"([a-z])([.,!?;:])", r"\1 \2")
         words = pc.split_pattern(texts, " ")
         distinct = words.flatten().dictionary_encode()
         number = self._numbers(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
