@@ -95,6 +95,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def read_output(spark: SparkSession, path: str, schema: str, fmt: str = "parquet"):
     """Read a job's output folder with its declared schema; empty when nothing was written."""
     if not path_exists(spark, path):

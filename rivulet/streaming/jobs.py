@@ -23,7 +23,7 @@ from rivulet.sources.queue import decode_behavior
 from rivulet.sources.tables import stream_table
 from rivulet.streaming.runner import drain
 from rivulet.streaming.sinks import (index_documents, jdbc_upsert_sink, kv_entries,
-                                     latest_per_key, queue_records, versioned_sink, write_batch)
+                                     latest_per_key, versioned_sink, write_batch)
 from rivulet.streaming.stateful import (PairAverageProcessor, RunningSumProcessor, StartPricedEndProcessor,
                                         ensure_state_store)
 
@@ -112,18 +112,6 @@ def _store_sink(shape, root: str):
     return sink
 
 
-def report_totals_to_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a total as a keyless message; result: the last payload per (dt, province).
-
-    The topic here is a file-backed log of batches; :func:`rivulet.streaming.sinks.kafka_sink`
-    publishes the same records to Kafka.
-    """
-    run = run_folder(spark, "report_totals_to_queue")
-    run_report_totals(stream_table(spark, data_dir, "report_lines"), _store_sink(queue_records, f"{run}/topic"), run)
-    schema = "dt string, province string, payload string, value binary, timestamp timestamp"
-    return latest_per_key(spark, f"{run}/topic", ["dt", "province"], schema).select("dt", "province", "payload")
-
-
 def report_totals_to_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest totals under key ``dt_province`` in a file-backed key-value store."""
     run = run_folder(spark, "report_totals_to_kv")
@@ -151,22 +139,6 @@ def report_rows_to_daily_parquet(spark: SparkSession, data_dir: str) -> DataFram
     return stored.select("dt", "province", "adds", "possibles")
 
 
-def report_lines_hourly_text(spark: SparkSession, data_dir: str, max_records_per_file: int = 1_000_000) -> DataFrame:
-    """Raw report lines as text files bucketed by receive hour ``yyyyMMddHH`` (UTC)."""
-    use_utc(spark)
-    run = run_folder(spark, "report_lines_hourly_text")
-    lines = stream_table(spark, data_dir, "report_lines")
-    rows = lines.select(F.col("line").alias("value"), F.date_format("received_at", "yyyyMMddHH").alias("bucket"))
-    writer = (rows.writeStream.format("text").option("path", f"{run}/out").partitionBy("bucket")
-              .option("maxRecordsPerFile", str(max_records_per_file)))
-    drain(writer, f"{run}/checkpoint")
-    schema = "value string, bucket string"
-    listed = read_output(spark, f"{run}/out", "value string", "text")
-    stored = (read_output(spark, f"{run}/out", schema, "text") if "bucket" in listed.columns
-              else spark.createDataFrame([], schema))
-    return stored.select("bucket", F.col("value").alias("line"))
-
-
 def temperature_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings routed to 'normal' and 'abnormal', each route landed in its own output folder."""
     run = run_folder(spark, "temperature_routing")

@@ -22,6 +22,12 @@ REPORT_TOTALS_TO_QUEUE_SQL = _TOTALS + """
 SELECT dt, province, dt || '_' || province || '_' || adds || '_' || possibles AS payload FROM totals
 """
 
+REPORT_DELIVERY_STREAM_SQL = REPORT_ROWS_CTE + """
+SELECT line_no, dt, province,
+       dt || '_' || province || '_' || CAST(sum(adds) OVER w AS BIGINT) || '_' || CAST(sum(possibles) OVER w AS BIGINT) AS payload
+FROM rows WINDOW w AS (PARTITION BY dt, province ORDER BY line_no)
+"""
+
 REPORT_TOTALS_TO_KV_SQL = _TOTALS + """
 SELECT dt || '_' || province AS kv_key, adds || '_' || possibles AS kv_value FROM totals
 """

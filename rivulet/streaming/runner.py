@@ -12,6 +12,11 @@ import time
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+def follow(writer: DataStreamWriter, checkpoint: str, every: str = "10 seconds") -> StreamingQuery:
+    """Start a query that takes in new input ``every`` so often until it is stopped."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
 def drain(writer: DataStreamWriter, checkpoint: str, restarts: int = 3,
           restart_wait_s: float = 10.0) -> StreamingQuery:
     """Process everything available, then stop; restart on failure up to ``restarts`` times.

@@ -19,11 +19,9 @@ CASES = [
     ("read_queue_strings", jobs_sql.READ_QUEUE_STRINGS_SQL),
     ("hourly_pv_uv_to_db", jobs_sql.HOURLY_PV_UV_TO_DB_SQL),
     ("report_totals_to_db", jobs_sql.REPORT_TOTALS_TO_DB_SQL),
-    ("report_totals_to_queue", jobs_sql.REPORT_TOTALS_TO_QUEUE_SQL),
     ("report_totals_to_kv", jobs_sql.REPORT_TOTALS_TO_KV_SQL),
     ("report_totals_to_index", jobs_sql.REPORT_TOTALS_TO_INDEX_SQL),
     ("report_rows_to_daily_parquet", jobs_sql.REPORT_ROWS_TO_DAILY_PARQUET_SQL),
-    ("report_lines_hourly_text", jobs_sql.REPORT_LINES_HOURLY_TEXT_SQL),
     ("temperature_routing", jobs_sql.TEMPERATURE_ROUTING_STREAM_SQL),
     ("table_reports_adds_over_ten_stream", jobs_sql.TABLE_REPORTS_ADDS_OVER_TEN_STREAM_SQL),
     ("word_count_stream", jobs_sql.WORD_COUNT_STREAM_SQL),
