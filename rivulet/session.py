@@ -95,6 +95,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath().getName() for found in fs.listStatus(hpath) if found.isDirectory()] if fs.exists(hpath) else []
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has written itself."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

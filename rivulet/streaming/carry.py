@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.running import block_of, running
-from rivulet.session import remove_folder
+from rivulet.session import folder_names, remove_folder
 from rivulet.streaming.sinks import batch_folder, write_batch
 
 
@@ -41,6 +41,12 @@ class Carried:
             self.written.remove(batch_id - 2)
 
 
+def last_state(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The table as the last batch of a finished run left it; empty if there was none."""
+    states = [name for name in folder_names(spark, root) if name.startswith("batch_id=")]
+    return spark.read.schema(schema).parquet(f"{root}/{max(states)}") if states else spark.createDataFrame([], schema)
+
+
 def running_totals(rows: DataFrame, before: DataFrame, keys: list[str], order: str,
                    sums: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     """Per row the 64-bit running sums of its key over all batches so far, and the totals to carry on.

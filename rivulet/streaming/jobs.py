@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.records import parse_person_lines, parse_report_lines, parse_temp_lines
 from rivulet.operators.tokens import line_tokens
-from rivulet.plans.people import labels_in_force
+from rivulet.plans.people import PERSON_COLUMNS, labels_in_force
 from rivulet.plans.temperature import READING_COLUMNS, route_of
 from rivulet.session import read_output, run_folder, use_utc
 from rivulet.sources.jdbc import local_database_url, read_table_jdbc
 from rivulet.sources.queue import decode_behavior
 from rivulet.sources.tables import stream_table
+from rivulet.streaming.carry import Carried, last_state
 from rivulet.streaming.runner import drain
 from rivulet.streaming.sinks import (index_documents, jdbc_upsert_sink, kv_entries,
                                      latest_per_key, versioned_sink, write_batch)
@@ -254,6 +255,8 @@ def pattern_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PERSON_SCHEMA = "line_no bigint, received_at timestamp, line string"
 CODE_SCHEMA = "code int, label string, version bigint, updated_at timestamp"
+WAITING_SCHEMA = "line_no bigint, received_at timestamp, uid string, uname string, code int, addr string"
+LABELLED_SCHEMA = "line_no bigint, uid string, uname string, gender string, addr string"
 
 
 def tagged_union(people: DataFrame, updates: DataFrame) -> DataFrame:
@@ -267,36 +270,57 @@ def tagged_union(people: DataFrame, updates: DataFrame) -> DataFrame:
     return p.unionByName(u)
 
 
-def run_gender_lookup_stream(people: DataFrame, updates: DataFrame, out: str, state: str, checkpoint: str) -> None:
-    """Label each person with the code label in force on arrival; the lookup is state fed by the updates.
+def run_gender_lookup_stream(people: DataFrame, updates: DataFrame, run: str, longest_wait: str = "1 hour") -> None:
+    """Label each person with the code label in force on arrival, once no earlier update can still come.
 
-    Per micro-batch: the batch's updates are appended to the update history
-    (a small table stored by batch id, so a replay rewrites the same rows), the
-    history up to this batch is broadcast, and the batch's people are labelled
-    map-side.  Output rows are written once and never revised.
+    A person waits until the update feed has published something later than the
+    person's arrival, or until people have arrived for ``longest_wait`` after
+    it, since a quiet feed says nothing.  So an update that is delivered late
+    still counts, if it is no later than that.  Labels once written are never
+    revised.  The updates and the waiting people are carried from batch to
+    batch; updates are few, and Spark broadcasts them while they are small.
     """
+    lookup = Carried(f"{run}/updates", CODE_SCHEMA)
+    waiting = Carried(f"{run}/waiting", WAITING_SCHEMA)
+    clock = Carried(f"{run}/clock", "people timestamp, feed timestamp")
+
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
         updates_now = batch.where(F.col("kind") == "code").select("code", "label", "version", "updated_at")
-        write_batch(updates_now, state, batch_id)
-        history = spark.read.schema(CODE_SCHEMA + ", batch_id long").parquet(state).where(
-            F.col("batch_id") <= batch_id).drop("batch_id")
-        persons = parse_person_lines(batch.where(F.col("kind") == "person").select("line_no", "received_at", "line"))
-        persons = persons.where(F.col("reason").isNull())
-        labelled = labels_in_force(persons, history).select("line_no", "uid", "uname", "gender", "addr")
-        write_batch(labelled, out, batch_id)
-
-    drain(tagged_union(people, updates).writeStream.foreachBatch(step), checkpoint)
+        arrived = parse_person_lines(batch.where(F.col("kind") == "person").select("line_no", "received_at", "line"))
+        lookup.after(lookup.before(spark, batch_id).unionByName(updates_now), batch_id)
+        times = batch.select(F.col("received_at").alias("people"), F.col("updated_at").alias("feed"))
+        clock.after(clock.before(spark, batch_id).unionByName(times).agg(F.max("people").alias("people"),
+                                                                         F.max("feed").alias("feed")), batch_id)
+        now = clock.before(spark, batch_id + 1).first()
+        people_now = waiting.before(spark, batch_id).unionByName(
+            arrived.where(F.col("reason").isNull()).select("line_no", "received_at", "uid", "uname", "code", "addr"))
+        settled = F.coalesce(F.col("received_at") < F.greatest(
+            F.lit(now["feed"]), F.lit(now["people"]).cast("timestamp") - F.expr(f"INTERVAL {longest_wait}")), F.lit(False))
+        known = lookup.before(spark, batch_id + 1)
+        labelled = labels_in_force(people_now.where(settled), known).select(*PERSON_COLUMNS)
+        write_batch(labelled, f"{run}/out", batch_id)
+        waiting.after(people_now.where(~settled), batch_id)
+        batch.unpersist()
+
+    drain(tagged_union(people, updates).writeStream.foreachBatch(step), f"{run}/checkpoint")
+
+
+def labelled_people(spark: SparkSession, run: str, ended: bool = False) -> DataFrame:
+    """The labels written so far; with ``ended``, also those of people who still wait, as no further update comes."""
+    out = read_output(spark, f"{run}/out", f"{LABELLED_SCHEMA}, batch_id long").drop("batch_id")
+    if not ended:
+        return out
+    return out.unionByName(labels_in_force(last_state(spark, f"{run}/waiting", WAITING_SCHEMA),
+                                           last_state(spark, f"{run}/updates", CODE_SCHEMA)).select(*PERSON_COLUMNS))
 
 
 def gender_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     run = run_folder(spark, "gender_lookup_stream")
-    run_gender_lookup_stream(stream_table(spark, data_dir, "person_lines"),
-                             stream_table(spark, data_dir, "gender_codes"),
-                             f"{run}/out", f"{run}/lookup_state", f"{run}/checkpoint")
-    schema = "line_no bigint, uid string, uname string, gender string, addr string, batch_id long"
-    return read_output(spark, f"{run}/out", schema).drop("batch_id")
+    run_gender_lookup_stream(stream_table(spark, data_dir, "person_lines"), stream_table(spark, data_dir, "gender_codes"), run)
+    return labelled_people(spark, run, ended=True)
 
 
 # ---- native event-time windows ----------------------------------------------------------------------
