@@ -1,68 +1,84 @@
-"""Event-sequence matching in batch, as bucketed joins instead of per-key automata.
-
-Events are ordered by ``seq`` within a key.  A step is any event satisfying a
-predicate; "followed by any" means a later ``seq``.  A time limit
-``within`` bounds last-minus-first event time, with no lower bound, so a late
-event (arriving after, but timestamped before, another) still matches.
-
-To keep the joins equi-joins on (key, time bucket) the operator measures, per
-key, the largest amount by which an event's time trails the largest time seen
-before it (``lateness``).  Any event arriving after event ``a`` has a time of at
-least ``a.t - lateness``, so candidate partners lie in a bounded range of
-buckets around ``a``.  The result is exact for any input; the cost grows with
-the disorder actually present, not with the size of a key.
+"""Event-sequence matching as joins instead of per-key automata.
+
+Events are ordered by ``seq`` within a key.  A match begins with a start event,
+ends with a later end event less than a time limit after it, and has one or
+more steps in between.  There is no lower limit: an end that arrives later but
+bears a much earlier time is still within it.
+
+Two joins find the pairs of start and end.  Near pairs, whose times differ by
+less than the limit, meet in buckets of time.  Far pairs, where the end bears a
+time long before the start, only exist where a clock is wrong; running maxima
+and minima tell which starts and ends have such a partner, and every pair of
+those that is in order is a match.  So one event dated a year ahead costs as
+much as it has matches, and leaves all other events alone.
+
+Conditions are SQL over the columns of an event.  Steps are numbered within their key.  A pair knows the first and last number
+between its events, so it meets just the steps that belong to it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.running import block_of, running
 
+#: Steps per bucket of the join between pairs and steps.
+STEPS_PER_BUCKET = 16
+
 
-def lateness_by_key(events: DataFrame, key: str, seq: str, t_us: str, block_rows: int) -> DataFrame:
-    """Per key: the largest (max earlier time - own time), at least 0, in microseconds."""
-    d = running(events.select(key, seq, t_us), [key], [seq], block_of(seq, block_rows),
-                {"_prev_max": ("max", F.col(t_us))}, inclusive=False)
-    lag = F.greatest(F.coalesce(F.col("_prev_max") - F.col(t_us), F.lit(0)), F.lit(0))
-    return d.groupBy(key).agg(F.max(lag).alias("late_us"))
+def with_steps_passed(events: DataFrame, key: str, start: str, step: str, block_rows: int) -> DataFrame:
+    """Add ``passed``, the number of steps of the key up to and including the event, and ``latest_start``, the largest start time so far."""
+    return running(events, [key], ["seq"], block_of("seq", block_rows),
+                   {"passed": ("sum", F.when(F.expr(step), 1).otherwise(0)), "latest_start": ("max", F.when(F.expr(start), F.col("t")))})
 
 
-def _buckets(lo: Column, hi: Column, width: int) -> Column:
-    """All bucket numbers covering [lo, hi] (inclusive) for a bucket width."""
-    return F.sequence(F.floor(lo / F.lit(width)), F.floor(hi / F.lit(width)))
+def _named(events: DataFrame, key: str, prefix: str, *more: str) -> DataFrame:
+    return events.select(key, *[F.col(name).alias(f"{prefix}_{name}") for name in ("seq", "t", "passed", *more)])
 
 
-def followed_within(a: DataFrame, c: DataFrame, key: str, within_us: int, late: DataFrame) -> DataFrame:
-    """Pairs (a, c) of one key with c.seq > a.seq and c.t - a.t < within.
+def start_end_pairs(events: DataFrame, key: str, start: str, end: str, within_us: int, block_rows: int,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """All pairs of a start and a later end less than ``within_us`` after it.
 
-    Inputs have columns key, seq, t (microseconds); output key, a_seq, a_t, c_seq, c_t, late_us.
+    ``events`` comes from :func:`with_steps_passed`.  The result has the key and
+    ``seq``, ``t``, ``passed`` and the columns in ``keep`` of both, as ``a_...`` and ``c_...``.
     """
-    width = within_us
-    a2 = a.join(late, key, "left").withColumn("late_us", F.coalesce("late_us", F.lit(0)))
-    a2 = a2.select(key, F.col("seq").alias("a_seq"), F.col("t").alias("a_t"), "late_us",
-                   F.explode(_buckets(F.col("t") - F.col("late_us"), F.col("t") + F.lit(within_us - 1), width))
-                   .alias("bucket"))
-    c2 = c.select(key, F.col("seq").alias("c_seq"), F.col("t").alias("c_t"),
-                  F.floor(F.col("t") / F.lit(width)).alias("bucket"))
-    pairs = a2.join(c2, [key, "bucket"]).where(
-        (F.col("c_seq") > F.col("a_seq")) & (F.col("c_t") - F.col("a_t") < F.lit(within_us)))
-    return pairs.drop("bucket")
-
-
-def between(pairs: DataFrame, b: DataFrame, key: str, width: int, b_cols: dict[str, str],
-            lo_seq: str = "a_seq", hi_seq: str = "c_seq") -> DataFrame:
-    """Attach every event b of the key with lo_seq < b.seq < hi_seq to each pair.
-
-    ``b`` arrives after the first event of the pair and before the last, so
-    b.t lies in [a.t - late, c.t + late]; the join runs on those time buckets.
-    ``b_cols`` renames b's columns (``seq`` and ``t`` must be included).
+    starts, ends = events.where(start), events.where(end)
+    bucket = F.floor(F.col("t") / within_us)
+    near = (_named(starts.withColumn("bucket", F.explode(F.sequence(bucket - 1, bucket + 1))), key, "a", "bucket", *keep)
+            .withColumnRenamed("a_bucket", "bucket")
+            .join(_named(ends.withColumn("bucket", bucket), key, "c", "bucket", *keep).withColumnRenamed("c_bucket", "bucket"),
+                  [key, "bucket"]).drop("bucket"))
+    apart = F.col("c_t") - F.col("a_t")
+    near = near.where((F.col("c_seq") > F.col("a_seq")) & (apart < within_us) & (apart >= -within_us))
+
+    far_ends = ends.where(F.col("latest_start") > F.col("t") + within_us)
+    reach = far_ends.groupBy(key).agg(F.min("t").alias("earliest_end"), F.max("seq").alias("last_end"))
+    near_miss = (starts.join(reach, key).where((F.col("t") > F.col("earliest_end") + within_us) & (F.col("seq") < F.col("last_end")))
+                 .drop("earliest_end", "last_end"))
+    both = near_miss.withColumn("is_end", F.lit(False)).unionByName(far_ends.withColumn("is_end", F.lit(True)))
+    both = running(both, [key], ["seq"], block_of("seq", block_rows), {"next_ends": ("min", F.when(F.col("is_end"), F.col("t")))},
+                   descending=True)
+    far_starts = both.where(~F.col("is_end") & (F.col("next_ends") < F.col("t") - within_us))
+    far = _named(far_starts, key, "a", *keep).join(_named(far_ends, key, "c", *keep), key)
+    return near.unionByName(far.where((F.col("c_seq") > F.col("a_seq")) & (apart < -within_us)))
+
+
+def with_steps_between(pairs: DataFrame, steps: DataFrame, key: str, columns: dict[str, str], end_is_step: str = "false",
+                       steps_each: int = 1) -> DataFrame:
+    """Each pair with every step between its start and its end.
+
+    ``steps`` has ``passed``, its own number in the key, and is renamed by
+    ``columns``.  ``end_is_step`` tells that a pair's end counts as a step
+    itself.  With ``steps_each`` over 1 that many steps from each on must fit.
     """
-    p2 = pairs.withColumn("bucket", F.explode(_buckets(F.col("a_t") - F.col("late_us"),
-                                                       F.col("c_t") + F.col("late_us"), width)))
-    b2 = b.select(key, *[F.col(src).alias(dst) for src, dst in b_cols.items()],
-                  F.floor(F.col("t") / F.lit(width)).alias("bucket"))
-    b_seq = b_cols["seq"]
-    joined = p2.join(b2, [key, "bucket"]).where((F.col(b_seq) > F.col(lo_seq)) & (F.col(b_seq) < F.col(hi_seq)))
-    return joined.drop("bucket")
+    first = F.col("a_passed") + 1
+    last = F.col("c_passed") - (steps_each - 1) - F.when(F.expr(end_is_step), 1).otherwise(0)
+    bucket = lambda number: F.floor(number / STEPS_PER_BUCKET)
+    spread = (pairs.withColumns({"_first": first, "_last": last}).where("_first <= _last")
+              .withColumn("_bucket", F.explode(F.sequence(bucket(F.col("_first")), bucket(F.col("_last"))))))
+    numbered = steps.select(key, *[F.col(name).alias(new) for name, new in columns.items()], F.col("passed").alias("_number"),
+                            bucket(F.col("passed")).alias("_bucket"))
+    return (spread.join(numbered, [key, "_bucket"]).where(F.col("_number").between(F.col("_first"), F.col("_last")))
+            .drop("_first", "_last", "_bucket", "_number"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.patterns import between, followed_within, lateness_by_key
+from rivulet.operators.patterns import start_end_pairs, with_steps_between, with_steps_passed
 from rivulet.operators.running import block_of, running
 from rivulet.session import use_utc
 from rivulet.sources.tables import read_table
@@ -23,20 +23,21 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return e.withColumn("t", F.unix_micros("event_ts"))
 
 
-def _steps(e: DataFrame, pred) -> DataFrame:
-    return e.where(pred).select("source_id", "seq", "t")
+IS_START, IS_MIDDLE, IS_END, IS_PRICED = "name = 'start'", "name = 'middle'", "name = 'end'", "price >= 5"
 
 
-def start_priced_end(e: DataFrame, block_rows: int = DEFAULT_BLOCK) -> DataFrame:
-    """Every start, any later event priced >= 5, any later end, end - start under 10 s."""
-    late = lateness_by_key(e, "source_id", "seq", "t", block_rows)
-    a = _steps(e, F.col("name") == "start")
-    c = _steps(e, F.col("name") == "end")
-    b = _steps(e, F.col("price") >= 5.0)
-    pairs = followed_within(a, c, "source_id", WITHIN_US, late)
-    triples = between(pairs, b, "source_id", WITHIN_US, {"seq": "b_seq", "t": "b_t"})
+def start_priced_end(e: DataFrame, block_rows: int = DEFAULT_BLOCK, end: str = IS_END,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every start, any later event priced >= 5, any later end, end - start under 10 s.
+
+    ``keep`` names columns to return for all three events, as ``a_...``, ``b_...`` and ``c_...``.
+    """
+    e = with_steps_passed(e, "source_id", IS_START, IS_PRICED, block_rows)
+    pairs = start_end_pairs(e, "source_id", IS_START, end, WITHIN_US, block_rows, ("price", *keep))
+    triples = with_steps_between(pairs, e.where(IS_PRICED), "source_id", {name: f"b_{name}" for name in ("seq", *keep)},
+                                 "c_price >= 5")
     return triples.select("source_id", F.col("a_seq").alias("start_seq"), F.col("b_seq").alias("middle_seq"),
-                          F.col("c_seq").alias("end_seq"))
+                          F.col("c_seq").alias("end_seq"), *[f"{step}_{name}" for name in keep for step in "abc"])
 
 
 def pattern_start_priced_end(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK) -> DataFrame:
@@ -73,16 +74,10 @@ def pattern_next_then_first(spark: SparkSession, data_dir: str, block_rows: int
 
 def pattern_middle_twice(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK) -> DataFrame:
     """A start, a middle, the next middle after it, then any end; end - start under 10 s."""
-    e = events(spark, data_dir)
-    late = lateness_by_key(e, "source_id", "seq", "t", block_rows)
-    mids = e.where(F.col("name") == "middle").select("source_id", "seq", "t")
-    mids = running(mids, ["source_id"], ["seq"], block_of("seq", block_rows), {"seq2": ("min", F.col("seq"))},
-                   inclusive=False, descending=True)
-    mids = mids.where(F.col("seq2").isNotNull())
-    a = _steps(e, F.col("name") == "start")
-    c = _steps(e, F.col("name") == "end")
-    pairs = followed_within(a, c, "source_id", WITHIN_US, late)
-    quads = between(pairs, mids, "source_id", WITHIN_US, {"seq": "m1_seq", "t": "t", "seq2": "m2_seq"})
-    quads = quads.where(F.col("m2_seq") < F.col("c_seq"))
+    e = with_steps_passed(events(spark, data_dir), "source_id", IS_START, IS_MIDDLE, block_rows)
+    middles = running(e.where(IS_MIDDLE).select("source_id", "seq", "passed"), ["source_id"], ["seq"],
+                      block_of("seq", block_rows), {"next_seq": ("min", F.col("seq"))}, inclusive=False, descending=True)
+    pairs = start_end_pairs(e, "source_id", IS_START, IS_END, WITHIN_US, block_rows)
+    quads = with_steps_between(pairs, middles, "source_id", {"seq": "m1_seq", "next_seq": "m2_seq"}, steps_each=2)
     return quads.select("source_id", F.col("a_seq").alias("start_seq"), F.col("m1_seq").alias("middle1_seq"),
                         F.col("m2_seq").alias("middle2_seq"), F.col("c_seq").alias("end_seq"))

@@ -25,8 +25,7 @@ from rivulet.streaming.carry import Carried, last_state
 from rivulet.streaming.runner import drain
 from rivulet.streaming.sinks import (index_documents, jdbc_upsert_sink, kv_entries,
                                      latest_per_key, versioned_sink, write_batch)
-from rivulet.streaming.stateful import (PairAverageProcessor, RunningSumProcessor, StartPricedEndProcessor,
-                                        ensure_state_store)
+from rivulet.streaming.stateful import (PairAverageProcessor, RunningSumProcessor, ensure_state_store)
 
 DB_TEXT_TYPES = "dt VARCHAR(4000), province VARCHAR(4000)"
 
@@ -232,25 +231,6 @@ def running_sums_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("province", "running_adds")
 
 
-def run_pattern_matches(events: DataFrame, out: str, checkpoint: str, disorder_seconds: int = 60) -> None:
-    spark = events.sparkSession
-    ensure_state_store(spark)
-    e = events.select("source_id", "seq", F.unix_micros("event_ts").alias("t"), "id", "name", "price", "volume")
-    matches = e.groupBy("source_id").transformWithStateInPandas(
-        statefulProcessor=StartPricedEndProcessor(disorder_us=disorder_seconds * 1_000_000),
-        outputStructType=StartPricedEndProcessor.OUTPUT, outputMode="Append", timeMode="None")
-    drain(matches.writeStream.format("parquet").option("path", out), checkpoint)
-
-
-def pattern_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuous start -> priced -> end matching on the event stream, each match as text."""
-    run = run_folder(spark, "pattern_matches_stream")
-    run_pattern_matches(stream_table(spark, data_dir, "pattern_events"), f"{run}/out", f"{run}/checkpoint")
-    return read_output(spark, f"{run}/out", StartPricedEndProcessor.OUTPUT)
-
-
-
-
 # ---- lookup fed by an update stream -----------------------------------------------------------------
 
 PERSON_SCHEMA = "line_no bigint, received_at timestamp, line string"

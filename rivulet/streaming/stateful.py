@@ -12,12 +12,11 @@ restored from the checkpoint after a restart.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -87,87 +86,3 @@ class RunningSumProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-def double_text(x: float) -> str:
-    """Shortest decimal that reads back to ``x``, with at least one digit after the point."""
-    r = repr(float(x))
-    if "e" in r or "E" in r:
-        r = format(Decimal(r), "f")
-    if "." not in r and r not in ("nan", "inf", "-inf"):
-        r += ".0"
-    return r
-
-
-def event_text(eid: int, name: str, price: float, volume) -> str:
-    if volume is None or pd.isna(volume):
-        return f"Event(id={eid}, name={name}, price={double_text(price)})"
-    return f"SubEvent(id={eid}, name={name}, price={double_text(price)}, volume={double_text(volume)})"
-
-
-_EVENT = StructType([StructField("seq", LongType()), StructField("t", LongType()),
-                     StructField("text", StringType())])
-
-
-class StartPricedEndProcessor(StatefulProcessor):
-    """Continuous start -> any priced >= 5 -> any end matching within 10 s, per source.
-
-    Starts and priced events wait in list state.  An end event completes
-    every waiting start within the time limit, with every priced event between
-    them.  A start is dropped once the source's largest event time, less the
-    allowed disorder, is 10 s past it; a priced event once no waiting start
-    precedes it.
-    """
-
-    OUTPUT = "source_id bigint, start_seq bigint, middle_seq bigint, end_seq bigint, match_text string"
-
-    def __init__(self, within_us: int = 10_000_000, disorder_us: int = 60_000_000):
-        self.within_us = within_us
-        self.disorder_us = disorder_us
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.starts = handle.getListState("starts", _EVENT)
-        self.priced = handle.getListState("priced", _EVENT)
-        self.clock = handle.getValueState("clock", StructType([StructField("max_t", LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        starts = [tuple(s) for s in self.starts.get()] if self.starts.exists() else []
-        priced = [tuple(p) for p in self.priced.get()] if self.priced.exists() else []
-        max_t = self.clock.get()[0] if self.clock.exists() else None
-        pdf = _rows(rows, "seq")
-        out = []
-        for seq, t, eid, name, price, volume in zip(pdf["seq"], pdf["t"], pdf["id"], pdf["name"], pdf["price"],
-                                                     pdf["volume"]):
-            seq, t = int(seq), int(t)
-            text = event_text(int(eid), name, float(price), volume)
-            if name == "end":
-                for a_seq, a_t, a_text in starts:
-                    if t - a_t < self.within_us:
-                        for b_seq, _, b_text in priced:
-                            if a_seq < b_seq:
-                                out.append((key[0], a_seq, b_seq, seq, f"{a_text}\t|\t{b_text}\t|\t{text}"))
-            if float(price) >= 5.0:
-                priced.append((seq, t, text))
-            if name == "start":
-                starts.append((seq, t, text))
-            max_t = t if max_t is None else max(max_t, t)
-        horizon = max_t - self.disorder_us - self.within_us if max_t is not None else None
-        if horizon is not None:
-            starts = [s for s in starts if s[1] > horizon]
-        first_start = min((s[0] for s in starts), default=None)
-        priced = [p for p in priced if first_start is not None and p[0] > first_start]
-        self.starts.clear()
-        if starts:
-            self.starts.put(starts)
-        self.priced.clear()
-        if priced:
-            self.priced.put(priced)
-        if max_t is not None:
-            self.clock.update((max_t,))
-        if out:
-            yield pd.DataFrame(out, columns=["source_id", "start_seq", "middle_seq", "end_seq", "match_text"])
-
-    def close(self) -> None:
-        pass
-
-

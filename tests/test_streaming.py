@@ -12,7 +12,7 @@ import pytest
 from rivulet.plans import reports, reports_sql
 from rivulet.sources.tables import stream_table
 from rivulet.streaming import jobs, jobs_sql
-from rivulet.streaming.stateful import PairAverageProcessor, StartPricedEndProcessor
+from rivulet.streaming.stateful import PairAverageProcessor
 from tests.compare import assert_same
 
 CASES = [
@@ -28,7 +28,6 @@ CASES = [
     ("long_word_count_stream", jobs_sql.LONG_WORD_COUNT_STREAM_SQL),
     ("custom_keyed_state", jobs_sql.CUSTOM_KEYED_STATE_SQL),
     ("running_sums_to_files", jobs_sql.RUNNING_SUMS_TO_FILES_SQL),
-    ("pattern_matches_stream", jobs_sql.PATTERN_MATCHES_STREAM_SQL),
 ]
 
 
@@ -48,20 +47,17 @@ def _deliver(src_dir: str, name: str, order_col: str, parts: int, dest: str, fir
         time.sleep(1.1)
 
 
-@pytest.mark.parametrize("kind", ["pairs", "patterns", "words"])
+@pytest.mark.parametrize("kind", ["pairs", "words"])
 def test_batches_and_restart(spark, small_dir, kind):
     stage = tempfile.mkdtemp(prefix="deliveries-")
     run = tempfile.mkdtemp(prefix="stream-run-")
-    table, order = {"pairs": ("report_lines", "line_no"), "patterns": ("pattern_events", "seq"),
-                    "words": ("text_lines", "line_id")}[kind]
+    table, order = {"pairs": ("report_lines", "line_no"), "words": ("text_lines", "line_id")}[kind]
     parts = 5
 
     def run_once():
         src = stream_table(spark, stage, table, max_files_per_trigger=1)
         if kind == "pairs":
             jobs.run_pair_average(src, f"{run}/out", f"{run}/ckpt")
-        elif kind == "patterns":
-            jobs.run_pattern_matches(src, f"{run}/out", f"{run}/ckpt")
         else:
             jobs.run_word_count(src, f"{run}/out", f"{run}/ckpt")
 
@@ -72,9 +68,6 @@ def test_batches_and_restart(spark, small_dir, kind):
     if kind == "pairs":
         got = spark.read.schema(PairAverageProcessor.OUTPUT).parquet(f"{run}/out")
         assert_same(got, reports_sql.PAIR_AVERAGE_STATE_SQL, small_dir)
-    elif kind == "patterns":
-        got = spark.read.schema(StartPricedEndProcessor.OUTPUT).parquet(f"{run}/out")
-        assert_same(got, jobs_sql.PATTERN_MATCHES_STREAM_SQL, small_dir)
     else:
         assert_same(jobs.current_word_counts(spark, f"{run}/out"), jobs_sql.WORD_COUNT_STREAM_SQL, small_dir)
 
