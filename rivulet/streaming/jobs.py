@@ -21,11 +21,11 @@ from rivulet.session import read_output, run_folder, use_utc
 from rivulet.sources.jdbc import local_database_url, read_table_jdbc
 from rivulet.sources.queue import decode_behavior
 from rivulet.sources.tables import stream_table
-from rivulet.streaming.carry import Carried, last_state
+from rivulet.streaming.carry import Carried, last_state, running_totals
 from rivulet.streaming.runner import drain
 from rivulet.streaming.sinks import (index_documents, jdbc_upsert_sink, kv_entries,
                                      latest_per_key, versioned_sink, write_batch)
-from rivulet.streaming.stateful import (PairAverageProcessor, RunningSumProcessor, ensure_state_store)
+from rivulet.streaming.stateful import ROWS_PER_CALL, apply_with_state, pair_average
 
 DB_TEXT_TYPES = "dt VARCHAR(4000), province VARCHAR(4000)"
 
@@ -190,44 +190,52 @@ def long_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- keyed state ----------------------------------------------------------------------------------
 
-def run_pair_average(lines: DataFrame, out: str, checkpoint: str) -> None:
-    spark = lines.sparkSession
-    ensure_state_store(spark)
-    rows = parse_report_lines(lines).where(F.col("reason").isNull()).select("province", "line_no", "adds")
-    pairs = rows.groupBy("province").transformWithStateInPandas(
-        statefulProcessor=PairAverageProcessor(), outputStructType=PairAverageProcessor.OUTPUT,
-        outputMode="Append", timeMode="None")
-    drain(pairs.writeStream.format("parquet").option("path", out), checkpoint)
+PAIRS = "province string, pair_no bigint, first_line_no bigint, second_line_no bigint, avg_adds bigint"
+
+
+def run_pair_average(lines: DataFrame, run: str, rows_per_call: int = ROWS_PER_CALL) -> None:
+    """Pair averages per province by a user function with state; lines arrive in ``line_no`` order."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = parse_report_lines(batch).where(F.col("reason").isNull()).select("province", "line_no", "adds")
+        pairs = apply_with_state(rows, "province", "line_no", pair_average, 2, PAIRS, f"{run}/state", batch_id, rows_per_call)
+        write_batch(pairs, f"{run}/out", batch_id)
+
+    drain(lines.writeStream.foreachBatch(step), f"{run}/checkpoint")
+
+
+def pair_averages(spark: SparkSession, run: str) -> DataFrame:
+    return read_output(spark, f"{run}/out", f"{PAIRS}, batch_id long").drop("batch_id")
 
 
 def custom_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair average per province through a user keyed-state function on a stream."""
+    """Pair average per province through a user function with keyed state on a stream."""
     run = run_folder(spark, "custom_keyed_state")
-    run_pair_average(stream_table(spark, data_dir, "report_lines"), f"{run}/out", f"{run}/checkpoint")
-    return read_output(spark, f"{run}/out", PairAverageProcessor.OUTPUT)
+    run_pair_average(stream_table(spark, data_dir, "report_lines"), run)
+    return pair_averages(spark, run)
 
 
-def run_running_sums_to_files(lines: DataFrame, out: str, checkpoint: str) -> None:
-    """Append '(province,total)' text records and province,total CSV records per valid line."""
-    spark = lines.sparkSession
-    ensure_state_store(spark)
-    rows = parse_report_lines(lines).where(F.col("reason").isNull()).select("province", "line_no", "adds")
-    sums = rows.groupBy("province").transformWithStateInPandas(
-        statefulProcessor=RunningSumProcessor(), outputStructType=RunningSumProcessor.OUTPUT,
-        outputMode="Append", timeMode="None")
+def run_running_sums_to_files(lines: DataFrame, run: str) -> None:
+    """Append '(province,total)' text records and province,total CSV records per valid line, in ``line_no`` order."""
+    totals = Carried(f"{run}/totals", "province string, running_adds bigint")
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        text = df.select(F.format_string("(%s,%d)", "province", "running_adds").alias("value"))
-        text.write.mode("overwrite").text(f"{out}/text/batch_id={batch_id:012d}")
-        df.select("province", "running_adds").write.mode("overwrite").csv(f"{out}/csv/batch_id={batch_id:012d}")
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = parse_report_lines(batch).where(F.col("reason").isNull()).select("province", "line_no", "adds")
+        sums, after = running_totals(rows, totals.before(batch.sparkSession, batch_id), ["province"], "line_no",
+                                     {"running_adds": "adds"})
+        sums = sums.select("province", "running_adds").persist()
+        write_batch(sums.select(F.format_string("(%s,%d)", "province", "running_adds").alias("value")), f"{run}/text", batch_id, "text")
+        write_batch(sums, f"{run}/csv", batch_id, "csv")
+        totals.after(after, batch_id)
+        sums.unpersist()
 
-    drain(sums.writeStream.foreachBatch(sink), checkpoint)
+    drain(lines.writeStream.foreachBatch(step), f"{run}/checkpoint")
 
 
 def running_sums_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running adds per province and line, read back from the CSV files."""
     run = run_folder(spark, "running_sums_to_files")
-    run_running_sums_to_files(stream_table(spark, data_dir, "report_lines"), f"{run}/out", f"{run}/checkpoint")
-    stored = read_output(spark, f"{run}/out/csv", "province string, running_adds bigint, batch_id long", "csv")
+    run_running_sums_to_files(stream_table(spark, data_dir, "report_lines"), run)
+    stored = read_output(spark, f"{run}/csv", "province string, running_adds bigint, batch_id long", "csv")
     return stored.select("province", "running_adds")
 
 

@@ -12,7 +12,6 @@ import pytest
 from rivulet.plans import reports, reports_sql
 from rivulet.sources.tables import stream_table
 from rivulet.streaming import jobs, jobs_sql
-from rivulet.streaming.stateful import PairAverageProcessor
 from tests.compare import assert_same
 
 CASES = [
@@ -57,7 +56,7 @@ def test_batches_and_restart(spark, small_dir, kind):
     def run_once():
         src = stream_table(spark, stage, table, max_files_per_trigger=1)
         if kind == "pairs":
-            jobs.run_pair_average(src, f"{run}/out", f"{run}/ckpt")
+            jobs.run_pair_average(src, run, rows_per_call=8)
         else:
             jobs.run_word_count(src, f"{run}/out", f"{run}/ckpt")
 
@@ -66,12 +65,35 @@ def test_batches_and_restart(spark, small_dir, kind):
     _deliver(small_dir, table, order, parts, stage, 3, parts - 1)
     run_once()
     if kind == "pairs":
-        got = spark.read.schema(PairAverageProcessor.OUTPUT).parquet(f"{run}/out")
-        assert_same(got, reports_sql.PAIR_AVERAGE_STATE_SQL, small_dir)
+        assert_same(jobs.pair_averages(spark, run), reports_sql.PAIR_AVERAGE_STATE_SQL, small_dir)
     else:
         assert_same(jobs.current_word_counts(spark, f"{run}/out"), jobs_sql.WORD_COUNT_STREAM_SQL, small_dir)
 
 
+def test_running_sums_continue_after_a_restart(spark, small_dir, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for first, last in ((0, 1), (2, 2)):
+        _deliver(small_dir, "report_lines", "line_no", 3, str(feed), first, last)
+        jobs.run_running_sums_to_files(stream_table(spark, str(feed), "report_lines", max_files_per_trigger=1), f"{tmp_path}/run")
+    found = spark.read.schema("province string, running_adds bigint, batch_id long").csv(f"{tmp_path}/run/csv").drop("batch_id")
+    assert_same(found, jobs_sql.RUNNING_SUMS_TO_FILES_SQL, small_dir)
+
+
+def test_a_busy_key_is_handled_in_blocks(spark, tmp_path):
+    """No call of the user function gets more rows of a key than one block has."""
+    from rivulet.streaming.stateful import apply_with_state
+
+    rows = spark.range(1000).selectExpr("'busy' AS key", "id")
+
+    def place(state, row, number):
+        state.update((state.value or 0) + 1)
+        yield number, state.value
+
+    found = apply_with_state(rows, "key", "id", place, 3, "key string, number bigint, seen bigint", f"file://{tmp_path}", 0, 100).collect()
+    assert sorted(row["number"] for row in found) == list(range(1, 1000)) and max(row["seen"] for row in found) == 99
+
+
 def test_batch_pair_average_agrees(spark, small_dir):
     assert reports.pair_average_state(spark, small_dir).count() == jobs.custom_keyed_state(spark, small_dir).count()
 
