@@ -1,17 +1,22 @@
-"""Near-duplicate texts by the Jaccard similarity of their word shingles: T-occurrence search with DivideSkip.
+"""Near-duplicate texts by the Jaccard similarity of their word shingles: T-occurrence search in the manner of DivideSkip.
 
-A text can only resemble another if the two share one of the shingles that
-come first in any fixed order (all but the required overlap, plus one).  So:
+Two similar texts share so many shingles that they also share one of those
+that come first in any fixed order (all but the required overlap, plus one).
+The inverted lists of first shingles are short if rare ones come first.  Only
+these are merged; the long lists are never built, but probed through the sorted
+shingles of the few candidates that are left.
 
 1. Shingles among the first by hash value are counted over the corpus.  Texts
-   that share none of them have no partner and are done.
-2. The others order their shingles anew, unshared and rare ones first, and
-   texts that still meet in a first shingle form a block.  Blocks are cut into cells of bounded size.
-3. In a cell, each text looks for partners in inverted lists: the short lists
-   are merged, the long ones are only probed for texts that can still reach
-   the required overlap.  Pairs that are already connected are skipped.
-4. If a block has several cells, texts outside its largest group are also
-   compared with every other cell.
+   that share none of them have no partner and are done.  The others order
+   their shingles anew, unshared and rare ones first.
+2. Texts that meet in a list are compared by bit maps of their shingles, which
+   bound the overlap from above.  Pairs that can still reach it fetch both
+   whole sets, and a binary search counts the overlap exactly.
+3. First every text is held against one text of each of its lists only, which
+   joins large groups of copies at once.  After that only pairs of texts
+   that no link connects yet are looked at.
+
+Lists hold bit maps and ids, not texts, and a very long list is cut into blocks.
 """
 
 from __future__ import annotations
@@ -19,9 +24,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import components
@@ -29,11 +33,21 @@ from rivulet.llm.shared_filter import in_filter, shared_filter
 from rivulet.llm.text_arrays import mix, pieces, shingle_hashes, text_bytes, word_hashes
 from rivulet.session import run_folder
 
-#: Shingles of the texts in one cell (8 bytes each).
-CELL_SHINGLES = 2_000_000
+#: Texts of one list that one task compares with each other; longer lists are cut into blocks.
+BLOCK_TEXTS = 2048
+#: Rounds in which texts are only held against one other text of each list.
+HUB_ROUNDS = 2
+#: Bytes of bit maps that are compared at once.
+COMPARED_BYTES = 32 << 20
 #: Buckets of the broadcast table that tells common shingles from rare ones.
 FREQUENCY_BUCKETS = 1 << 20
-DESCRIBED = "doc_id long, n_shingles long, node long, first array<long>, shingles binary"
+DESCRIBED = "doc_id long, text_hash long, n_shingles long, node long, first array<long>, shingles binary, bits binary"
+LINKS = "a long, b long"
+
+
+def text_hash() -> Column:
+    """Tells texts apart, an empty one from null too."""
+    return F.xxhash64("text", F.col("text").isNull())
 
 
 def distinct_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +67,13 @@ def first_count(size: np.ndarray, percent: int) -> np.ndarray:
     return np.where(size > 0, size + (-size * percent // 100) + 1, 0)
 
 
+def bit_map(hashes: np.ndarray) -> bytes:
+    """One bit for each slot with an odd number of the hashes; there are as many slots as hashes or more, 512 at least."""
+    slots = 1 << max(9, int(hashes.size - 1).bit_length())
+    filled = np.bincount((hashes & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(filled.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _describe(documents: DataFrame, words: int, percent: int, order: object = None, met: object = None) -> DataFrame:
     """Per text the size and hash of its set, and its first shingles.
 
@@ -71,7 +92,7 @@ def _describe(documents: DataFrame, words: int, percent: int, order: object = No
             nodes = mix(sums[starts[1:]] - sums[starts[:-1]] + size.astype(np.uint64)).view(np.int64)
             shown, rows = first_count(size, percent), np.repeat(np.arange(size.size), size)
             first = np.arange(hashes.size) - starts[rows] < shown[rows]
-            tokens, owners, full = hashes[first], rows[first], [None] * size.size
+            tokens, owners, full, bits = hashes[first], rows[first], [None] * size.size, [None] * size.size
             if order is not None:
                 shared, common = order.value
                 able = np.bincount(owners[in_filter(shared, tokens)], minlength=size.size) > 0
@@ -87,15 +108,17 @@ def _describe(documents: DataFrame, words: int, percent: int, order: object = No
                         meeting[row] = False
                     else:
                         seen.add(int(nodes[row]))
-                        full[row] = hashes[starts[row]:starts[row + 1]].tobytes()
+                        own = hashes[starts[row]:starts[row + 1]]
+                        full[row], bits[row] = own.tobytes(), bit_map(own)
                 tokens, owners = tokens[meeting[owners]], owners[meeting[owners]]
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(owners, np.arange(size.size + 1)), pa.int32()),
                                              pa.array(tokens.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(size), pa.array(nodes, mask=size == 0), lists, pa.array(full, pa.binary())],
-                ["doc_id", "n_shingles", "node", "first", "shingles"])
+                [piece.column("doc_id"), piece.column("text_hash"), pa.array(size), pa.array(nodes, mask=size == 0), lists,
+                 pa.array(full, pa.binary()), pa.array(bits, pa.binary())],
+                ["doc_id", "text_hash", "n_shingles", "node", "first", "shingles", "bits"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, DESCRIBED)
+    return documents.select(F.col("doc_id").cast("long"), "text", text_hash().alias("text_hash")).mapInArrow(run, DESCRIBED)
 
 
 def _meeting(described: DataFrame, path: str) -> DataFrame:
@@ -115,60 +138,132 @@ def _common(shared: DataFrame) -> np.ndarray:
     return common
 
 
-def similar_links(sets: list[np.ndarray], labels: np.ndarray, queries: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join all similar sets among those of different ``labels``, with one side in ``queries``.
-
-    The sets' inverted lists are searched by DivideSkip.  Links within a group
-    that other links connect already are left out.
+def able_pairs(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, bits: pa.Array, percent: int) -> np.ndarray:
+    """Which pairs of rows may reach the similarity, going by the sizes of their sets and their bit maps."""
+    one, other = sizes[left], sizes[right]
+    able = 100 * np.minimum(one, other) >= percent * np.maximum(one, other)
+    data, starts = np.frombuffer(bits.buffers()[2], np.uint8), np.frombuffer(bits.buffers()[1], np.int32, len(bits) + 1, bits.offset * 4)
+    widths = np.diff(starts)
+    shared = np.minimum(widths[left], widths[right])
+    for width in np.unique(shared[able]):
+        rows = np.flatnonzero(able & (shared == width))
+        words = np.arange(width)
+        step = max(1, COMPARED_BYTES // int(width))
+        for at in range(0, rows.size, step):
+            some = rows[at:at + step]
+            differs = np.zeros((some.size, width), np.uint8)
+            for side in (left[some], right[some]):
+                begins = starts[side]
+                differs ^= data[begins[:, None] + words]
+                # A map of twice the width folds into one of this width.
+                wide = np.flatnonzero(widths[side] > width)
+                differs[wide] ^= data[(begins[wide] + width)[:, None] + words]
+            apart = np.bitwise_count(differs.view(np.uint64)).sum(1, dtype=np.int64)
+            most = (one[some] + other[some] - apart) // 2
+            able[some] = 100 * most >= percent * (one[some] + other[some] - most)
+    return able
+
+
+def _candidates(lists: DataFrame, percent: int, hubs: bool) -> DataFrame:
+    """Pairs ``(a, b)`` of texts with different labels that meet in a list and may be similar.
+
+    ``lists(texts)`` has arrays of ``(label, node, draw, n_shingles, bits)``, sorted.
+    With ``hubs``, each text is only paired with the one that has the smallest ``draw``.
     """
-    sizes = np.array([x.size for x in sets])
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(flat, kind="stable")
-    ranked = flat[order]
-    new = np.append(True, ranked[1:] != ranked[:-1])
-    begins = np.append(np.flatnonzero(new), flat.size)
-    number = np.empty(flat.size, np.int64)
-    number[order] = np.cumsum(new) - 1
-    lists, own = owner[order], np.append(0, np.cumsum(sizes))
-    labels, links = np.unique(labels, return_inverse=True)[1].copy(), []
-    for query in queries:
-        if (labels == labels[0]).all():
-            break
-        mine = number[own[query]:own[query + 1]]
-        lengths = begins[mine + 1] - begins[mine]
-        needed = -(-sizes[query] * percent // 100)
-        # The more long lists are set aside, the fewer occurrences are left to find in the short ones.
-        aside = int(needed / (0.01 * np.log2(max(lengths.max(), 2)) + 1))
-        aside = min(aside, needed - 1)
-        short = mine[np.argsort(lengths, kind="stable")[:mine.size - aside]]
-        short = short[begins[short + 1] - begins[short] > 1]
-        if not short.size:
-            continue
-        counts = np.bincount(np.concatenate([lists[begins[x]:begins[x + 1]] for x in short]), minlength=len(sets))
-        able = (counts >= needed - aside) & (labels != labels[query]) & (-(-sizes * percent // 100) <= sizes[query])
-        able &= needed <= sizes
-        for other in np.flatnonzero(able):
-            if labels[other] == labels[query]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("texts")
+            ends = texts.offsets.to_numpy()[1:] - texts.offsets[0].as_py()
+            label, node, draw, sizes, bits = texts.flatten().flatten()
+            label, node, draw, sizes = (x.to_numpy() for x in (label, node, draw, sizes))
+            if not label.size:
                 continue
-            at = np.searchsorted(sets[other], sets[query])
-            both = int((sets[other][np.minimum(at, sizes[other] - 1)] == sets[query]).sum())
-            if 100 * both >= percent * (sizes[query] + sizes[other] - both):
-                links.append((int(query), int(other)))
-                labels[labels == labels[other]] = labels[query]
-    return links
-
-
-def _search(cells: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """Links ``(a, b)`` found in each cell of ``(keys, node, label, query, shingles)``."""
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["node", "query"], ascending=[True, False]).drop_duplicates("node")
-        sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
-        nodes = rows["node"].to_numpy()
-        links = similar_links(sets, rows["label"].to_numpy(), np.flatnonzero(rows["query"].to_numpy()), percent)
-        pairs = np.array(links, np.int64).reshape(-1, 2)
-        return pd.DataFrame({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]})
-
-    return cells.groupBy(*keys).applyInPandas(run, "a long, b long")
+            group = np.repeat(np.arange(ends.size), np.diff(ends, prepend=0))
+            begins = np.append(0, ends[:-1])[group]
+            if hubs:
+                first = np.lexsort((draw, group))[begins]
+                count = (label != label[first]).astype(np.int64)
+            else:
+                # Texts with one label stand together, so all before their first have other labels.
+                new = np.append(True, (label[1:] != label[:-1]) | (group[1:] != group[:-1]))
+                first, count = begins, np.maximum.accumulate(np.where(new, np.arange(label.size), 0)) - begins
+            found, done = [np.zeros((0, 2), np.int64)], np.append(0, np.cumsum(count))
+            at = 0
+            while at < label.size:
+                end = max(at + 1, int(np.searchsorted(done, done[at] + (1 << 18), "right")) - 1)
+                left = np.repeat(np.arange(at, end), count[at:end])
+                right = np.arange(left.size) - np.repeat(done[at:end] - done[at], count[at:end]) + first[left]
+                able = able_pairs(left, right, sizes, bits, percent)
+                pairs = np.sort(np.stack([node[left[able]], node[right[able]]], 1), axis=1)
+                found.append(np.unique(pairs, axis=0))
+                at = end
+            pairs = np.unique(np.concatenate(found), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return lists.mapInArrow(run, LINKS).distinct()
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets are similar; ``sets(node, shingles)`` may list a set more than once."""
+    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    known = sets.join(needed, "node").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    both = (pairs.join(known.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
+            .join(known.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b"))
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similar = np.zeros(batch.num_rows, bool)
+            for row, pair in enumerate(zip(batch.column("one"), batch.column("other"))):
+                few, many = sorted((np.frombuffer(x.as_buffer(), np.uint64) for x in pair), key=len)
+                at = np.minimum(np.searchsorted(many, few), many.size - 1)
+                shared = int((many[at] == few).sum())
+                similar[row] = 100 * shared >= percent * (few.size + many.size - shared)
+            yield batch.select(["a", "b"]).filter(pa.array(similar))
+
+    return both.mapInArrow(probe, LINKS)
+
+
+def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(doc_id, text_hash, n_shingles, label)`` of every row; similar texts have one label, texts without words none."""
+    spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "near-duplicates")
+    shared = _meeting(_describe(documents, words, percent), f"{folder}/shared")
+    order = spark.sparkContext.broadcast((shared_filter(shared), _common(shared)))
+    met = _meeting(_describe(documents, words, percent, order), f"{folder}/met")
+    met_filter = spark.sparkContext.broadcast(shared_filter(met))
+    _describe(documents, words, percent, order, met_filter).write.parquet(f"{folder}/sets")
+    for used in (order, met_filter):
+        used.destroy()
+    described = spark.read.schema(DESCRIBED).parquet(f"{folder}/sets")
+    sets = described.where("shingles is not null")
+
+    (sets.select("node", F.explode("first").alias("token")).distinct().join(met, "token")
+     .select("token", "node", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks")).write.parquet(f"{folder}/lists"))
+    lists = spark.read.schema("token long, node long, blocks long").parquet(f"{folder}/lists")
+    nodes = sets.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"))
+    labels, links = None, spark.read.schema(f"{LINKS}, round int")
+    for number in range(HUB_ROUNDS + 1):
+        hubs = number < HUB_ROUNDS
+        texts = nodes.withColumn("label", F.col("node"))
+        if labels is not None:
+            texts = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        open_lists = lists.join(texts.select("node", "label"), "node").groupBy("token").agg(
+            F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("token")
+        draw = F.xxhash64("node", F.lit(number))
+        block = F.pmod(draw, F.col("blocks"))
+        # Without hubs every two blocks of a list meet, each also with itself.
+        meetings = F.array(F.struct(block.alias("one"), block.alias("other"))) if hubs else F.transform(
+            F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+            lambda other: F.struct(F.least(block, other).alias("one"), F.greatest(block, other).alias("other")))
+        members = (lists.join(open_lists, "token").join(texts, "node")
+                   .select("token", F.struct("label", "node", draw.alias("draw"), "n_shingles", "bits").alias("text"),
+                           F.explode(meetings).alias("blocks")))
+        grouped = members.groupBy("token", "blocks").agg(F.array_sort(F.collect_list("text")).alias("texts"))
+        _candidates(grouped.where(F.size("texts") > 1).select("texts"), percent, hubs).write.parquet(f"{folder}/pairs/round={number}")
+        pairs = spark.read.schema(LINKS).parquet(f"{folder}/pairs/round={number}")
+        _similar(pairs, sets.select("node", "shingles"), percent).write.parquet(f"{folder}/links/round={number}")
+        labels = components(links.parquet(f"{folder}/links"))
+    return described.select("doc_id", "text_hash", "n_shingles", "node").join(labels, "node", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("label", "node").alias("label"))
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -179,47 +274,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     null text or one without words has none and no links.  ``component_id`` is
     the smallest ``doc_id`` reachable by links, its own included (null only if
     all those ids are null).  Rows with one id are separate texts.  Sets are
-    told apart by a 64-bit hash.
+    told apart by a 64-bit hash.  ``percent`` must be over 50.
     """
-    spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "near-duplicates")
-    shared = _meeting(_describe(documents, words, percent), f"{folder}/shared")
-    order = spark.sparkContext.broadcast((shared_filter(shared), _common(shared)))
-    met = _meeting(_describe(documents, words, percent, order), f"{folder}/met")
-    met = spark.sparkContext.broadcast(shared_filter(met))
-    _describe(documents, words, percent, order, met).write.parquet(f"{folder}/sets")
-    described = spark.read.schema(DESCRIBED).parquet(f"{folder}/sets")
-
-    sets = described.where("shingles is not null").select("node", "n_shingles", "shingles", "first")
-    tokens = sets.select("node", F.explode("first").alias("token"))
-    meeting = tokens.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("most")).where("hub != most")
-    blocks = components(tokens.join(meeting, "token").where("node != hub")
-                        .select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
-    members = sets.drop("first").join(blocks.withColumnRenamed("label", "block"), "node")
-    parts = (members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).alias("parts")))
-    members = members.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-    # The block's first text goes to every cell, so that a group spread over the cells is joined by it.
-    everywhere = F.when(F.col("node") == F.col("block"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    spread = members.withColumn("part", F.explode(F.coalesce(everywhere, F.array("part"))))
-    _search(spread.withColumns({"label": F.col("node"), "query": F.lit(True)}), ["block", "part"], percent).write.parquet(
-        f"{folder}/links/round=1")
-    links = spark.read.schema("a long, b long, round int").parquet(f"{folder}/links")
-
-    if not parts.where("parts > 1").isEmpty():
-        groups = components(links)
-        large = members.where("parts > 1").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        largest = (large.groupBy("block", "label").count().groupBy("block")
-                   .agg(F.max(F.struct("count", "label"))["label"].alias("largest")))
-        rest = large.join(largest, "block").where("label != largest").drop("largest")
-        asked = rest.select("*", F.col("part").alias("asking"),
-                            F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("asked"))
-        answering = large.join(rest.select("block", F.col("part").alias("asking")).distinct(), "block")
-        both = (asked.withColumn("query", F.lit(True)).drop("part").withColumnRenamed("asked", "part")
-                .unionByName(answering.withColumn("query", F.lit(False))))
-        _search(both, ["block", "part", "asking"], percent).write.parquet(f"{folder}/links/round=2")
-        links = spark.read.schema("a long, b long, round int").parquet(f"{folder}/links")
-
-    known = described.select("doc_id", "n_shingles", "node").join(components(links), "node", "left")
-    known = known.withColumn("label", F.coalesce("label", "node"))
+    known = _grouped(documents, words, percent)
     ids = known.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return known.join(ids, "label", "left").select(
         "doc_id", "n_shingles", F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
@@ -229,14 +286,17 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 def keep_one_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id; texts without words all stay.
 
-    Of rows with the same id and text one stays.  A row without an id stays
-    unless it repeats another.
+    Rows without an id count as the last.  Of rows with the same id and text
+    one stays.  Different texts under one id are told apart.
     """
-    groups = near_duplicates(documents, words, percent)
-    repeated = groups.where("doc_id != component_id").select("doc_id").distinct()
-    text_hash = F.xxhash64("text", F.col("text").isNull())
-    return (documents.join(repeated, "doc_id", "left_anti").select(*documents.columns).withColumn("_text", text_hash)
-            .dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    groups = _grouped(documents, words, percent)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = groups.where("label is not null").groupBy("label").agg(F.min(row).alias("first"))
+    repeated = groups.join(first, "label").where(row != F.col("first")).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    hashed = documents.withColumn("_text", text_hash())
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash"))
+    return hashed.join(repeated, same, "left_anti").dropDuplicates(["doc_id", "_text"]).select(*documents.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rivulet.llm import (boilerplate, decontamination, fingerprints, language_id, ngram_join, packing, repeated_spans,
@@ -61,7 +63,11 @@ def test_repeated_strings_match_brute_force(spark, partitions):
     assert sum(n for n, _, _ in expected.values()) > 5000
 
 
-def test_near_duplicate_groups_match_brute_force(spark):
+@pytest.mark.parametrize("block,hub_rounds", [(2048, 2), (3, 0), (3, 1)])
+def test_near_duplicate_groups_match_brute_force(spark, monkeypatch, block, hub_rounds):
+    """Also with lists cut into blocks of three texts, and without the rounds that join most copies beforehand."""
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", block)
+    monkeypatch.setattr(ngram_join, "HUB_ROUNDS", hub_rounds)
     rows, sets = copies(2), {}
     for doc_id, text in rows:
         words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
@@ -79,6 +85,27 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert len(set(group.values())) < len(group) - 20
 
 
+def test_bit_maps_never_rule_out_a_similar_pair():
+    rng = np.random.default_rng(12)
+    sets = []
+    for size in (3, 300, 500, 520, 900, 1020, 1030, 4000):
+        whole = rng.integers(0, 1 << 63, size, np.int64).astype(np.uint64)
+        sets += [whole, *[np.unique(np.concatenate([whole[cut:], rng.integers(0, 1 << 63, cut, np.int64).astype(np.uint64)]))
+                          for cut in (size // 50, size // 12, size // 3)]]
+    left, right = np.triu_indices(len(sets), 1)
+    able = ngram_join.able_pairs(left, right, np.array([x.size for x in sets]), pa.array(map(ngram_join.bit_map, sets)), 85)
+    similar = np.array([100 * np.intersect1d(sets[a], sets[b]).size >= 85 * np.union1d(sets[a], sets[b]).size for a, b in zip(left, right)])
+    assert similar.sum() >= 16 and able[similar].all() and able.sum() < 2 * similar.sum()
+
+
+def test_one_text_of_each_group_stays_also_if_texts_share_an_id(spark):
+    rng = random.Random(13)
+    one, other = prose(rng, 60), prose(rng, 60)
+    rows = [(1, one), (5, one + " end"), (5, other), (None, other), (None, None), (7, ""), (5, other)]
+    kept = ngram_join.keep_one_each(spark.createDataFrame(rows, DOCUMENT)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (5, other), (None, None), (7, "")], key=str)
+
+
 def test_stored_and_packed_tokens_are_those_of_the_tokenizer(spark, tmp_path):
     from tokenizers import Tokenizer
 
