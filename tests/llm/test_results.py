@@ -88,10 +88,11 @@ def test_near_duplicate_groups_match_brute_force(spark, monkeypatch, block, hub_
 def test_bit_maps_never_rule_out_a_similar_pair():
     rng = np.random.default_rng(12)
     sets = []
-    for size in (3, 300, 500, 520, 900, 1020, 1030, 4000):
-        whole = rng.integers(0, 1 << 63, size, np.int64).astype(np.uint64)
-        sets += [whole, *[np.unique(np.concatenate([whole[cut:], rng.integers(0, 1 << 63, cut, np.int64).astype(np.uint64)]))
-                          for cut in (size // 50, size // 12, size // 3)]]
+    for size in (300, 500, 520, 900, 1020, 1030, 4000):
+        whole = np.unique(rng.integers(0, 1 << 63, size, np.int64).astype(np.uint64))
+        rng.shuffle(whole)  # So that what is cut off says nothing about its size.
+        sets += [whole, whole[:size - size // 50], *[np.unique(np.concatenate([whole[cut:], rng.integers(0, 1 << 63, cut, np.int64).astype(np.uint64)]))
+                          for cut in (size // 50, size // 16, size // 3)]]
     left, right = np.triu_indices(len(sets), 1)
     able = ngram_join.able_pairs(left, right, np.array([x.size for x in sets]), pa.array(map(ngram_join.bit_map, sets)), 85)
     similar = np.array([100 * np.intersect1d(sets[a], sets[b]).size >= 85 * np.union1d(sets[a], sets[b]).size for a, b in zip(left, right)])
