@@ -13,8 +13,8 @@ shingles of the few candidates that are left.
    bound the overlap from above.  Pairs that can still reach it fetch both
    whole sets, and a binary search counts the overlap exactly.
 3. First every text is held against one text of each of its lists only, which
-   joins large groups of copies at once.  After that only pairs of texts
-   that no link connects yet are looked at.
+   joins large groups of copies at once.  Then all other pairs are looked at,
+   each text's closest first, so that most of the rest is connected already.
 
 Lists hold bit maps and ids, not texts, and a very long list is cut into blocks.
 """
@@ -35,14 +35,13 @@ from rivulet.session import run_folder
 
 #: Texts of one list that one task compares with each other; longer lists are cut into blocks.
 BLOCK_TEXTS = 2048
-#: Rounds in which texts are only held against one other text of each list.
-HUB_ROUNDS = 2
 #: Bytes of bit maps that are compared at once.
 COMPARED_BYTES = 32 << 20
 #: Buckets of the broadcast table that tells common shingles from rare ones.
 FREQUENCY_BUCKETS = 1 << 20
 DESCRIBED = "doc_id long, text_hash long, n_shingles long, node long, first array<long>, shingles binary, bits binary"
 LINKS = "a long, b long"
+CANDIDATES = f"{LINKS}, apart long"
 
 
 def text_hash() -> Column:
@@ -138,13 +137,13 @@ def _common(shared: DataFrame) -> np.ndarray:
     return common
 
 
-def able_pairs(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, bits: pa.Array, percent: int) -> np.ndarray:
-    """Which pairs of rows may reach the similarity, going by the sizes of their sets and their bit maps."""
+def least_apart(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, bits: pa.Array, percent: int) -> np.ndarray:
+    """How many shingles of each pair of rows at least stand in one set only; -1 if the pair cannot reach the similarity."""
     one, other = sizes[left], sizes[right]
     able = 100 * np.minimum(one, other) >= percent * np.maximum(one, other)
     data, starts = np.frombuffer(bits.buffers()[2], np.uint8), np.frombuffer(bits.buffers()[1], np.int32, len(bits) + 1, bits.offset * 4)
     widths = np.diff(starts)
-    shared = np.minimum(widths[left], widths[right])
+    shared, least = np.minimum(widths[left], widths[right]), np.full(left.size, -1, np.int64)
     for width in np.unique(shared[able]):
         rows = np.flatnonzero(able & (shared == width))
         words = np.arange(width)
@@ -160,12 +159,12 @@ def able_pairs(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, bits: pa.
                 differs[wide] ^= data[(begins[wide] + width)[:, None] + words]
             apart = np.bitwise_count(differs.view(np.uint64)).sum(1, dtype=np.int64)
             most = (one[some] + other[some] - apart) // 2
-            able[some] = 100 * most >= percent * (one[some] + other[some] - most)
-    return able
+            least[some] = np.where(100 * most >= percent * (one[some] + other[some] - most), apart, -1)
+    return least
 
 
 def _candidates(lists: DataFrame, percent: int, hubs: bool) -> DataFrame:
-    """Pairs ``(a, b)`` of texts with different labels that meet in a list and may be similar.
+    """Pairs ``(a, b, apart)`` of texts with different labels that meet in a list and may be similar.
 
     ``lists(texts)`` has arrays of ``(label, node, draw, n_shingles, bits)``, sorted.
     With ``hubs``, each text is only paired with the one that has the smallest ``draw``.
@@ -187,20 +186,20 @@ def _candidates(lists: DataFrame, percent: int, hubs: bool) -> DataFrame:
                 # Texts with one label stand together, so all before their first have other labels.
                 new = np.append(True, (label[1:] != label[:-1]) | (group[1:] != group[:-1]))
                 first, count = begins, np.maximum.accumulate(np.where(new, np.arange(label.size), 0)) - begins
-            found, done = [np.zeros((0, 2), np.int64)], np.append(0, np.cumsum(count))
+            found, done = [np.zeros((0, 3), np.int64)], np.append(0, np.cumsum(count))
             at = 0
             while at < label.size:
                 end = max(at + 1, int(np.searchsorted(done, done[at] + (1 << 18), "right")) - 1)
                 left = np.repeat(np.arange(at, end), count[at:end])
                 right = np.arange(left.size) - np.repeat(done[at:end] - done[at], count[at:end]) + first[left]
-                able = able_pairs(left, right, sizes, bits, percent)
-                pairs = np.sort(np.stack([node[left[able]], node[right[able]]], 1), axis=1)
-                found.append(np.unique(pairs, axis=0))
+                apart = least_apart(left, right, sizes, bits, percent)
+                one, other = node[left[apart >= 0]], node[right[apart >= 0]]
+                found.append(np.unique(np.stack([np.minimum(one, other), np.maximum(one, other), apart[apart >= 0]], 1), axis=0))
                 at = end
             pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, column]) for column in range(3)], ["a", "b", "apart"])
 
-    return lists.mapInArrow(run, LINKS).distinct()
+    return lists.mapInArrow(run, CANDIDATES).distinct()
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -223,6 +222,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(probe, LINKS)
 
 
+def _labelled(rows: DataFrame, node: str, labels: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the label of their ``node``, which is itself if nothing is linked to it."""
+    renamed = labels.select(F.col("node").alias(node), F.col("label").alias(name))
+    return rows.join(renamed, node, "left").withColumn(name, F.coalesce(name, node))
+
+
 def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """``(doc_id, text_hash, n_shingles, label)`` of every row; similar texts have one label, texts without words none."""
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "near-duplicates")
@@ -240,28 +245,39 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
      .select("token", "node", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks")).write.parquet(f"{folder}/lists"))
     lists = spark.read.schema("token long, node long, blocks long").parquet(f"{folder}/lists")
     nodes = sets.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"))
-    labels, links = None, spark.read.schema(f"{LINKS}, round int")
-    for number in range(HUB_ROUNDS + 1):
-        hubs = number < HUB_ROUNDS
-        texts = nodes.withColumn("label", F.col("node"))
-        if labels is not None:
-            texts = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    known_sets = sets.select("node", "shingles")
+
+    def candidates(labels: DataFrame | None) -> DataFrame:
+        """Pairs that may be similar: with one text of each list if there are no labels yet, else all with different labels."""
+        texts = nodes.withColumn("label", F.col("node")) if labels is None else _labelled(nodes, "node", labels, "label")
         open_lists = lists.join(texts.select("node", "label"), "node").groupBy("token").agg(
             F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("token")
-        draw = F.xxhash64("node", F.lit(number))
+        draw = F.xxhash64("node", F.lit(0))
         block = F.pmod(draw, F.col("blocks"))
-        # Without hubs every two blocks of a list meet, each also with itself.
-        meetings = F.array(F.struct(block.alias("one"), block.alias("other"))) if hubs else F.transform(
+        # Every two blocks of a list meet, each also with itself.
+        meetings = F.array(F.struct(block.alias("one"), block.alias("other"))) if labels is None else F.transform(
             F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
             lambda other: F.struct(F.least(block, other).alias("one"), F.greatest(block, other).alias("other")))
         members = (lists.join(open_lists, "token").join(texts, "node")
                    .select("token", F.struct("label", "node", draw.alias("draw"), "n_shingles", "bits").alias("text"),
                            F.explode(meetings).alias("blocks")))
         grouped = members.groupBy("token", "blocks").agg(F.array_sort(F.collect_list("text")).alias("texts"))
-        _candidates(grouped.where(F.size("texts") > 1).select("texts"), percent, hubs).write.parquet(f"{folder}/pairs/round={number}")
-        pairs = spark.read.schema(LINKS).parquet(f"{folder}/pairs/round={number}")
-        _similar(pairs, sets.select("node", "shingles"), percent).write.parquet(f"{folder}/links/round={number}")
-        labels = components(links.parquet(f"{folder}/links"))
+        path = f"{folder}/pairs/{'hubs' if labels is None else 'all'}"
+        _candidates(grouped.where(F.size("texts") > 1).select("texts"), percent, labels is None).write.parquet(path)
+        return spark.read.schema(CANDIDATES).parquet(path)
+
+    def connected(pairs: DataFrame, number: int) -> DataFrame:
+        """Labels of all texts after the similar ones among ``pairs`` are linked, too."""
+        _similar(pairs.select("a", "b"), known_sets, percent).write.parquet(f"{folder}/links/round={number}")
+        return components(spark.read.schema(f"{LINKS}, round int").parquet(f"{folder}/links"))
+
+    pairs = candidates(connected(candidates(None), 0))
+    each = pairs.select(F.inline(F.array(F.struct(F.col("a").alias("text"), "apart", "a", "b"),
+                                         F.struct(F.col("b").alias("text"), "apart", "a", "b"))))
+    closest = each.groupBy("text").agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
+    labels = connected(closest, 1)
+    rest = _labelled(_labelled(pairs, "a", labels, "label_a"), "b", labels, "label_b").where("label_a != label_b")
+    labels = connected(rest, 2)
     return described.select("doc_id", "text_hash", "n_shingles", "node").join(labels, "node", "left").select(
         "doc_id", "text_hash", "n_shingles", F.coalesce("label", "node").alias("label"))
 

@@ -63,11 +63,10 @@ def test_repeated_strings_match_brute_force(spark, partitions):
     assert sum(n for n, _, _ in expected.values()) > 5000
 
 
-@pytest.mark.parametrize("block,hub_rounds", [(2048, 2), (3, 0), (3, 1)])
-def test_near_duplicate_groups_match_brute_force(spark, monkeypatch, block, hub_rounds):
-    """Also with lists cut into blocks of three texts, and without the rounds that join most copies beforehand."""
+@pytest.mark.parametrize("block", [2048, 3])
+def test_near_duplicate_groups_match_brute_force(spark, monkeypatch, block):
+    """Also with lists cut into blocks of three texts."""
     monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", block)
-    monkeypatch.setattr(ngram_join, "HUB_ROUNDS", hub_rounds)
     rows, sets = copies(2), {}
     for doc_id, text in rows:
         words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
@@ -94,7 +93,7 @@ def test_bit_maps_never_rule_out_a_similar_pair():
         sets += [whole, whole[:size - size // 50], *[np.unique(np.concatenate([whole[cut:], rng.integers(0, 1 << 63, cut, np.int64).astype(np.uint64)]))
                           for cut in (size // 50, size // 16, size // 3)]]
     left, right = np.triu_indices(len(sets), 1)
-    able = ngram_join.able_pairs(left, right, np.array([x.size for x in sets]), pa.array(map(ngram_join.bit_map, sets)), 85)
+    able = 0 <= ngram_join.least_apart(left, right, np.array([x.size for x in sets]), pa.array(map(ngram_join.bit_map, sets)), 85)
     similar = np.array([100 * np.intersect1d(sets[a], sets[b]).size >= 85 * np.union1d(sets[a], sets[b]).size for a, b in zip(left, right)])
     assert similar.sum() >= 16 and able[similar].all() and able.sum() < 2 * similar.sum()
 
