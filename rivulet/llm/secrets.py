@@ -24,6 +24,7 @@ LEAST_WORD_COUNT = 20
 FEATURES = ["length", "transitions", "distinct_share", "digit_share", "dictionary_share", "in_path", "quoted", "assigned",
             "credential_before", "checksum_before", "words_around"]
 TREES, DEPTH = 20, 6
+FINDINGS = "doc_id long, value_sha256 string, found_at long, length int, score double"
 
 
 def candidates(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -99,7 +100,10 @@ def find_secrets(documents: DataFrame, labelled: DataFrame, least_score: float =
     Secrets are given by their SHA-256, so that the result gives none away.
     Rows with one ``doc_id`` report a string once.  Null
     and empty texts have no findings; rows without an id are searched too.
+    Unless ``labelled`` has both secrets and false alarms, nothing is reported.
     """
+    if labelled.where("label in (0, 1)").select("label").distinct().count() < 2:
+        return documents.sparkSession.createDataFrame([], FINDINGS)
     words = dictionary(documents)
     found = candidates(documents, ["doc_id"])
     scored = train(labelled, words).transform(with_features(found, words, ["doc_id"]))

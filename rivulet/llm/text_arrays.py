@@ -39,6 +39,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
             end = max(at + 1, int(np.searchsorted(starts, starts[at] + limit, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+    # A Python worker lives on for other tasks, which should find its memory free.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +41,8 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct & ((1 << BITS) - 1), distinct >> BITS
 
 
-def ftrl(slots: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and intercept after ``EPOCHS`` passes; each coordinate has its own learning rate."""
+def ftrl(slots: np.ndarray, starts: np.ndarray, stops: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and intercept, learnt from texts whose features are ``slots[start:stop]``, after ``EPOCHS`` passes; each coordinate has its own learning rate."""
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
 
     def weights(at: np.ndarray) -> np.ndarray:
@@ -54,8 +53,8 @@ def ftrl(slots: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, float
 
     order = np.random.default_rng(7)
     for _ in range(EPOCHS):
-        for row in order.permutation(len(slots)):
-            at = np.append(slots[row], 1 << BITS)
+        for row in order.permutation(labels.size):
+            at = np.append(slots[starts[row]:stops[row]], 1 << BITS)
             w = weights(at)
             error = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[row]
             error *= TOXIC_WEIGHT if labels[row] else 1
@@ -86,19 +85,21 @@ def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([piece.column("label"), pa.ListArray.from_arrays(
                 pa.array(offsets), pa.array(slots.astype(np.int32)))], ["label", "slots"])
 
-    def fit(_: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.assign(size=rows["slots"].str.len(), first=rows["slots"].str[0]).sort_values(
-            ["label", "size", "first"], kind="stable")
-        weights, intercept = ftrl(rows["slots"].tolist(), rows["label"].to_numpy())
+    def fit(rows: pa.Table) -> pa.Table:
+        lists = rows.column("slots").combine_chunks()
+        slots, ends, labels = lists.values.to_numpy(), lists.offsets.to_numpy(), rows.column("label").to_numpy()
+        first = np.append(slots, 0)[ends[:-1]]
+        order = np.lexsort((first, np.diff(ends), labels))
+        weights, intercept = ftrl(slots, ends[:-1][order], ends[1:][order], labels[order])
         used = np.flatnonzero(weights)
-        return pd.DataFrame({"slot": np.append(used, -1), "weight": np.append(weights[used], intercept)})
+        return pa.table({"slot": np.append(used, -1), "weight": np.append(weights[used], intercept)})
 
     sample = labelled.mapInArrow(hashed, "label int, slots array<int>")
-    return sample.groupBy(F.lit(0).alias("model")).applyInPandas(fit, MODEL)
+    return sample.groupBy(F.lit(0).alias("model")).applyInArrow(fit, MODEL)
 
 
-def score(documents: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``score``, the probability that ``text`` is toxic; the sparse weights are broadcast (at most 2 ** BITS)."""
+def score(documents: DataFrame, model: DataFrame, name: str = "score") -> DataFrame:
+    """Add column ``name``, the probability that ``text`` is toxic; the sparse weights are broadcast (at most 2 ** BITS)."""
     spark = documents.sparkSession
     rows = model.toPandas()
     known = rows[rows["slot"] >= 0]
@@ -112,10 +113,10 @@ def score(documents: DataFrame, model: DataFrame) -> DataFrame:
             slots, rows = features(piece.column("text"))
             total = intercept + np.bincount(rows, weights[slots], piece.num_rows)
             result = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(result)], [*piece.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(result)], [*piece.schema.names, name])
 
-    kept = documents.drop("score")
-    return kept.mapInArrow(apply, with_fields(kept, score="double"))
+    kept = documents.drop(name)
+    return kept.mapInArrow(apply, with_fields(kept, **{name: "double"}))
 
 
 def _held_out() -> Column:

@@ -114,3 +114,10 @@ def test_stages(spark, documents, stage, tmp_path):
     result.collect()
     if stage is not corpus_pipeline.pack_sequences:
         assert result.columns == documents.columns
+    if stage is corpus_pipeline.drop_toxic:
+        assert {(row["doc_id"], row["score"]) for row in result.collect()} <= {(row[0], row[5]) for row in ROWS}
+
+
+def test_no_secrets_without_labelled_findings(spark, documents):
+    labelled = spark.createDataFrame([], "finding string, text string, value string, label int")
+    assert secrets.find_secrets(documents, labelled).collect() == []
