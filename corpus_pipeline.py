@@ -15,8 +15,8 @@ from rivulet.session import run_folder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not take for toxic."""
-    scored = toxicity.score(docs, toxicity.toxicity_model(docs, sf_dir))
-    return scored.where("score < 0.5").select(*docs.columns)
+    scored = toxicity.score(docs, toxicity.toxicity_model(docs, sf_dir), "_toxicity")
+    return scored.where("_toxicity < 0.5").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
