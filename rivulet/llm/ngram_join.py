@@ -36,7 +36,7 @@ from rivulet.session import run_folder
 #: Texts of one list that one task compares with each other; longer lists are cut into blocks.
 BLOCK_TEXTS = 2048
 #: Bytes of bit maps that are compared at once.
-COMPARED_BYTES = 32 << 20
+COMPARED_BYTES = 4 << 20
 #: Buckets of the broadcast table that tells common shingles from rare ones.
 FREQUENCY_BUCKETS = 1 << 20
 DESCRIBED = "doc_id long, text_hash long, n_shingles long, node long, first array<long>, shingles binary, bits binary"
