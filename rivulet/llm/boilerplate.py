@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MOST_SHARE = 0.05
 LEAST_PAGES = 3
+#: The pages of a host are spread over so many tasks at most, each with a copy of the host's short list.
+SPREAD = 32
 
 
 def html_lines(html: Column) -> Column:
@@ -48,14 +50,18 @@ def drop_boilerplate(pages: DataFrame, host: str, text: str, most_share: float =
     repeated = (counts.where(F.col("_n") >= least_pages).join(totals, "_site")
                 .where(F.col("_n") > most_share * F.col("_pages"))
                 .groupBy("_site").agg(F.collect_list("_line").alias("_repeated")))
-    joined = pages.withColumn("_site", site).join(repeated, "_site", "left")
+    # Other columns, such as ids, also tell copies of a page apart.
+    others = [name for name, kind in pages.dtypes if name not in (host, text) and "map<" not in kind]
+    part = F.pmod(F.xxhash64(*(others or [text])), F.lit(SPREAD))
+    spread = repeated.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    joined = pages.withColumn("_site", site).withColumn("_part", part).join(spread, ["_site", "_part"], "left")
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("_repeated", _key(x)))
     has = F.col("_repeated").isNotNull() & F.col(text).isNotNull()
     joined = joined.withColumn("_kept", F.when(has, kept))
     dropped = F.when(has, F.size(lines) - F.size("_kept")).otherwise(0)
     return (joined.withColumn("lines_dropped", dropped)
             .withColumn(text, F.when(has, F.concat_ws("\n", "_kept")).otherwise(F.col(text)))
-            .drop("_site", "_repeated", "_kept"))
+            .select(*[name for name in pages.columns if name != "lines_dropped"], "lines_dropped"))
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
