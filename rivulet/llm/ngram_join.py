@@ -35,6 +35,8 @@ from rivulet.session import run_folder
 
 #: Texts of one list that one task compares with each other; longer lists are cut into blocks.
 BLOCK_TEXTS = 2048
+#: So many ids of texts are broadcast at most (8 bytes each); more are joined by a shuffle.
+BROADCAST_NODES = 4_000_000
 #: Bytes of bit maps that are compared at once.
 COMPARED_BYTES = 4 << 20
 #: Buckets of the broadcast table that tells common shingles from rare ones.
@@ -205,6 +207,9 @@ def _candidates(lists: DataFrame, percent: int, hubs: bool) -> DataFrame:
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar; ``sets(node, shingles)`` may list a set more than once."""
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    # Up to the bound, sets that no pair asks for are left out before they are shuffled.
+    if needed.count() <= BROADCAST_NODES:
+        needed = F.broadcast(needed)
     known = sets.join(needed, "node").groupBy("node").agg(F.first("shingles").alias("shingles"))
     both = (pairs.join(known.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
             .join(known.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b"))
