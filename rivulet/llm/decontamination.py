@@ -30,9 +30,9 @@ def template_words(text: Column) -> Column:
     return F.split(F.trim(text), " ")
 
 
-def template_windows(texts: DataFrame, key: str, place: str, window: int = WINDOW) -> DataFrame:
-    """``(key, place, hash)`` of all runs of ``window`` template words; none for shorter texts."""
-    hashes = F.transform(template_words(F.col("text")), lambda word: F.xxhash64(word))
+def windows(texts: DataFrame, key: str, place: str, words: Column, window: int) -> DataFrame:
+    """``(key, place, hash)`` of all runs of ``window`` words; none for texts with fewer ``words``."""
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
     # The generator keeps the hashes from being computed anew for every window.
     hashed = texts.select(F.inline(F.array(F.struct(key, hashes.alias("hashes")))))
     last = F.size("hashes") - window + 1
@@ -50,24 +50,35 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     that count have at least ``least_coverage`` of the item's template windows.
     ``reworded`` tells that those with the benchmark's own values do not reach
     that share by themselves.  Rows with one ``doc_id``
-    count as one document.  Rows without an id or a text are never found, nor
-    are items of fewer than ``window`` words.  Repeated items count once.
+    count as one document.  An item of fewer than ``window`` words is only found
+    word for word.  Rows without an id or a text are never found, nor are items
+    without a word.  Repeated items count once.
     """
     items = (benchmark.where("item_id is not null and text is not null").groupBy("item_id")
-             .agg(F.min("text").alias("text")))
-    places = (template_windows(items, "item_id", "item_at", window)
+             .agg(F.min("text").alias("text")).where(F.col("text").rlike(r"[\p{L}\p{N}]")))
+    plain, template = plain_words(F.col("text")), template_words(F.col("text"))
+    n_words = F.size(plain)
+    # Fewer than ``window`` numbers.
+    short = [row["n"] for row in items.select(n_words.alias("n")).where(F.col("n") < window).distinct().collect()]
+    places = windows(items, "item_id", "item_at", template, window)
+    for n in short:
+        places = places.union(windows(items.where(n_words == n), "item_id", "item_at", plain, n))
+    places = (places
               .groupBy("item_id", "hash").agg(F.min("item_at").alias("item_at")))
     if places.count() * WINDOW_ROW_BYTES <= BROADCAST_BYTES:
         places = F.broadcast(places)
     texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-    hits = (template_windows(texts, "doc_id", "doc_at", window)
+    found_windows = windows(texts, "doc_id", "doc_at", template, window)
+    for n in short:
+        found_windows = found_windows.union(windows(texts, "doc_id", "doc_at", plain, n))
+    hits = (found_windows
             .join(places, "hash")
             .groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
             .agg(F.min("item_at").alias("first"), F.max("item_at").alias("last"), F.collect_set("item_at").alias("found"))
             .groupBy("doc_id", "item_id").agg(F.collect_list(F.struct("shift", "first", "last", "found")).alias("passages")))
     sizes = places.groupBy("item_id").agg(F.count("*").alias("windows"))
-    template = template_words(F.col("text"))
-    slots = F.filter(F.transform(template, lambda word, at: F.when(word.isin(NUMBER, NAME, UNIT), at)), F.isnotnull)
+    slots = F.filter(F.transform(template, lambda word, at: F.when(word.isin(NUMBER, NAME, UNIT) & (n_words >= window), at)),
+                     F.isnotnull)
     words = items.select("item_id", plain_words(F.col("text")).alias("item_words"), slots.alias("slots")).join(sizes, "item_id")
 
     def share(passages: Column) -> Column:

@@ -76,19 +76,25 @@ def fit_svm(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def train(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> list[tuple[str, str, str, np.ndarray]]:
+#: The learnt languages, and a task (``family`` or a family's name), two classes and weights per classifier.
+Model = tuple[list[str], list[tuple[str, str, str, np.ndarray]]]
+
+
+def train(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> Model:
     """Fit on ``labelled(text, lang)``: classifiers between families and between the languages of each family.
 
     Every classifier is one group of a grouped job over the bounded sample.
-    Rows with a null text or language teach nothing.
+    Rows with a null text or language teach nothing.  A column ``doc_id`` only
+    helps to draw the sample: without it all copies of a text are drawn together.
     """
-    known = labelled.where("text is not null and lang is not null").select("text", "lang")
+    known = labelled.where("text is not null and lang is not null")
     counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     tasks = [("family", a, b) for a, b in combinations(sorted({family_of(c) for c in counts}), 2)]
     tasks += [(family_of(a), a, b) for a, b in combinations(sorted(counts), 2) if family_of(a) == family_of(b)]
     if not tasks:
-        return [("only", code, code, np.zeros(SLOTS + 1, np.float32)) for code in sorted(counts)]
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+        return sorted(counts), []
+    drawn_by = [name for name in ("doc_id", "text") if name in known.columns]
+    draw = F.pmod(F.xxhash64(*drawn_by), F.lit(1_000_000))
     limit = F.lit(0)
     for code, count in counts.items():
         limit = F.when(F.col("lang") == code, int(1_000_000 * min(1, per_language / count))).otherwise(limit)
@@ -110,9 +116,9 @@ def train(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> li
         weights = fit_svm(x, rows["y"].to_numpy(np.float32))
         return pd.DataFrame({"task": [key[0]], "weights": [weights.tobytes()]})
 
-    fitted = (known.where(draw < limit).mapInArrow(examples, "task int, y int, x binary")
+    fitted = (known.where(draw < limit).select("text", "lang").mapInArrow(examples, "task int, y int, x binary")
               .groupBy("task").applyInPandas(fit, "task int, weights binary").collect())
-    return [(*tasks[row["task"]], np.frombuffer(row["weights"], np.float32)) for row in sorted(fitted)]
+    return sorted(counts), [(*tasks[row["task"]], np.frombuffer(row["weights"], np.float32)) for row in sorted(fitted)]
 
 
 def _votes(margins: np.ndarray, pairs: list[tuple[str, str]], names: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +135,7 @@ def _votes(margins: np.ndarray, pairs: list[tuple[str, str]], names: list[str])
     return best, least[np.arange(len(best)), best]
 
 
-def predict(documents: DataFrame, model: list[tuple[str, str, str, np.ndarray]]) -> DataFrame:
+def predict(documents: DataFrame, model: Model) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1).
 
     A text that is null or has no letter is ``und`` with score 0, and so is
@@ -138,11 +144,9 @@ def predict(documents: DataFrame, model: list[tuple[str, str, str, np.ndarray]])
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.stack([w for *_, w in shared.value]) if shared.value else np.zeros((0, SLOTS + 1), np.float32)
-        tasks = [row[:3] for row in shared.value]
-        languages = sorted({name for task, *pair in tasks if task != "family" for name in pair}
-                           | {name for task, *pair in tasks if task == "family" for name in pair
-                              if name not in {t for t, *_ in tasks}})
+        languages, classifiers = shared.value
+        weights = np.stack([w for *_, w in classifiers]) if classifiers else np.zeros((0, SLOTS + 1), np.float32)
+        tasks = [row[:3] for row in classifiers]
         families = sorted({family_of(code) for code in languages})
         for piece in pieces(batches, limit=1 << 20):
             texts = piece.column("text")
@@ -172,6 +176,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of all ``documents``, learnt from those outside the held-out quarter."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    model = train(documents.where(~held_out).select("text", "lang"))
+    model = train(documents.where(~held_out).select("doc_id", "text", "lang"))
     return (predict(documents.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))

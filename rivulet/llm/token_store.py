@@ -37,7 +37,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None,
                                              ["doc_id", "start_in_file", "ids"])
             before += ids.size
 
-    ordered = (documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", "text")
+    ordered = (documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", "text"))
     (ordered.mapInArrow(encode, "doc_id long, start_in_file long, ids array<int>")
      .withColumn("file_no", F.spark_partition_id())

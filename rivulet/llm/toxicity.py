@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.text_arrays import PUNCTUATION, mix, pieces, text_bytes, with_fields, word_hashes
 
 BITS = 20
-#: At most about so many labelled documents train the model; beyond that a hash of the text picks them.
+#: At most about so many labelled documents train the model; beyond that a hash of their rows picks them.
 TRAINING_DOCUMENTS = 20_000
 EPOCHS = 3
 #: Learning rate, its smoothing, and the L1 and L2 penalties of FTRL-proximal.
@@ -65,6 +65,16 @@ def ftrl(slots: np.ndarray, starts: np.ndarray, stops: np.ndarray, labels: np.nd
     return final[:-1], float(final[-1])
 
 
+def training_sample(labelled: DataFrame, most: int) -> DataFrame:
+    """``(text, label)`` of about ``most`` labelled rows at most, drawn by a hash of ``doc_id`` (if given) and text."""
+    labelled = labelled.where(F.col("label").isin(0, 1))
+    share = most / max(labelled.count(), 1)
+    if share < 1:
+        drawn_by = [name for name in ("doc_id", "text") if name in labelled.columns]
+        labelled = labelled.where(F.pmod(F.xxhash64(*drawn_by), F.lit(1_000_000)) < int(share * 1_000_000))
+    return labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
+
+
 def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Fit on ``labelled(text, label)`` and return the non-zero weights as ``(slot, weight)``.
 
@@ -72,12 +82,6 @@ def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
     training task.  Rows without a label are ignored and a null text is empty.
     Without any labelled row the model is empty and every score is 0.5.
     """
-    labelled = labelled.where(F.col("label").isin(0, 1)).select(F.coalesce("text", F.lit("")).alias("text"),
-                                                                F.col("label").cast("int").alias("label"))
-    share = most / max(labelled.count(), 1)
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000))
-
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, limit=1 << 20):
             slots, rows = features(piece.column("text"))
@@ -94,7 +98,7 @@ def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
         used = np.flatnonzero(weights)
         return pa.table({"slot": np.append(used, -1), "weight": np.append(weights[used], intercept)})
 
-    sample = labelled.mapInArrow(hashed, "label int, slots array<int>")
+    sample = training_sample(labelled, most).mapInArrow(hashed, "label int, slots array<int>")
     return sample.groupBy(F.lit(0).alias("model")).applyInArrow(fit, MODEL)
 
 
@@ -124,9 +128,9 @@ def _held_out() -> Column:
 
 
 def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(text, label)`` of the documents that labels may be learnt from; the rest is held out for tests."""
+    """``(doc_id, text, label)`` of the documents that labels may be learnt from; the rest is held out for tests."""
     known = labels.where(~_held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return documents.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    return documents.select("doc_id", "text").join(known, "doc_id").select("doc_id", "text", "label")
 
 
 def toxicity_model(documents: DataFrame, data_dir: str) -> DataFrame:

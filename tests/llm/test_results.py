@@ -221,3 +221,33 @@ def test_short_passwords_and_passphrases_are_secrets(spark):
     found = secrets.find_secrets(texts, labelled).collect()
     assert {(row["doc_id"], row["found_at"], row["value_sha256"]) for row in found} == {
         (doc_id, text.rindex(value), hashlib.sha256(value.encode()).hexdigest()) for doc_id, text, value in documents if value}
+
+
+def test_short_questions_are_found_word_for_word(spark):
+    # Made-up questions for the test.
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "What is 7 times 8?"), (3, "?!"), (4, "")],
+                                      "item_id long, text string")
+    documents = spark.createDataFrame([
+        (1, "The teacher asked Who wrote Hamlet, and they knew."), (2, "who wrote Othello? What is 7 times 9?"),
+        (3, "First: what is 7 times 8"), (4, ""), (5, None)], DOCUMENT)
+    found = decontamination.find_contamination(documents, benchmark).collect()
+    assert {(row["doc_id"], row["item_id"], row["reworded"]) for row in found} == {(1, 1, False), (3, 2, False)}
+
+
+@pytest.mark.parametrize("languages", [["en"], ["en", "fr"], ["de", "en", "fr"]])
+def test_only_learnt_languages_are_predicted(spark, languages):
+    samples = {"en": "the house with the white door is where they will meet", "fr": "la maison avec une porte blanche est celle où ils vont",
+               "de": "das Haus mit der weißen Tür ist dort wo sie sich treffen"}
+    rows = [(f"{samples[code]} {n}", code) for code in languages for n in range(20)]
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    found = language_id.predict(texts, language_id.train(texts)).collect()
+    assert all(row["lang_pred"] == row["lang"] for row in found)
+
+
+def test_the_training_bound_holds_for_copies_of_one_text(spark):
+    # Toxic words are made up; a third of the rows are copies of one text.
+    rows = [(n, "same words again" if n % 3 == 0 else f"text {n}", n % 2) for n in range(3000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    drawn = toxicity.training_sample(labelled, 300)
+    copies_drawn = drawn.where("text = 'same words again'").count()
+    assert 200 < drawn.count() < 400 and 50 < copies_drawn < 150
