@@ -16,10 +16,15 @@ from rivulet.functions.rows import keep_where
 from rivulet.functions.text import as_decimal_double, as_int32, as_int64, field, split_spaces
 
 
-#: First and last millisecond of the years 1 to 9999; windows cannot be formed around later times.
+#: First and last millisecond of the years 1 to 9999.
 EVENT_MS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
+def has_event_time() -> Column:
+    """Whether ``event_ms`` is a time that timestamps and windows can be formed from; any 64-bit integer is valid otherwise."""
+    return F.coalesce(F.col("event_ms").between(*EVENT_MS_RANGE), F.lit(False))
+
+
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     """Reason of the first failing check, or null when all pass."""
     expr = None
@@ -53,7 +58,6 @@ def parse_report_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         (F.col("adds").isNotNull(), "add is not a 32-bit integer"),
         (F.col("possibles").isNotNull(), "possible is not a 32-bit integer"),
         (~F.col("_has5") | F.col("event_ms").isNotNull(), "event_ms is not a 64-bit integer"),
-        (~F.col("_has5") | F.col("event_ms").between(*EVENT_MS_RANGE), "event_ms is outside the years 1 to 9999"),
     ])
     return parsed.withColumn("reason", reason).drop("_f", "_n", "_has5")
 
@@ -77,7 +81,6 @@ def parse_temp_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         (F.col("uname") != "", "empty name"),
         (F.col("temp").isNotNull(), "temp is not a decimal number"),
         (F.col("event_ms").isNotNull(), "event_ms is not a 64-bit integer"),
-        (F.col("event_ms").between(*EVENT_MS_RANGE), "event_ms is outside the years 1 to 9999"),
         (F.col("location") != "", "empty location"),
     ])
     return parsed.withColumn("reason", reason).drop("_f", "_n")

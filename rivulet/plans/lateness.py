@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.lateness import DROPPED, LATE, ON_TIME, lateness_status, with_watermark_before
+from rivulet.operators.records import has_event_time
 from rivulet.operators.running import block_of, running
 from rivulet.operators.windows import window_start_ms
 from rivulet.plans.reports import reports
@@ -20,8 +21,8 @@ DEFAULT_BLOCK = 1 << 20
 
 
 def timed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid report lines that carry an event time."""
-    return reports(spark, data_dir).where(F.col("event_ms").isNotNull()).select(
+    """Valid report lines that carry an event time within the years of timestamps."""
+    return reports(spark, data_dir).where(has_event_time()).select(
         "line_no", "dt", "province", "adds", "possibles", "event_ms")
 
 
@@ -32,7 +33,7 @@ def watermark_trace(spark: SparkSession, data_dir: str, delay_ms: int = 10_000,
     A line that raises the largest time is never late, so the maximum with the
     line itself tells lateness as well as the one before it.
     """
-    r = timed_reports(spark, data_dir).select("line_no", "event_ms")
+    r = reports(spark, data_dir).where("event_ms is not null").select("line_no", "event_ms")
     d = running(r, [], ["line_no"], block_of("line_no", block_rows), {"_max": ("max", F.col("event_ms"))})
     max_ms = F.greatest(F.col("_max"), F.lit(0)).cast("bigint")
     return d.select("line_no", "event_ms", max_ms.alias("max_event_ms"),

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.operators.records import has_event_time
 from rivulet.operators.sessions import sessionize
 from rivulet.plans.reports import reports
 
@@ -84,7 +85,7 @@ def window_early_fire(spark: SparkSession, data_dir: str, size: str = "20 second
 
 def province_event_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 5) -> DataFrame:
     """Event-time sessions per province closed by a 5-second gap."""
-    r = reports(spark, data_dir).where(F.col("event_ms").isNotNull())
+    r = reports(spark, data_dir).where(has_event_time())
     r = r.withColumn("t", F.timestamp_millis("event_ms"))
     s = sessionize(r, ["province"], "t", gap_seconds,
                    {"adds": F.col("adds").cast("bigint"), "lines": F.lit(1).cast("bigint")})

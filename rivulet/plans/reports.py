@@ -258,7 +258,7 @@ def report_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_report_sums(sums: DataFrame, url: str, table: str, files_dir: str) -> None:
     """Upsert the sums keyed on (dt, province) and write them as text lines and CSV, overwriting."""
-    upsert(sums, url, table, ["dt", "province"], column_types="dt VARCHAR(4000), province VARCHAR(4000)")
+    upsert(sums, url, table, ["dt", "province"])
     text = sums.select(F.format_string("(%s,%s,%d,%d)", "dt", "province", "adds", "possibles").alias("value"))
     text.write.mode("overwrite").text(f"{files_dir}/text")
     sums.write.mode("overwrite").csv(f"{files_dir}/csv")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import double_text
 from rivulet.operators.records import parse_temp_lines as parse_lines
-from rivulet.operators.records import rejected, valid
+from rivulet.operators.records import has_event_time, rejected, valid
 from rivulet.session import use_utc
 from rivulet.sources.tables import read_table
 
@@ -89,7 +89,7 @@ def temperature_quantiles_by_location(spark: SparkSession, data_dir: str, accura
 
 def abnormal_readings_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings, abnormal readings and the highest temperature per location and event-time hour."""
-    r = routed(spark, data_dir)
+    r = routed(spark, data_dir).where(has_event_time())
     w = F.window(F.timestamp_millis("event_ms"), "1 hour")
     agg = r.groupBy("location", w.alias("w")).agg(
         F.count(F.lit(1)).alias("readings"),

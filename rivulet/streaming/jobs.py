@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.records import parse_person_lines, parse_report_lines, parse_temp_lines
+from rivulet.operators.records import has_event_time, parse_person_lines, parse_report_lines, parse_temp_lines
 from rivulet.operators.tokens import line_tokens
 from rivulet.plans.people import PERSON_COLUMNS, labels_in_force
 from rivulet.plans.temperature import READING_COLUMNS, route_of
@@ -27,7 +27,6 @@ from rivulet.streaming.sinks import (index_documents, jdbc_upsert_sink, kv_entri
                                      latest_per_key, versioned_sink, write_batch)
 from rivulet.streaming.stateful import ROWS_PER_CALL, apply_with_state, pair_average
 
-DB_TEXT_TYPES = "dt VARCHAR(4000), province VARCHAR(4000)"
 
 
 # ---- queue values ---------------------------------------------------------------------------------
@@ -67,7 +66,7 @@ def run_pv_uv_to_db(messages: DataFrame, url: str, table: str, quarantine: str,
     good = coded.where(F.col("reason").isNull())
     bad = coded.where(F.col("reason").isNotNull()).select("msg_partition", "msg_offset", "value", "reason")
     drain(bad.writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine")
-    sink = jdbc_upsert_sink(url, table, ["dt"], column_types="dt VARCHAR(4000)")
+    sink = jdbc_upsert_sink(url, table, ["dt"])
     drain(streaming_pv_uv(good).writeStream.outputMode("update").foreachBatch(sink), f"{checkpoint}/report")
 
 
@@ -100,7 +99,7 @@ def report_totals_to_db(spark: SparkSession, data_dir: str, url: str | None = No
     """Running totals kept current in table ``yq`` by replace-by-key writes."""
     run = run_folder(spark, "report_totals_to_db")
     url = url or local_database_url(spark, "yq")
-    sink = jdbc_upsert_sink(url, "yq", ["dt", "province"], column_types=DB_TEXT_TYPES)
+    sink = jdbc_upsert_sink(url, "yq", ["dt", "province"])
     run_report_totals(stream_table(spark, data_dir, "report_lines"), sink, run)
     return read_table_jdbc(spark, url, "yq").select("dt", "province", "adds", "possibles")
 
@@ -324,7 +323,7 @@ def run_event_time_counts(lines: DataFrame, out: str, checkpoint: str, size: str
     :func:`rivulet.plans.lateness.table_tumble_count`.
     """
     use_utc(lines.sparkSession)
-    parsed = parse_report_lines(lines).where(F.col("reason").isNull() & F.col("event_ms").isNotNull())
+    parsed = parse_report_lines(lines).where(F.col("reason").isNull() & has_event_time())
     timed = parsed.select("dt", F.timestamp_millis("event_ms").alias("t"))
     counts = (timed.withWatermark("t", delay).groupBy("dt", F.window("t", size).alias("w"))
               .agg(F.count(F.lit(1)).alias("reports")))
@@ -355,7 +354,7 @@ def run_two_input_windows(first: DataFrame, second: DataFrame, out: str, checkpo
         spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "min")
 
     def timed(lines: DataFrame) -> DataFrame:
-        parsed = parse_report_lines(lines).where(F.col("reason").isNull() & F.col("event_ms").isNotNull())
+        parsed = parse_report_lines(lines).where(F.col("reason").isNull() & has_event_time())
         return parsed.select("province", "adds", F.timestamp_millis("event_ms").alias("t")).withWatermark("t", delay)
 
     both = timed(first).unionByName(timed(second))

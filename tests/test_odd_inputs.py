@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import double_text
-from rivulet.operators.records import parse_report_lines
+from rivulet.plans import lateness, report_windows, reports
 from rivulet.sources.csv_lines import parse_name_age
 from rivulet.sources.queue import decode_behavior
 from rivulet.streaming import jobs
@@ -34,10 +34,14 @@ def test_double_texts(spark):
     assert texts[0] == "1" + "0" * 22 + ".0" and texts[3] == "12345678.5"
 
 
-def test_times_beyond_timestamps_are_rejected(spark):
-    lines = spark.createDataFrame([("2026-11-3 hubei 1 2 9223372036854775807",), ("2026-11-3 hubei 1 2 5",)], "line string")
-    assert sorted(row.reason or "" for row in parse_report_lines(lines).collect()) == [
-        "", "event_ms is outside the years 1 to 9999"]
+def test_times_beyond_timestamps_count_where_no_timestamp_is_needed(spark, tmp_path):
+    lines = [f"2026-11-3 hubei {n} 2 {ms}" for n, ms in enumerate((5, 2**63 - 1, -2**63, 2**63))]
+    (spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
+     .withColumn("received_at", F.lit("2026-11-03").cast("timestamp")).write.parquet(f"{tmp_path}/report_lines.parquet"))
+    assert [tuple(row) for row in reports.province_add_sums(spark, str(tmp_path)).collect()] == [("hubei", 3, 6, 3)]
+    assert lateness.watermark_trace(spark, str(tmp_path)).count() == 3
+    assert [row["lines"] for row in report_windows.province_event_sessions(spark, str(tmp_path)).collect()] == [1]
+    assert sum(row["lines"] for row in lateness.late_drop_windows(spark, str(tmp_path)).collect()) == 1
 
 
 def test_stream_reads_a_table_of_part_files(spark, small_dir, tmp_path):

@@ -145,7 +145,7 @@ def test_upsert_totals_over_deliveries(spark, small_dir):
     stage = tempfile.mkdtemp(prefix="deliveries-")
     run = tempfile.mkdtemp(prefix="stream-run-")
     url = local_database_url(spark, "totals_replay")
-    sink = jdbc_upsert_sink(url, "yq", ["dt", "province"], column_types=jobs.DB_TEXT_TYPES)
+    sink = jdbc_upsert_sink(url, "yq", ["dt", "province"])
     for first, last in ((0, 2), (3, 4)):
         _deliver(small_dir, "report_lines", "line_no", 5, stage, first, last)
         jobs.run_report_totals(stream_table(spark, stage, "report_lines", max_files_per_trigger=1), sink, run)
