@@ -40,13 +40,14 @@ def write_counts_text(counts: DataFrame, path: str, single_file: bool = False) -
     lines.write.mode("overwrite").text(path)
 
 
-def word_count_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count every word and write the counts as text lines; returns the counts."""
+def word_count_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     single_file: bool = False) -> DataFrame:
+    """Count every word and write the counts as text lines, in one file if asked for; returns the counts."""
     out_dir = out_dir or run_folder(spark, "word_count_batch")
     counts = count_words(line_tokens(spark, data_dir))
     counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
     stored = spark.read.parquet(f"{out_dir}/counts")
-    write_counts_text(stored, f"{out_dir}/text")
+    write_counts_text(stored, f"{out_dir}/text", single_file)
     return stored
 
 

@@ -53,3 +53,11 @@ def test_text_files_round_trip(spark, small_dir, tmp_path):
     back = read_text_lines(spark, str(tmp_path / "txt")).select("line")
     assert back.exceptAll(lines.select("line")).count() == 0
     assert lines.select("line").exceptAll(back).count() == 0
+
+
+def test_counts_in_a_single_text_file(spark, small_dir, tmp_path):
+    counts = words.word_count_batch(spark, small_dir, str(tmp_path), single_file=True)
+    files = list((tmp_path / "text").glob("part-*"))
+    assert len(files) == 1
+    assert sorted(files[0].read_bytes().decode().removesuffix("\n").split("\n")) == sorted(
+        f"({row['word']},{row['count']})" for row in counts.collect())
