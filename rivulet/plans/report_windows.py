@@ -7,9 +7,14 @@ windows produce nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rivulet.operators.records import has_event_time
 from rivulet.operators.sessions import sessionize
@@ -122,6 +127,41 @@ class MeanAggregate:
         return acc[1] / acc[0]
 
 
+#: Arrow types of the columns that user functions return.
+RESULT_TYPES = {"long": pa.int64(), "double": pa.float64()}
+
+
+def apply_to_groups(df: DataFrame, keys: list[str], function: Callable[[tuple, dict[str, np.ndarray]], tuple],
+                    results: dict[str, str]) -> DataFrame:
+    """Call ``function(key, rows)`` once per group; it returns one value for each column of ``results``.
+
+    ``rows`` holds an array per remaining column with all of the group's rows,
+    in no order.  Python receives many groups at a time, since a group of a few
+    rows costs far less than a data frame of its own.  One group must fit in a
+    task's memory.
+    """
+    columns = [c for c in df.columns if c not in keys]
+    grouped = df.groupBy(*keys).agg(F.collect_list(F.struct(*columns)).alias("rows"))
+    schema = StructType([df.schema[k] for k in keys])
+    for name, kind in results.items():
+        schema = schema.add(name, kind)
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            groups, key_columns = batch.column("rows"), [batch.column(k) for k in keys]
+            ends = groups.offsets.to_numpy().tolist()
+            arrays = [(c, groups.values.field(c).to_numpy(zero_copy_only=False)) for c in columns]
+            rows = ({c: values[start:end] for c, values in arrays} for start, end in zip(ends, ends[1:]))
+            found = zip(*map(function, zip(*(column.to_pylist() for column in key_columns)), rows))
+            yield pa.RecordBatch.from_arrays(
+                key_columns + [pa.array(values, RESULT_TYPES[kind]) for values, kind in zip(found, results.values())],
+                names=schema.names)
+
+    return grouped.mapInArrow(call, schema)
+
+
 def apply_mergeable(df: DataFrame, keys: list[str], value: str, agg, result_name: str) -> DataFrame:
     """Run a user aggregate (create/add/merge/result) in two distributed phases.
 
@@ -166,14 +206,11 @@ def custom_mergeable_mean(spark: SparkSession, data_dir: str) -> DataFrame:
                            "mean_adds").select("province", "window_start", "window_end", "mean_adds", "lines")
 
 
-def int_mean_window_function(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """User window function: (province, window) and all of the window's rows -> one row."""
-    province, start, end = key
-    total = int(pdf["adds"].astype("int64").sum())
-    n = len(pdf)
-    mean = abs(total) // n * (1 if total >= 0 else -1)
-    return pd.DataFrame([{"province": province, "window_start": start, "window_end": end,
-                          "int_mean": mean, "lines": n}])
+def int_mean_window_function(key: tuple, rows: dict[str, np.ndarray]) -> tuple[int, int]:
+    """User window function: (province, window start, window end) and all of the window's rows -> integer mean and lines."""
+    total = int(rows["adds"].sum(dtype=np.int64))
+    n = len(rows["adds"])
+    return abs(total) // n * (1 if total >= 0 else -1), n
 
 
 def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,5 +222,5 @@ def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
     r = reports(spark, data_dir)
     w = F.window("received_at", "10 seconds", "5 seconds")
     keyed = r.select("province", w.start.alias("window_start"), w.end.alias("window_end"), "adds")
-    schema = "province string, window_start timestamp, window_end timestamp, int_mean bigint, lines bigint"
-    return keyed.groupBy("province", "window_start", "window_end").applyInPandas(int_mean_window_function, schema)
+    return apply_to_groups(keyed, ["province", "window_start", "window_end"], int_mean_window_function,
+                           {"int_mean": "long", "lines": "long"})

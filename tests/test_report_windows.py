@@ -25,3 +25,18 @@ CASES = [
 def test_matches_duckdb(spark, scale_dirs, name, sql):
     for d in scale_dirs:
         assert_same(getattr(report_windows, name)(spark, d), sql, d)
+
+
+def test_user_function_gets_each_group_whole(spark):
+    rows = spark.range(0, 3000, numPartitions=3).selectExpr("IF(id < 1000, NULL, id % 700) AS k", "-id AS v")
+    found = report_windows.apply_to_groups(rows, ["k"], lambda key, group: (int(group["v"].sum()), len(group["v"])),
+                                           {"total": "long", "n": "long"})
+    wanted = rows.groupBy("k").agg({"v": "sum", "*": "count"}).select("k", "sum(v)", "count(1)")
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, map(tuple, wanted.collect())))
+
+
+@pytest.mark.parametrize("name", ["custom_window_function"])
+def test_windows_reach_python_many_at_a_time(spark, small_dir, capsys, name):
+    getattr(report_windows, name)(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
