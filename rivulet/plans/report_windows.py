@@ -165,36 +165,31 @@ def apply_to_groups(df: DataFrame, keys: list[str], function: Callable[[tuple, d
 def apply_mergeable(df: DataFrame, keys: list[str], value: str, agg, result_name: str) -> DataFrame:
     """Run a user aggregate (create/add/merge/result) in two distributed phases.
 
-    Phase 1 folds each partition's rows into one accumulator per key
-    (``mapInPandas``, a map-side combine); phase 2 merges the partial
-    accumulators of a key (``applyInPandas``), at most one per input partition.
+    Phase 1 folds the rows of each batch into one accumulator per key
+    (``mapInPandas``, a map-side combine), so a task holds the keys of one batch
+    only; phase 2 merges the partial accumulators of a key.
     """
     key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields if f.name in keys}
     partial_schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + ["acc_n bigint", "acc_s bigint"])
 
     def fold(batches):
-        accs: dict = {}
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                k = tuple(getattr(row, c) for c in keys)
-                accs[k] = agg.add(accs.get(k, agg.create()), getattr(row, value))
-        if accs:
-            rows = [list(k) + [a[0], a[1]] for k, a in accs.items()]
-            yield pd.DataFrame(rows, columns=keys + ["acc_n", "acc_s"])
-
-    out_schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + [f"{result_name} double", "lines bigint"])
-
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+            accs: dict = {}
+            for *k, v in zip(*(pdf[c] for c in [*keys, value])):
+                k = tuple(k)
+                accs[k] = agg.add(accs.get(k, agg.create()), v)
+            if accs:
+                rows = [list(k) + [a[0], a[1]] for k, a in accs.items()]
+                yield pd.DataFrame(rows, columns=keys + ["acc_n", "acc_s"])
+
+    def finish(key: tuple, partials: dict[str, np.ndarray]) -> tuple[float, int]:
         acc = agg.create()
-        for n, s in zip(pdf["acc_n"], pdf["acc_s"]):
-            acc = agg.merge(acc, (int(n), int(s)))
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row[result_name] = agg.result(acc)
-        row["lines"] = acc[0]
-        return pd.DataFrame([row])
+        for part in zip(partials["acc_n"].tolist(), partials["acc_s"].tolist()):
+            acc = agg.merge(acc, part)
+        return agg.result(acc), acc[0]
 
     partial = df.select(*keys, value).mapInPandas(fold, partial_schema)
-    return partial.groupBy(*keys).applyInPandas(finish, out_schema)
+    return apply_to_groups(partial, keys, finish, {result_name: "double", "lines": "long"})
 
 
 def custom_mergeable_mean(spark: SparkSession, data_dir: str) -> DataFrame:

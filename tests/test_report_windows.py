@@ -35,7 +35,7 @@ def test_user_function_gets_each_group_whole(spark):
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, map(tuple, wanted.collect())))
 
 
-@pytest.mark.parametrize("name", ["custom_window_function"])
+@pytest.mark.parametrize("name", ["custom_window_function", "custom_mergeable_mean"])
 def test_windows_reach_python_many_at_a_time(spark, small_dir, capsys, name):
     getattr(report_windows, name)(spark, small_dir).explain()
     plan = capsys.readouterr().out
