@@ -13,8 +13,10 @@ shingles of the few candidates that are left.
    bound the overlap from above.  Pairs that can still reach it fetch both
    whole sets, and a binary search counts the overlap exactly.
 3. First every text is held against one text of each of its lists only, which
-   joins large groups of copies at once.  Then all other pairs are looked at,
-   each text's closest first, so that most of the rest is connected already.
+   joins large groups of copies at once.  Then each list gives only as many of
+   its closest pairs as connect all texts that may be linked in it.  Where all
+   of these are linked, no other pair can add anything; the lists in which some
+   are not give all pairs that are still apart.
 
 Lists hold bit maps and ids, not texts, and a very long list is cut into blocks.
 """
@@ -43,7 +45,7 @@ COMPARED_BYTES = 4 << 20
 FREQUENCY_BUCKETS = 1 << 20
 DESCRIBED = "doc_id long, text_hash long, n_shingles long, node long, first array<long>, shingles binary, bits binary"
 LINKS = "a long, b long"
-CANDIDATES = f"{LINKS}, apart long"
+CANDIDATES = f"token long, {LINKS}"
 
 
 def text_hash() -> Column:
@@ -86,7 +88,7 @@ def _describe(documents: DataFrame, words: int, percent: int, order: object = No
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for piece in pieces(batches, limit=1 << 20):
+        for piece in pieces(batches, limit=1 << 19):
             hashes, starts = distinct_shingles(piece.column("text"), words)
             size = np.diff(starts)
             sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(1))))
@@ -143,33 +145,62 @@ def least_apart(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, bits: pa
     """How many shingles of each pair of rows at least stand in one set only; -1 if the pair cannot reach the similarity."""
     one, other = sizes[left], sizes[right]
     able = 100 * np.minimum(one, other) >= percent * np.maximum(one, other)
-    data, starts = np.frombuffer(bits.buffers()[2], np.uint8), np.frombuffer(bits.buffers()[1], np.int32, len(bits) + 1, bits.offset * 4)
+    # Bit maps take whole 64-bit words, in which all places and widths are counted.
+    starts = np.frombuffer(bits.buffers()[1], np.int32, len(bits) + 1, bits.offset * 4) // 8
+    data = np.frombuffer(bits.buffers()[2], np.uint64, starts[-1])
     widths = np.diff(starts)
     shared, least = np.minimum(widths[left], widths[right]), np.full(left.size, -1, np.int64)
     for width in np.unique(shared[able]):
         rows = np.flatnonzero(able & (shared == width))
         words = np.arange(width)
-        step = max(1, COMPARED_BYTES // int(width))
+        step = max(1, COMPARED_BYTES // (8 * int(width)))
         for at in range(0, rows.size, step):
             some = rows[at:at + step]
-            differs = np.zeros((some.size, width), np.uint8)
+            differs = np.zeros((some.size, width), np.uint64)
             for side in (left[some], right[some]):
                 begins = starts[side]
                 differs ^= data[begins[:, None] + words]
                 # A map of twice the width folds into one of this width.
                 wide = np.flatnonzero(widths[side] > width)
                 differs[wide] ^= data[(begins[wide] + width)[:, None] + words]
-            apart = np.bitwise_count(differs.view(np.uint64)).sum(1, dtype=np.int64)
+            apart = np.bitwise_count(differs).sum(1, dtype=np.int64)
             most = (one[some] + other[some] - apart) // 2
             least[some] = np.where(100 * most >= percent * (one[some] + other[some] - most), apart, -1)
     return least
 
 
-def _candidates(lists: DataFrame, percent: int, hubs: bool) -> DataFrame:
-    """Pairs ``(a, b, apart)`` of texts with different labels that meet in a list and may be similar.
+def closest_forest(pairs: np.ndarray, apart: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Numbers of the closest ``pairs`` (rows of two texts) that connect all that any of the pairs connect.
 
-    ``lists(texts)`` has arrays of ``(label, node, draw, n_shingles, bits)``, sorted.
-    With ``hubs``, each text is only paired with the one that has the smallest ``draw``.
+    ``group`` numbers the texts that are connected already, each group by one of its texts.
+    """
+    left, right, rank = *group[pairs[np.argsort(apart, kind="stable")]].T, np.argsort(apart, kind="stable")
+    chosen = [np.zeros(0, np.int64)]
+    while (open_pairs := left != right).any():
+        left, right, rank = left[open_pairs], right[open_pairs], rank[open_pairs]
+        # Every group is joined with the other end of its closest pair, the first in the order.
+        nearest = np.full(group.size, left.size)
+        np.minimum.at(nearest, left, np.arange(left.size))
+        np.minimum.at(nearest, right, np.arange(left.size))
+        joined, own = np.arange(group.size), np.flatnonzero(nearest < left.size)
+        pick = nearest[own]
+        joined[own] = left[pick] + right[pick] - own
+        # Two groups that choose each other take the smaller number.
+        both = own[(joined[joined[own]] == own) & (own < joined[own])]
+        joined[both] = both
+        while (further := joined[joined] != joined).any():
+            joined[further] = joined[joined[further]]
+        chosen.append(rank[np.unique(pick)])
+        left, right = joined[left], joined[right]
+    return np.concatenate(chosen)
+
+
+def _candidates(lists: DataFrame, percent: int, kind: str) -> DataFrame:
+    """Pairs ``(token, a, b)`` of texts with different labels that meet in the list of ``token`` and may be similar.
+
+    ``lists(token, texts)`` has arrays of ``(label, node, draw, n_shingles, bits)``, sorted.
+    With the kind ``hubs``, each text is only paired with the one that has the
+    smallest ``draw``; with ``closest``, only pairs of :func:`closest_forest` are returned.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,28 +211,41 @@ def _candidates(lists: DataFrame, percent: int, hubs: bool) -> DataFrame:
             if not label.size:
                 continue
             group = np.repeat(np.arange(ends.size), np.diff(ends, prepend=0))
-            begins = np.append(0, ends[:-1])[group]
-            if hubs:
+            token, begins = batch.column("token").to_numpy()[group], np.append(0, ends[:-1])[group]
+            # Texts of a list with one label stand together, so all before their first have other labels.
+            new = np.append(True, (label[1:] != label[:-1]) | (group[1:] != group[:-1]))
+            same = np.maximum.accumulate(np.where(new, np.arange(label.size), 0))
+            if kind == "hubs":
                 first = np.lexsort((draw, group))[begins]
                 count = (label != label[first]).astype(np.int64)
             else:
-                # Texts with one label stand together, so all before their first have other labels.
-                new = np.append(True, (label[1:] != label[:-1]) | (group[1:] != group[:-1]))
-                first, count = begins, np.maximum.accumulate(np.where(new, np.arange(label.size), 0)) - begins
-            found, done = [np.zeros((0, 3), np.int64)], np.append(0, np.cumsum(count))
-            at = 0
+                first, count = begins, same - begins
+            found, distances = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
+            done, at = np.append(0, np.cumsum(count)), 0
             while at < label.size:
                 end = max(at + 1, int(np.searchsorted(done, done[at] + (1 << 18), "right")) - 1)
                 left = np.repeat(np.arange(at, end), count[at:end])
                 right = np.arange(left.size) - np.repeat(done[at:end] - done[at], count[at:end]) + first[left]
                 apart = least_apart(left, right, sizes, bits, percent)
-                one, other = node[left[apart >= 0]], node[right[apart >= 0]]
-                found.append(np.unique(np.stack([np.minimum(one, other), np.maximum(one, other), apart[apart >= 0]], 1), axis=0))
+                able = apart >= 0
+                pairs, distances = np.stack([left[able], right[able]], 1), np.append(distances, apart[able])
+                found = np.concatenate([found, pairs])
+                if kind == "closest":
+                    kept = closest_forest(found, distances, same)
+                    found, distances = found[kept], distances[kept]
+                elif found.size:
+                    yield listed(token, node, found)
+                    found, distances = found[:0], distances[:0]
                 at = end
-            pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, column]) for column in range(3)], ["a", "b", "apart"])
+            if found.size:
+                yield listed(token, node, found)
+
+    def listed(token: np.ndarray, node: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
+        ends = np.sort(node[pairs], axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (token[pairs[:, 0]], ends[:, 0], ends[:, 1])],
+                                          ["token", "a", "b"])
 
-    return lists.mapInArrow(run, CANDIDATES).distinct()
+    return lists.mapInArrow(run, CANDIDATES)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -252,37 +296,36 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     nodes = sets.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"))
     known_sets = sets.select("node", "shingles")
 
-    def candidates(labels: DataFrame | None) -> DataFrame:
-        """Pairs that may be similar: with one text of each list if there are no labels yet, else all with different labels."""
+    def candidates(kind: str, labels: DataFrame | None = None, tokens: DataFrame | None = None) -> DataFrame:
+        """Pairs of texts with different labels that may be similar, of all lists or only those of ``tokens``."""
         texts = nodes.withColumn("label", F.col("node")) if labels is None else _labelled(nodes, "node", labels, "label")
-        open_lists = lists.join(texts.select("node", "label"), "node").groupBy("token").agg(
+        looked_at = lists if tokens is None else lists.join(tokens, "token")
+        open_lists = looked_at.join(texts.select("node", "label"), "node").groupBy("token").agg(
             F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("token")
         draw = F.xxhash64("node", F.lit(0))
         block = F.pmod(draw, F.col("blocks"))
         # Every two blocks of a list meet, each also with itself.
-        meetings = F.array(F.struct(block.alias("one"), block.alias("other"))) if labels is None else F.transform(
+        meetings = F.array(F.struct(block.alias("one"), block.alias("other"))) if kind == "hubs" else F.transform(
             F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
             lambda other: F.struct(F.least(block, other).alias("one"), F.greatest(block, other).alias("other")))
         members = (lists.join(open_lists, "token").join(texts, "node")
                    .select("token", F.struct("label", "node", draw.alias("draw"), "n_shingles", "bits").alias("text"),
                            F.explode(meetings).alias("blocks")))
         grouped = members.groupBy("token", "blocks").agg(F.array_sort(F.collect_list("text")).alias("texts"))
-        path = f"{folder}/pairs/{'hubs' if labels is None else 'all'}"
-        _candidates(grouped.where(F.size("texts") > 1).select("texts"), percent, labels is None).write.parquet(path)
+        path = f"{folder}/pairs/{kind}"
+        _candidates(grouped.where(F.size("texts") > 1).select("token", "texts"), percent, kind).write.parquet(path)
         return spark.read.schema(CANDIDATES).parquet(path)
 
     def connected(pairs: DataFrame, number: int) -> DataFrame:
         """Labels of all texts after the similar ones among ``pairs`` are linked, too."""
-        _similar(pairs.select("a", "b"), known_sets, percent).write.parquet(f"{folder}/links/round={number}")
+        _similar(pairs.select("a", "b").distinct(), known_sets, percent).write.parquet(f"{folder}/links/round={number}")
         return components(spark.read.schema(f"{LINKS}, round int").parquet(f"{folder}/links"))
 
-    pairs = candidates(connected(candidates(None), 0))
-    each = pairs.select(F.inline(F.array(F.struct(F.col("a").alias("text"), "apart", "a", "b"),
-                                         F.struct(F.col("b").alias("text"), "apart", "a", "b"))))
-    closest = each.groupBy("text").agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
+    labels = connected(candidates("hubs"), 0)
+    closest = candidates("closest", labels)
     labels = connected(closest, 1)
-    rest = _labelled(_labelled(pairs, "a", labels, "label_a"), "b", labels, "label_b").where("label_a != label_b")
-    labels = connected(rest, 2)
+    apart = _labelled(_labelled(closest, "a", labels, "label_a"), "b", labels, "label_b").where("label_a != label_b")
+    labels = connected(candidates("all", labels, apart.select("token").distinct()), 2)
     return described.select("doc_id", "text_hash", "n_shingles", "node").join(labels, "node", "left").select(
         "doc_id", "text_hash", "n_shingles", F.coalesce("label", "node").alias("label"))
 

@@ -251,3 +251,16 @@ def test_the_training_bound_holds_for_copies_of_one_text(spark):
     drawn = toxicity.training_sample(labelled, 300)
     copies_drawn = drawn.where("text = 'same words again'").count()
     assert 200 < drawn.count() < 400 and 50 < copies_drawn < 150
+
+
+def test_lists_of_near_copies_return_few_pairs(spark):
+    # Made-up sets: 300 copies of 198 shingles, each with two of its own, all similar to each other.
+    rng = np.random.default_rng(5)
+    common, own = rng.integers(1 << 63, size=198, dtype=np.uint64), rng.integers(1 << 63, size=(300, 2), dtype=np.uint64)
+    sets = [np.sort(np.append(common, two)) for two in own]
+    texts = [(n, n, n, len(s), bytearray(ngram_join.bit_map(s))) for n, s in enumerate(sets)]
+    lists = spark.createDataFrame([(7, texts)], "token long, texts array<struct<label: long, node: long, draw: long, "
+                                                "n_shingles: long, bits: binary>>")
+    pairs = {kind: [tuple(row) for row in ngram_join._candidates(lists, 85, kind).collect()] for kind in ("closest", "all")}
+    assert len(pairs["all"]) == 300 * 299 // 2 and len(pairs["closest"]) == 299
+    assert set(pairs["closest"]) <= set(pairs["all"]) and {n for _, a, b in pairs["closest"] for n in (a, b)} == set(range(300))
