@@ -91,7 +91,8 @@ def train(labelled: DataFrame, words: DataFrame) -> PipelineModel:
     rows = with_features(candidates(labelled.where("label in (0, 1)"), ["finding"]), words, ["finding"])
     rows = rows.join(labelled.select("finding", "value", F.col("label").cast("double").alias("label")), ["finding", "value"])
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=11, labelCol="label")
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
+    # A copy leaves the training summary behind. It holds the session, which cannot go to tasks once it has observed a query.
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows).copy()
 
 
 def find_secrets(documents: DataFrame, labelled: DataFrame, least_score: float = 0.5) -> DataFrame:

@@ -9,6 +9,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from rivulet.llm import (boilerplate, decontamination, fingerprints, language_id, ngram_join, packing, repeated_spans,
                          secrets, token_store, tokens, toxicity)
@@ -223,6 +225,18 @@ def test_short_passwords_and_passphrases_are_secrets(spark):
         (doc_id, text.rindex(value), hashlib.sha256(value.encode()).hexdigest()) for doc_id, text, value in documents if value}
 
 
+def test_secrets_are_found_after_an_observed_query(spark):
+    # Made-up credentials; none of them is real.
+    lines = [(f"{n}", f'{before}{n:04d}{"ab3" * 12}"', f'{n:04d}{"ab3" * 12}', n % 2)
+             for n, before in enumerate(['etag "', 'token = "'] * 10)]
+    labelled = spark.createDataFrame(lines, "finding string, text string, value string, label int")
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    found = secrets.find_secrets(labelled.selectExpr("cast(finding as long) as doc_id", "text"), labelled).collect()
+    assert {row["doc_id"] for row in found} == set(range(1, 20, 2))
+
+
 def test_short_questions_are_found_word_for_word(spark):
     # Made-up questions for the test.
     benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "What is 7 times 8?"), (3, "?!"), (4, "")],
